@@ -1,0 +1,21 @@
+"""Join helpers with an explicit size check before broadcasting."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest number of rows a lookup table may have to be broadcast by a check.
+DEFAULT_BROADCAST_ROWS = 200_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Hint a broadcast only when the table is proven to hold at most max_rows rows.
+
+    The check reads at most max_rows + 1 rows. Above the bound the table is
+    returned unhinted, and Spark picks a shuffle join (or converts to broadcast at
+    run time from measured sizes under adaptive execution).
+    """
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df
