@@ -13,12 +13,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from martforge.operators import calendar as cal
 from martforge.operators import dimensions as dims
-from martforge.operators import facts, reports, versions
-from martforge.sources import read_table
+from martforge.operators import analytics, approximate, facts, quality, reports, versions
+from martforge.sources import contracts, read_sources, read_table
 
 # The year that the monthly order count reports on these tables.
 ORDERS_PER_MONTH_YEAR = 2014
 
+# Orders a product pair must share to be reported by the affinity report.
+PAIR_MIN_SUPPORT = 20
+
 
 def _t(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return read_table(spark, folder, name)
@@ -149,3 +152,185 @@ def product_category_listing_by_category(spark: SparkSession, folder: str) -> Da
         _t(spark, folder, "product_subcategory"),
         _t(spark, folder, "product_category"),
     )
+
+
+# Analytics over the fact and the order summary -------------------------------
+
+def _dims_product(spark: SparkSession, folder: str) -> DataFrame:
+    return dim_product(spark, folder)
+
+
+def customer_order_history(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.customer_order_history(_summary(spark, folder))
+
+
+def customer_rfm_scores(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.customer_rfm_scores(analytics.customer_order_history(_summary(spark, folder)))
+
+
+def repeat_purchase_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.repeat_purchase_gaps(_summary(spark, folder))
+
+
+def product_pair_affinity(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.product_pair_affinity(_fact(spark, folder), min_support=PAIR_MIN_SUPPORT)
+
+
+def basket_size_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.basket_size_distribution(_summary(spark, folder))
+
+
+def weekday_sales_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.weekday_sales_profile(_summary(spark, folder), cal.dim_calendar(spark))
+
+
+def weekly_sales_both_week_numbers(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.weekly_sales_both_week_numbers(_summary(spark, folder), cal.dim_calendar(spark))
+
+
+def store_sales_person_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.store_sales_person_coverage(
+        _t(spark, folder, "retail_store"), _t(spark, folder, "sales_customer"), _summary(spark, folder)
+    )
+
+
+def new_vs_returning_customers(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.new_vs_returning_customers(_summary(spark, folder))
+
+
+def daily_sales_zero_filled(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.daily_sales_zero_filled(_summary(spark, folder), cal.dim_calendar(spark))
+
+
+def monthly_active_customers(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.monthly_active_customers(_summary(spark, folder))
+
+
+def discount_depth_by_category(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.discount_depth_by_category(_fact(spark, folder), _dims_product(spark, folder))
+
+
+def territory_year_over_year(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.territory_year_over_year(_fact(spark, folder))
+
+
+def top_products_per_category(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.top_products_per_category(_fact(spark, folder), _dims_product(spark, folder))
+
+
+def sales_by_country_channel_month(spark: SparkSession, folder: str) -> DataFrame:
+    header = _t(spark, folder, "sales_order_header")
+    return analytics.sales_by_country_channel_month(
+        facts.fact_sales(header, _t(spark, folder, "sales_order_detail")),
+        dims.dim_sales_territory(_t(spark, folder, "sales_territory")),
+        dims.dim_channel(header),
+    )
+
+
+def sales_by_year_quarter_group(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.sales_by_year_quarter_group(_fact(spark, folder), _t(spark, folder, "sales_territory"))
+
+
+def sales_by_product_category(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.sales_by_product_category(_fact(spark, folder), _dims_product(spark, folder))
+
+
+def sales_rollup_product_hierarchy(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.sales_rollup_product_hierarchy(_fact(spark, folder), _dims_product(spark, folder))
+
+
+def sales_by_customer_type(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.sales_by_customer_type(_summary(spark, folder), dim_customer(spark, folder))
+
+
+def sales_by_sales_person(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.sales_by_sales_person(_summary(spark, folder), dim_sales_person(spark, folder))
+
+
+def sales_by_special_offer(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.sales_by_special_offer(_fact(spark, folder), _t(spark, folder, "special_offer"))
+
+
+def ship_method_lead_time(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.ship_method_lead_time(_fact(spark, folder), _t(spark, folder, "ship_method"))
+
+
+def monthly_channel_pivot(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.monthly_channel_pivot(_fact(spark, folder))
+
+
+def running_monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.running_monthly_revenue(_fact(spark, folder))
+
+
+# Audits -----------------------------------------------------------------------
+
+def validate_source_columns(spark: SparkSession, folder: str) -> DataFrame:
+    return contracts.validate_source_columns(spark, read_sources(spark, folder))
+
+
+def referential_integrity_audit(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.referential_integrity_audit(read_sources(spark, folder))
+
+
+def duplicate_key_report(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.duplicate_key_report(read_sources(spark, folder))
+
+
+def calendar_drop_audit(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.calendar_drop_audit(_t(spark, folder, "sales_order_header"), _t(spark, folder, "sales_order_detail"))
+
+
+def line_total_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.line_total_reconciliation(_t(spark, folder, "sales_order_detail"))
+
+
+def special_offer_compliance(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.special_offer_compliance(
+        _t(spark, folder, "sales_order_detail"), _t(spark, folder, "sales_order_header"),
+        _t(spark, folder, "special_offer"),
+    )
+
+
+def ship_date_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.ship_date_anomalies(_t(spark, folder, "sales_order_header"))
+
+
+def orders_without_sales_person(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.orders_without_sales_person(_t(spark, folder, "sales_order_header"))
+
+
+def customers_without_person(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.customers_without_person(
+        _t(spark, folder, "sales_customer"), _t(spark, folder, "person"), _t(spark, folder, "retail_store")
+    )
+
+
+def person_data_quality(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.person_data_quality(_t(spark, folder, "person"))
+
+
+def territory_code_audit(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.territory_code_audit(_t(spark, folder, "sales_territory"))
+
+
+def late_arrival_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.late_arrival_profile(_t(spark, folder, "sales_order_header"))
+
+
+# Estimators -------------------------------------------------------------------
+
+def approx_distinct_customers_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    return approximate.approx_distinct_customers_by_month(_t(spark, folder, "sales_order_header"))
+
+
+def approx_order_value_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return approximate.approx_order_value_quantiles(_summary(spark, folder), _t(spark, folder, "sales_territory"))
+
+
+def approx_top_products(spark: SparkSession, folder: str) -> DataFrame:
+    return approximate.approx_top_products(_t(spark, folder, "sales_order_detail"))
+
+
+def sample_orders_by_territory(spark: SparkSession, folder: str) -> DataFrame:
+    return approximate.sample_orders_by_territory(_t(spark, folder, "sales_order_header"))
