@@ -19,12 +19,15 @@ from martforge.operators.joins import broadcast_if_small
 from martforge.operators.ranking import value_rank_counts
 
 AMOUNT = "decimal(29,4)"
-ZERO = F.lit(0).cast(AMOUNT)
 
 # The day from which customer recency is measured.
 RFM_REFERENCE_DAY = dt.date(2018, 1, 1)
 
 
+def _zero() -> F.Column:
+    return F.lit(0).cast(AMOUNT)
+
+
 def _key_date(date_key: F.Column) -> F.Column:
     return F.to_date(date_key.cast("string"), "yyyyMMdd")
 
@@ -38,7 +41,7 @@ def _key_month(date_key: F.Column) -> F.Column:
 
 
 def _sum_or_zero(col: F.Column) -> F.Column:
-    return F.coalesce(F.sum(col), ZERO).cast(AMOUNT)
+    return F.coalesce(F.sum(col), _zero()).cast(AMOUNT)
 
 
 # Customers ------------------------------------------------------------------
@@ -203,7 +206,7 @@ def store_sales_person_coverage(
         F.col("store_cnt").cast("bigint").alias("store_cnt"),
         F.coalesce(F.col("customer_cnt"), F.lit(0)).cast("bigint").alias("customer_cnt"),
         F.coalesce(F.col("order_cnt"), F.lit(0)).cast("bigint").alias("order_cnt"),
-        F.coalesce(F.col("net_sales"), ZERO).cast(AMOUNT).alias("net_sales"),
+        F.coalesce(F.col("net_sales"), _zero()).cast(AMOUNT).alias("net_sales"),
     )
 
 
@@ -267,7 +270,7 @@ def daily_sales_zero_filled(summary: DataFrame, calendar: DataFrame) -> DataFram
         "date",
         "date_key",
         F.coalesce(F.col("orders"), F.lit(0)).cast("bigint").alias("order_cnt"),
-        F.coalesce(F.col("sales"), ZERO).cast(AMOUNT).alias("net_sales"),
+        F.coalesce(F.col("sales"), _zero()).cast(AMOUNT).alias("net_sales"),
     )
     trailing = Window.orderBy("date").rowsBetween(-6, 0)
     return days.withColumn("avg7_sales", F.avg(F.col("net_sales").cast("double")).over(trailing))
