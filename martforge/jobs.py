@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from martforge.operators import calendar as cal
 from martforge.operators import dimensions as dims
 from martforge.operators import analytics, approximate, facts, quality, reports, versions
+from martforge.plans import build
+from martforge.session import scratch_path
 from martforge.sources import contracts, read_sources, read_table
 
 # The year that the monthly order count reports on these tables.
@@ -334,3 +336,24 @@ def approx_top_products(spark: SparkSession, folder: str) -> DataFrame:
 
 def sample_orders_by_territory(spark: SparkSession, folder: str) -> DataFrame:
     return approximate.sample_orders_by_territory(_t(spark, folder, "sales_order_header"))
+
+
+# Builds -----------------------------------------------------------------------
+
+def build_mart(spark: SparkSession, folder: str) -> DataFrame:
+    return build.build_mart(spark, read_sources(spark, folder), scratch_path(spark, "mart"))
+
+
+def build_mart_main_variant(spark: SparkSession, folder: str) -> DataFrame:
+    return build.build_mart_main_variant(spark, read_sources(spark, folder), scratch_path(spark, "mart-main"))
+
+
+def stage_source_snapshots(spark: SparkSession, folder: str) -> DataFrame:
+    return build.stage_source_snapshots(spark, read_sources(spark, folder), scratch_path(spark, "staging"))
+
+
+def reconcile_row_counts(spark: SparkSession, folder: str) -> DataFrame:
+    sources = read_sources(spark, folder)
+    target = scratch_path(spark, "mart")
+    build.build_mart(spark, sources, target)
+    return build.reconcile_row_counts(spark, sources, target)
