@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from martforge.operators import calendar as cal
 from martforge.operators import dimensions as dims
 from martforge.operators import analytics, approximate, facts, quality, reports, versions
-from martforge.plans import build
+from martforge.plans import build, incremental
 from martforge.session import scratch_path
 from martforge.sources import contracts, read_sources, read_table
 
@@ -357,3 +357,35 @@ def reconcile_row_counts(spark: SparkSession, folder: str) -> DataFrame:
     target = scratch_path(spark, "mart")
     build.build_mart(spark, sources, target)
     return build.reconcile_row_counts(spark, sources, target)
+
+
+# Incremental merges -------------------------------------------------------------
+
+def _monthly_order_batches(spark: SparkSession, folder: str, with_headers: bool = True, with_lines: bool = True):
+    header = _t(spark, folder, "sales_order_header")
+    detail = _t(spark, folder, "sales_order_detail")
+    h = dict(incremental.monthly_batches(header)) if with_headers else {}
+    d = dict(incremental.monthly_batches(detail)) if with_lines else {}
+    return [(m, h.get(m), d.get(m)) for m in sorted(set(h) | set(d))]
+
+
+def upsert_order_headers(spark: SparkSession, folder: str) -> DataFrame:
+    store = incremental.OrderStore(spark, scratch_path(spark, "order-store"))
+    incremental.apply_batches(
+        store, _monthly_order_batches(spark, folder, with_lines=False), refresh=False, record=False
+    )
+    return store.headers.read()
+
+
+def upsert_order_lines(spark: SparkSession, folder: str) -> DataFrame:
+    store = incremental.OrderStore(spark, scratch_path(spark, "order-store"))
+    incremental.apply_batches(
+        store, _monthly_order_batches(spark, folder, with_headers=False), refresh=False, record=False
+    )
+    return store.lines.read()
+
+
+def incremental_fact_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    store = incremental.OrderStore(spark, scratch_path(spark, "order-store"))
+    incremental.apply_batches(store, _monthly_order_batches(spark, folder))
+    return store.read_fact()
