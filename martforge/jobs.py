@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from martforge.operators import calendar as cal
 from martforge.operators import dimensions as dims
 from martforge.operators import analytics, approximate, facts, quality, reports, versions
-from martforge.plans import build, incremental
+from martforge.plans import build, incremental, quarantine
 from martforge.session import scratch_path
 from martforge.sources import contracts, read_sources, read_table
 
@@ -389,3 +389,27 @@ def incremental_fact_refresh(spark: SparkSession, folder: str) -> DataFrame:
     store = incremental.OrderStore(spark, scratch_path(spark, "order-store"))
     incremental.apply_batches(store, _monthly_order_batches(spark, folder))
     return store.read_fact()
+
+
+# Validation with quarantine ---------------------------------------------------------
+
+def quarantine_order_headers(spark: SparkSession, folder: str) -> DataFrame:
+    return quarantine.quarantine_order_headers(
+        spark,
+        _t(spark, folder, "sales_order_header"),
+        _t(spark, folder, "sales_customer"),
+        _t(spark, folder, "sales_territory"),
+        _t(spark, folder, "ship_method"),
+        scratch_path(spark, "validated"),
+    )
+
+
+def quarantine_order_lines(spark: SparkSession, folder: str) -> DataFrame:
+    return quarantine.quarantine_order_lines(
+        spark,
+        _t(spark, folder, "sales_order_detail"),
+        _t(spark, folder, "sales_order_header"),
+        _t(spark, folder, "product"),
+        _t(spark, folder, "special_offer"),
+        scratch_path(spark, "validated"),
+    )

@@ -135,3 +135,51 @@ SELECT CAST(year(order_date) AS INTEGER) AS order_year, CAST(month(order_date) A
        CAST(max(lag) AS INTEGER) AS max_lag_days
 FROM h GROUP BY 1, 2
 """
+
+QUARANTINE_ORDER_HEADERS = """
+WITH h AS (
+  SELECT h.*, c.customer_id IS NOT NULL AS customer_found, t.territory_id IS NOT NULL AS territory_found,
+         m.ship_method_id IS NOT NULL AS ship_found
+  FROM sales_order_header h
+  LEFT JOIN (SELECT DISTINCT customer_id FROM sales_customer) c ON h.customer_id = c.customer_id
+  LEFT JOIN (SELECT DISTINCT territory_id FROM sales_territory) t ON h.territory_id = t.territory_id
+  LEFT JOIN (SELECT DISTINCT ship_method_id FROM ship_method) m ON h.ship_method_id = m.ship_method_id)
+SELECT DISTINCT sales_order_id, revision_number, 'ship_before_order' AS rule FROM h WHERE ship_date < order_date
+UNION
+SELECT DISTINCT sales_order_id, revision_number, 'unknown_customer' FROM h WHERE NOT customer_found
+UNION
+SELECT DISTINCT sales_order_id, revision_number, 'unknown_territory' FROM h
+WHERE territory_id IS NOT NULL AND NOT territory_found
+UNION
+SELECT DISTINCT sales_order_id, revision_number, 'unknown_ship_method' FROM h WHERE NOT ship_found
+UNION
+SELECT DISTINCT sales_order_id, revision_number, 'order_time_of_day' FROM h
+WHERE order_date <> CAST(CAST(order_date AS DATE) AS TIMESTAMP)
+"""
+
+QUARANTINE_ORDER_LINES = """
+WITH d AS (
+  SELECT d.*, o.sales_order_id IS NOT NULL AS order_found, p.product_id IS NOT NULL AS product_found,
+         s.special_offer_id IS NOT NULL AS offer_found,
+         CAST(round(CAST(d.order_qty AS DECIMAL(10,0)) * d.unit_price
+                    * (CAST(1 AS DECIMAL(1,0)) - d.unit_price_discount), 6) AS DECIMAL(38,6)) AS computed
+  FROM sales_order_detail d
+  LEFT JOIN (SELECT DISTINCT sales_order_id FROM sales_order_header) o ON d.sales_order_id = o.sales_order_id
+  LEFT JOIN (SELECT DISTINCT product_id FROM product) p ON d.product_id = p.product_id
+  LEFT JOIN (SELECT DISTINCT special_offer_id FROM special_offer) s ON d.special_offer_id = s.special_offer_id)
+SELECT DISTINCT sales_order_detail_id, modified_date, 'missing_discount' AS rule FROM d
+WHERE unit_price_discount IS NULL
+UNION
+SELECT DISTINCT sales_order_detail_id, modified_date, 'bad_quantity' FROM d WHERE order_qty < 1
+UNION
+SELECT DISTINCT sales_order_detail_id, modified_date, 'bad_price' FROM d WHERE unit_price <= 0
+UNION
+SELECT DISTINCT sales_order_detail_id, modified_date, 'orphan_line' FROM d WHERE NOT order_found
+UNION
+SELECT DISTINCT sales_order_detail_id, modified_date, 'unknown_product' FROM d WHERE NOT product_found
+UNION
+SELECT DISTINCT sales_order_detail_id, modified_date, 'unknown_offer' FROM d WHERE NOT offer_found
+UNION
+SELECT DISTINCT sales_order_detail_id, modified_date, 'line_total_mismatch' FROM d
+WHERE line_total IS NOT NULL AND line_total <> computed
+"""

@@ -72,6 +72,8 @@ CASES = {
     "person_data_quality": (jobs.person_data_quality, quality_sql.PERSON_DATA_QUALITY),
     "territory_code_audit": (jobs.territory_code_audit, quality_sql.TERRITORY_CODE_AUDIT),
     "late_arrival_profile": (jobs.late_arrival_profile, quality_sql.LATE_ARRIVAL_PROFILE),
+    "quarantine_order_headers": (jobs.quarantine_order_headers, quality_sql.QUARANTINE_ORDER_HEADERS),
+    "quarantine_order_lines": (jobs.quarantine_order_lines, quality_sql.QUARANTINE_ORDER_LINES),
 }
 
 
