@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from martforge.operators import calendar as cal
 from martforge.operators import dimensions as dims
-from martforge.operators import analytics, approximate, facts, quality, reports, versions
+from martforge.operators import analytics, approximate, facts, models, quality, reports, versions
 from martforge.plans import build, incremental, quarantine
 from martforge.session import scratch_path
 from martforge.sources import contracts, read_sources, read_table
@@ -413,3 +413,27 @@ def quarantine_order_lines(spark: SparkSession, folder: str) -> DataFrame:
         _t(spark, folder, "special_offer"),
         scratch_path(spark, "validated"),
     )
+
+
+# Models -----------------------------------------------------------------------
+
+def customer_segments_kmeans(spark: SparkSession, folder: str) -> DataFrame:
+    return models.customer_segments_kmeans(analytics.customer_order_history(_summary(spark, folder)))
+
+
+def monthly_sales_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    return models.monthly_sales_forecast(_fact(spark, folder))
+
+
+def ship_delay_model(spark: SparkSession, folder: str) -> DataFrame:
+    fact = _fact(spark, folder)
+    return models.ship_delay_model(facts.fact_sales_summary(fact), fact)
+
+
+def channel_propensity_model(spark: SparkSession, folder: str) -> DataFrame:
+    return models.channel_propensity_model(
+        _t(spark, folder, "sales_order_header"),
+        _t(spark, folder, "sales_customer"),
+        _t(spark, folder, "person"),
+        _t(spark, folder, "retail_store"),
+    )
