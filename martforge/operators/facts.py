@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from martforge.functions import date_key, days_between, is_midnight, net_amount, to_money, uplift_amount
 from martforge.operators.calendar import DEFAULT_START, DEFAULT_YEARS, _as_date, calendar_end
 from martforge.operators.dimensions import UNKNOWN_SALES_PERSON_ID
+from martforge.operators.ranking import number_within_groups
 from martforge.operators.versions import current_order_headers, current_order_lines
 
 FACT_COLUMNS = [
@@ -38,6 +39,45 @@ ORDER_KEYS = [
 
 SUMMARY_COLUMNS = ORDER_KEYS + ["line_item_cnt", "total_amount"]
 
+# Orders with more line rows than this are numbered by range slices instead of
+# one window partition, so no single task has to hold one giant order.
+DEFAULT_HOT_ORDER_LINES = 1_000_000
+
+# At most this many hot order ids are handled as a literal list.
+MAX_HOT_ORDERS = 100_000
+
+
+def hot_orders(detail: DataFrame, hot_order_lines: int) -> list[int]:
+    """Ids of orders with more than hot_order_lines line rows in the raw feed.
+
+    The raw count bounds the current-line count from above (repeats and
+    revisions only add rows), so every order with too many current lines is
+    found. One column is scanned and aggregated map-side; only orders over
+    the threshold reach the driver, at most rows / hot_order_lines of them.
+    """
+    counts = detail.groupBy("sales_order_id").agg(F.count(F.lit(1)).alias("n"))
+    rows = counts.where(F.col("n") > hot_order_lines).select("sales_order_id").limit(MAX_HOT_ORDERS + 1).collect()
+    if len(rows) > MAX_HOT_ORDERS:
+        raise ValueError(
+            f"more than {MAX_HOT_ORDERS} orders exceed {hot_order_lines} lines; raise hot_order_lines"
+        )
+    return sorted(r[0] for r in rows if r[0] is not None)
+
+
+def number_order_lines(joined: DataFrame, hot: list[int]) -> DataFrame:
+    """Adds line_item, 1..n within each order by ascending sales_order_detail_id.
+
+    Ordinary orders use a window over the order-id partitioning the join already
+    produced; the listed hot orders are numbered by range slices.
+    """
+    numbering = Window.partitionBy("sales_order_id").orderBy("sales_order_detail_id")
+    if not hot:
+        return joined.withColumn("line_item", F.row_number().over(numbering).cast("bigint"))
+    is_hot = F.col("sales_order_id").isin(hot)
+    ordinary = joined.where(~is_hot).withColumn("line_item", F.row_number().over(numbering).cast("bigint"))
+    big = number_within_groups(joined.where(is_hot), "sales_order_id", "sales_order_detail_id", "line_item")
+    return ordinary.unionByName(big)
+
 
 def calendar_match(
     order_date: F.Column,
@@ -66,12 +106,14 @@ def fact_sales_from_current(
     subtotal: str = "net",
     money_line_total: bool = False,
     match_day: bool = False,
+    hot: list[int] | None = None,
 ) -> DataFrame:
     """Line fact from current order headers and current order lines.
 
     subtotal: 'net' (qty x price x (1 - discount)) or 'uplift' (1 + discount).
     money_line_total rounds the source line total to money. match_day keeps
-    orders placed at any time of day.
+    orders placed at any time of day. hot lists order ids too large for one
+    window partition (see hot_orders).
     """
     if subtotal not in ("net", "uplift"):
         raise ValueError(f"subtotal must be 'net' or 'uplift', got {subtotal!r}")
@@ -91,14 +133,13 @@ def fact_sales_from_current(
         "sales_order_id", "sales_order_detail_id", "product_id", "special_offer_id",
         "order_qty", "unit_price", "unit_price_discount", "line_total",
     )
-    joined = d.join(h, "sales_order_id", "inner")
-    numbering = Window.partitionBy("sales_order_id").orderBy("sales_order_detail_id")
+    joined = number_order_lines(d.join(h, "sales_order_id", "inner"), hot or [])
     qty, price, disc = F.col("order_qty"), F.col("unit_price"), F.col("unit_price_discount")
     sub_total = net_amount(qty, price, disc) if subtotal == "net" else uplift_amount(qty, price, disc)
     line_total = to_money(F.col("line_total")) if money_line_total else F.col("line_total")
     return joined.select(
         "sales_order_id",
-        F.row_number().over(numbering).cast("bigint").alias("line_item"),
+        "line_item",
         "date_key",
         "online_order_flag",
         "customer_id",
@@ -124,8 +165,14 @@ def fact_sales(
     subtotal: str = "net",
     money_line_total: bool = False,
     match_day: bool = False,
+    hot_order_lines: int | None = DEFAULT_HOT_ORDER_LINES,
 ) -> DataFrame:
-    """Line fact from the raw header and line feeds (current versions taken first)."""
+    """Line fact from the raw header and line feeds (current versions taken first).
+
+    hot_order_lines: orders with more raw line rows than this are numbered by
+    range slices (None skips the check).
+    """
+    hot = hot_orders(detail, hot_order_lines) if hot_order_lines is not None else []
     return fact_sales_from_current(
         current_order_headers(header),
         current_order_lines(detail),
@@ -134,6 +181,7 @@ def fact_sales(
         subtotal=subtotal,
         money_line_total=money_line_total,
         match_day=match_day,
+        hot=hot,
     )
 
 

@@ -51,3 +51,35 @@ def value_rank_counts(values: DataFrame, column: str, partitions: int | None = N
         F.col("n_equal").cast("bigint").alias("n_equal"),
         (F.col("_offset") + F.col("_local_below")).cast("bigint").alias("n_below"),
     )
+
+
+def number_within_groups(
+    df: DataFrame, group: str, order_col: str, out: str, partitions: int | None = None
+) -> DataFrame:
+    """Adds `out` = 1..n within each group by ascending order_col, for groups too
+    large for one task.
+
+    Rows are range-partitioned on (group, order_col), so one huge group spreads
+    over many partitions, and checkpointed to fix that assignment. Each task
+    numbers its slice of a group locally; the per-(group, partition) row counts,
+    a table bounded by groups x partitions, give each slice its offset.
+    order_col must be unique within a group.
+    """
+    spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
+    if partitions is None:
+        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = (
+        df.repartitionByRange(partitions, group, order_col)
+        .withColumn("_pid", F.spark_partition_id())
+        .checkpoint(eager=True)
+    )
+    local = ranged.withColumn(
+        "_local", F.row_number().over(Window.partitionBy(group, "_pid").orderBy(order_col))
+    )
+    slices = ranged.groupBy(group, "_pid").agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy(group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = slices.select(group, "_pid", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
+    return local.join(offsets, [group, "_pid"]).select(
+        *df.columns, (F.col("_offset") + F.col("_local")).cast("bigint").alias(out)
+    )
