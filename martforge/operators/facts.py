@@ -39,6 +39,18 @@ ORDER_KEYS = [
 
 SUMMARY_COLUMNS = ORDER_KEYS + ["line_item_cnt", "total_amount"]
 
+FACT_SCHEMA = (
+    "sales_order_id bigint, line_item bigint, date_key int, online_order_flag boolean, customer_id bigint, "
+    "sales_person_id bigint, territory_id int, ship_method_id int, product_id bigint, special_offer_id int, "
+    "days_to_ship int, order_qty int, unit_price decimal(19,4), unit_price_discount decimal(5,4), "
+    "sub_total decimal(19,4), line_total decimal(38,6)"
+)
+
+SUMMARY_SCHEMA = (
+    "sales_order_id bigint, date_key int, online_order_flag boolean, customer_id bigint, sales_person_id bigint, "
+    "territory_id int, ship_method_id int, line_item_cnt bigint, total_amount decimal(29,4)"
+)
+
 # Orders with more line rows than this are numbered by range slices instead of
 # one window partition, so no single task has to hold one giant order.
 DEFAULT_HOT_ORDER_LINES = 1_000_000
