@@ -2,7 +2,7 @@
 and reproducible samples.
 
 Each runs in a single pass with partial aggregation and a fixed-size state per
-task: HyperLogLog++ sketches for distinct counts, Greenwald-Khanna summaries for
+task: HyperLogLog sketches for distinct counts, Greenwald-Khanna summaries for
 quantiles and Misra-Gries counters for heavy hitters.
 """
 
@@ -27,16 +27,18 @@ def _current_order_fields(header: DataFrame, *fields: str) -> DataFrame:
     )
 
 
-def approx_distinct_customers_by_month(header: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_customers_by_month(header: DataFrame, lg_config_k: int = 14) -> DataFrame:
     """Estimated distinct ordering customers per order month and territory.
 
-    rsd is the sketch's relative standard deviation; 0.01 keeps estimates well
-    inside 5% of the exact count.
+    Uses mergeable HyperLogLog sketches with 2^lg_config_k buckets (at most
+    16 KB per group at the default 14, a relative standard error near 0.8%).
+    Small groups are counted exactly: the sketch keeps a list of hashed
+    values until it fills, so a month with few customers is not off by one.
     """
     orders = _current_order_fields(header, "order_date", "territory_id", "customer_id")
     return orders.groupBy(
         F.year("order_date").alias("year"), F.month("order_date").alias("month"), "territory_id"
-    ).agg(F.approx_count_distinct("customer_id", rsd).cast("double").alias("est_customers"))
+    ).agg(F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", lg_config_k)).cast("double").alias("est_customers"))
 
 
 def approx_order_value_quantiles(
@@ -104,15 +106,16 @@ def approx_top_products(detail: DataFrame, share: float = 0.01, k: int = 2000) -
     """Products found on at least `share` of all order lines, with estimated counts.
 
     Misra-Gries with k counters per task undercounts by at most N / (k + 1)
-    overall; products are reported when their estimate reaches
-    share - 1 / (2 (k + 1)) of N, which keeps every product at or above share
-    and no product clearly below it.
+    overall. Products are reported when their estimate reaches
+    (share - 1 / (k + 1)) x N: every product at or above share is reported, no
+    product below share - 1 / (k + 1) is, and each estimate is within N / (k + 1)
+    of the true count (with the defaults: 0.95% and 0.05% of N).
     """
     counts = heavy_hitter_counts(detail, "product_id", k)
     # The summed table has at most k rows per task, so a global window over it is bounded.
     total = F.max(F.when(F.col("item").isNull(), F.col("cnt"))).over(Window.partitionBy())
     with_total = counts.withColumn("_n", total)
-    slack = 1.0 / (2 * (k + 1))
+    slack = 1.0 / (k + 1)
     return with_total.where(
         F.col("item").isNotNull() & (F.col("cnt") >= F.col("_n") * F.lit(share - slack))
     ).select(F.col("item").alias("product_id"), F.col("cnt").cast("double").alias("est_lines"))
