@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from martforge.functions import iso_week_year
 from martforge.operators.joins import broadcast_if_small
 from martforge.operators.ranking import value_rank_counts
+from martforge.session import ensure_checkpoint_dir
 
 AMOUNT = "decimal(29,4)"
 
@@ -64,6 +65,8 @@ def customer_rfm_scores(history: DataFrame) -> DataFrame:
     the measure. W comes from exact global value ranks (see ranking), so no step
     sorts all customers in one task.
     """
+    ensure_checkpoint_dir(history.sparkSession)
+    # Checkpointed once, so the three rank passes below do not recompute the fact.
     base = history.select(
         "customer_id",
         F.datediff(F.lit(RFM_REFERENCE_DAY), _key_date(F.col("last_order_key"))).cast("int").alias(
@@ -71,7 +74,7 @@ def customer_rfm_scores(history: DataFrame) -> DataFrame:
         ),
         F.col("order_cnt").alias("frequency"),
         F.col("net_spend").alias("monetary"),
-    )
+    ).checkpoint(eager=True)
     n = base.count()
     out = base
     # Worse means a larger recency and a smaller frequency or spend.
@@ -520,11 +523,14 @@ def product_pair_affinity(fact: DataFrame, min_support: int = 20) -> DataFrame:
     product) rows, so one order yields at most one pair per two distinct
     frequent products, however many lines it has.
     """
-    baskets = fact.select("sales_order_id", "product_id").distinct()
-    n_orders = fact.select("sales_order_id").distinct().count()
+    ensure_checkpoint_dir(fact.sparkSession)
+    # Baskets are checkpointed once: the order count, the product counts and the
+    # pair join all read them without recomputing the fact.
+    baskets = fact.select("sales_order_id", "product_id").distinct().checkpoint(eager=True)
+    n_orders = baskets.select("sales_order_id").distinct().count()
     product_orders = baskets.groupBy("product_id").agg(F.count(F.lit(1)).alias("n_p"))
-    frequent = product_orders.where(F.col("n_p") >= min_support)
-    kept = baskets.join(broadcast_if_small(frequent.select("product_id")), "product_id")
+    frequent = broadcast_if_small(product_orders.where(F.col("n_p") >= min_support))
+    kept = baskets.join(frequent.select("product_id"), "product_id")
     a = kept.select("sales_order_id", F.col("product_id").alias("product_a"))
     b = kept.select("sales_order_id", F.col("product_id").alias("product_b"))
     pairs = (
@@ -534,8 +540,8 @@ def product_pair_affinity(fact: DataFrame, min_support: int = 20) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("pair_orders"))
         .where(F.col("pair_orders") >= min_support)
     )
-    na = broadcast_if_small(frequent.select(F.col("product_id").alias("product_a"), F.col("n_p").alias("n_a")))
-    nb = broadcast_if_small(frequent.select(F.col("product_id").alias("product_b"), F.col("n_p").alias("n_b")))
+    na = frequent.select(F.col("product_id").alias("product_a"), F.col("n_p").alias("n_a"))
+    nb = frequent.select(F.col("product_id").alias("product_b"), F.col("n_p").alias("n_b"))
     joined = pairs.join(na, "product_a").join(nb, "product_b")
     pair = F.col("pair_orders").cast("double")
     return joined.select(
