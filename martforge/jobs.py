@@ -45,7 +45,7 @@ def dim_calendar(spark: SparkSession, folder: str) -> DataFrame:
     return cal.dim_calendar(spark)
 
 
-def dim_product(spark: SparkSession, folder: str) -> DataFrame:
+def _dim_product(spark: SparkSession, folder: str) -> DataFrame:
     return dims.dim_product(
         _t(spark, folder, "product"),
         _t(spark, folder, "product_subcategory"),
@@ -53,6 +53,12 @@ def dim_product(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def dim_product(spark: SparkSession, folder: str) -> DataFrame:
+    """The product dimension, checked for a unique key and stored as a table."""
+    path = f"{scratch_path(spark, 'dimensions')}/dim_product"
+    return build.store_unique(_dim_product(spark, folder), "product_key", path)
+
+
 def dim_product_with_orphans(spark: SparkSession, folder: str) -> DataFrame:
     return dims.dim_product(
         _t(spark, folder, "product"),
@@ -158,10 +164,6 @@ def product_category_listing_by_category(spark: SparkSession, folder: str) -> Da
 
 # Analytics over the fact and the order summary -------------------------------
 
-def _dims_product(spark: SparkSession, folder: str) -> DataFrame:
-    return dim_product(spark, folder)
-
-
 def customer_order_history(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.customer_order_history(_summary(spark, folder))
 
@@ -209,7 +211,7 @@ def monthly_active_customers(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def discount_depth_by_category(spark: SparkSession, folder: str) -> DataFrame:
-    return analytics.discount_depth_by_category(_fact(spark, folder), _dims_product(spark, folder))
+    return analytics.discount_depth_by_category(_fact(spark, folder), _dim_product(spark, folder))
 
 
 def territory_year_over_year(spark: SparkSession, folder: str) -> DataFrame:
@@ -217,7 +219,7 @@ def territory_year_over_year(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def top_products_per_category(spark: SparkSession, folder: str) -> DataFrame:
-    return analytics.top_products_per_category(_fact(spark, folder), _dims_product(spark, folder))
+    return analytics.top_products_per_category(_fact(spark, folder), _dim_product(spark, folder))
 
 
 def sales_by_country_channel_month(spark: SparkSession, folder: str) -> DataFrame:
@@ -234,11 +236,11 @@ def sales_by_year_quarter_group(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sales_by_product_category(spark: SparkSession, folder: str) -> DataFrame:
-    return analytics.sales_by_product_category(_fact(spark, folder), _dims_product(spark, folder))
+    return analytics.sales_by_product_category(_fact(spark, folder), _dim_product(spark, folder))
 
 
 def sales_rollup_product_hierarchy(spark: SparkSession, folder: str) -> DataFrame:
-    return analytics.sales_rollup_product_hierarchy(_fact(spark, folder), _dims_product(spark, folder))
+    return analytics.sales_rollup_product_hierarchy(_fact(spark, folder), _dim_product(spark, folder))
 
 
 def sales_by_customer_type(spark: SparkSession, folder: str) -> DataFrame:

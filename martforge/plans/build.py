@@ -93,6 +93,16 @@ def require_unique(df: DataFrame, key: str, name: str) -> None:
         raise DuplicateKeyError(f"{name}: key {key} repeats (e.g. {values}); nothing written")
 
 
+def store_unique(df: DataFrame, key: str, path: str) -> DataFrame:
+    """Check that key is unique, then store df at path and return the stored table.
+
+    Nothing is written when the key repeats.
+    """
+    require_unique(df, key, path.rstrip("/").rsplit("/", 1)[-1])
+    write_dataset(df, path)
+    return read_dataset(df.sparkSession, path)
+
+
 class MartBuild:
     """One build of the mart into a target folder."""
 
