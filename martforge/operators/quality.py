@@ -99,18 +99,31 @@ KEYED_TABLES: list[tuple[str, str]] = [
 ]
 
 
+def row_fingerprint(df: DataFrame) -> F.Column:
+    """A 128-bit fingerprint of a whole row (two seeded 64-bit hashes).
+
+    Each column's NULL flag is hashed next to its value, so NULLs compare equal
+    to each other and a NULL never matches a value in another column.
+    """
+    parts = [p for c in df.columns for p in (F.col(c), F.col(c).isNull())]
+    return F.struct(F.xxhash64(F.lit(1), *parts).alias("h1"), F.xxhash64(F.lit(2), *parts).alias("h2"))
+
+
 def duplicate_keys(df: DataFrame, key: str, table_name: str) -> DataFrame:
     """Key values held by more than one row, with their number of distinct versions.
 
-    Exact copies collapse first in a partial aggregate over all columns, so a key
-    with a vast number of copies is reduced before any shuffle.
+    Rows are reduced to (key, row fingerprint) pairs, so only 24 bytes per row
+    cross the shuffle however wide the table is, and exact copies collapse in a
+    map-side partial aggregate first.
     """
-    versions = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
-    return versions.groupBy(key).agg(
+    versions = df.groupBy(F.col(key).alias("_key"), row_fingerprint(df).alias("_fp")).agg(
+        F.count(F.lit(1)).alias("_copies")
+    )
+    return versions.groupBy("_key").agg(
         F.sum("_copies").cast("bigint").alias("row_cnt"), F.count(F.lit(1)).alias("version_cnt")
     ).where(F.col("row_cnt") > 1).select(
         F.lit(table_name).alias("table_name"),
-        F.col(key).cast("bigint").alias("key_value"),
+        F.col("_key").cast("bigint").alias("key_value"),
         "row_cnt",
         "version_cnt",
     )
