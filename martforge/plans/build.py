@@ -214,6 +214,18 @@ class MartBuild:
         return self.row_counts()
 
 
+def publish_views(spark: SparkSession, target: str, names: tuple[str, ...] = DIMENSIONS + FACTS) -> list[str]:
+    """Register each committed mart dataset under target as a temporary view of
+    the same name, replacing any earlier view; returns the names registered."""
+    published = []
+    for name in names:
+        path = f"{target.rstrip('/')}/{name}"
+        if is_complete(spark, path):
+            spark.read.parquet(path).createOrReplaceTempView(name)
+            published.append(name)
+    return published
+
+
 def build_mart(
     spark: SparkSession,
     sources: Mapping[str, DataFrame],

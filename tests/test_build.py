@@ -107,3 +107,21 @@ def test_main_variant_uses_its_own_rules(spark, sources, duck, tmp_path):
     territory = read_dataset(spark, f"{target}/dim_sales_territory")
     labels = {r["country_code"]: r["sales_country"] for r in territory.collect()}
     assert labels["GB"] == "United Kindom" and labels["nl"] is None
+
+
+def test_published_views_read_the_built_datasets(spark, sources, tmp_path):
+    target = str(tmp_path / "mart")
+    build.build_mart(spark, sources, target)
+    names = build.publish_views(spark, target)
+    assert set(names) == set(build.DIMENSIONS + build.FACTS)
+    total = spark.sql("SELECT count(*) AS n FROM fact_sales_summary").first()["n"]
+    assert total == read_dataset(spark, f"{target}/fact_sales_summary").count()
+
+
+def test_line_numbers_do_not_depend_on_input_partitioning(spark, sources):
+    from martforge.operators import facts
+
+    header, detail = sources["sales_order_header"], sources["sales_order_detail"]
+    a = facts.fact_sales(header, detail)
+    b = facts.fact_sales(header.repartition(5, "customer_id"), detail.repartition(13).sortWithinPartitions("line_total"))
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
