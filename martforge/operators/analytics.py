@@ -332,24 +332,27 @@ def running_monthly_revenue(fact: DataFrame) -> DataFrame:
 
 
 def territory_year_over_year(fact: DataFrame) -> DataFrame:
-    """Net sales per territory and year with the prior year's sales and growth."""
+    """Net sales per territory and year with the prior year's sales and growth.
+
+    The prior year comes from a lag over one row per territory and year (a
+    window bounded by the number of years), taken only when that row is the
+    immediately preceding year; the fact is aggregated once, not self-joined.
+    """
     yearly = fact.where(F.col("territory_id").isNotNull()).groupBy(
         "territory_id", _key_year(F.col("date_key")).alias("year")
     ).agg(_sum_or_zero(F.col("sub_total")).alias("net_sales"))
-    prior = yearly.select(
-        F.col("territory_id").alias("p_territory"),
-        (F.col("year") + 1).alias("p_year"),
-        F.col("net_sales").alias("prior_net_sales"),
-    )
-    joined = yearly.join(
-        prior,
-        (yearly["territory_id"] == prior["p_territory"]) & (yearly["year"] == prior["p_year"]),
-        "left",
+    w = Window.partitionBy("territory_id").orderBy("year")
+    prev_year, prev_sales = F.lag("year").over(w), F.lag("net_sales").over(w)
+    with_prior = yearly.select(
+        "territory_id",
+        F.col("year").cast("int").alias("year"),
+        "net_sales",
+        F.when(prev_year == F.col("year") - 1, prev_sales).alias("prior_net_sales"),
     )
     prior_amount = F.col("prior_net_sales")
-    return joined.select(
+    return with_prior.select(
         "territory_id",
-        F.col("year").cast("int").alias("year"),
+        "year",
         "net_sales",
         "prior_net_sales",
         F.when(prior_amount.isNull() | (prior_amount == 0), F.lit(None).cast("double"))
