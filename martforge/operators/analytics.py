@@ -247,16 +247,27 @@ def weekly_sales_both_week_numbers(summary: DataFrame, calendar: DataFrame) -> D
         )
     )
     days = per_day.join(cal, "date_key")
-
-    def weekly(numbering: str, year_col: str, week_col: str) -> DataFrame:
-        return days.groupBy(
-            F.col(year_col).cast("int").alias("week_year"), F.col(week_col).cast("int").alias("week")
-        ).agg(
-            F.sum("orders").cast("bigint").alias("order_cnt"),
-            F.sum("sales").cast(AMOUNT).alias("net_sales"),
-        ).select(F.lit(numbering).alias("numbering"), "week_year", "week", "order_cnt", "net_sales")
-
-    return weekly("sunday", "year", "week_of_year").unionByName(weekly("iso", "iso_year", "iso_week"))
+    # Each day counts once under each numbering: two rows per day, one aggregate.
+    both = days.select(
+        "orders",
+        "sales",
+        F.explode(
+            F.array(
+                F.struct(F.lit("sunday").alias("numbering"), F.col("year").alias("week_year"),
+                         F.col("week_of_year").alias("week")),
+                F.struct(F.lit("iso").alias("numbering"), F.col("iso_year").alias("week_year"),
+                         F.col("iso_week").alias("week")),
+            )
+        ).alias("w"),
+    )
+    return both.groupBy(
+        F.col("w.numbering").alias("numbering"),
+        F.col("w.week_year").cast("int").alias("week_year"),
+        F.col("w.week").cast("int").alias("week"),
+    ).agg(
+        F.sum("orders").cast("bigint").alias("order_cnt"),
+        F.sum("sales").cast(AMOUNT).alias("net_sales"),
+    )
 
 
 def daily_sales_zero_filled(summary: DataFrame, calendar: DataFrame) -> DataFrame:
