@@ -65,7 +65,7 @@ def hot_orders(detail: DataFrame, hot_order_lines: int) -> list[int]:
     The raw count bounds the current-line count from above (repeats and
     revisions only add rows), so every order with too many current lines is
     found. One column is scanned and aggregated map-side; only orders over
-    the threshold reach the driver, at most rows / hot_order_lines of them.
+    the threshold reach the Spark driver, at most rows / hot_order_lines of them.
     """
     counts = detail.groupBy("sales_order_id").agg(F.count(F.lit(1)).alias("n"))
     rows = counts.where(F.col("n") > hot_order_lines).select("sales_order_id").limit(MAX_HOT_ORDERS + 1).collect()

@@ -169,9 +169,9 @@ def test_product_and_territory_dimensions(spark):
     assert flags == {1: "N", 2: "Y", 3: "N"}
     territory = spark.createDataFrame([(1, "A", "GB", "E"), (2, "B", "ZZ", "E")],
                                       "territory_id int, name string, country_code string, sales_group string")
-    teacher = {r["country_code"]: r["sales_country"] for r in dimensions.dim_sales_territory(territory).collect()}
+    default = {r["country_code"]: r["sales_country"] for r in dimensions.dim_sales_territory(territory).collect()}
     main = {r["country_code"]: r["sales_country"] for r in dimensions.dim_sales_territory_main(territory).collect()}
-    assert teacher == {"GB": "Great Britain", "ZZ": "Error"}
+    assert default == {"GB": "Great Britain", "ZZ": "Error"}
     assert main == {"GB": "United Kindom", "ZZ": None}
 
 
