@@ -32,5 +32,6 @@ def decode_code(code: Column, mapping: Mapping[str, str], default: str | None) -
 
 
 def tidy_code(code: Column) -> Column:
-    """Code with surrounding white space removed and upper-cased."""
-    return F.upper(F.trim(code))
+    """Code with leading and trailing white space (spaces, tabs, line breaks)
+    removed, upper-cased."""
+    return F.upper(F.regexp_replace(code, r"^\s+|\s+$", ""))

@@ -108,10 +108,10 @@ UNION ALL
 SELECT entity_id, 'padded_name', person_type FROM person
 WHERE regexp_matches(first_name, '^\\s|\\s$') OR regexp_matches(last_name, '^\\s|\\s$')
 UNION ALL
-SELECT entity_id, 'untidy_type', person_type FROM person WHERE person_type <> upper(trim(person_type))
+SELECT entity_id, 'untidy_type', person_type FROM person WHERE person_type <> upper(regexp_replace(person_type, '^\\s+|\\s+$', '', 'g'))
 UNION ALL
 SELECT entity_id, 'unknown_type', person_type FROM person
-WHERE upper(trim(person_type)) NOT IN ('IN', 'SC', 'SP', 'EM', 'VC', 'GC')
+WHERE upper(regexp_replace(person_type, '^\\s+|\\s+$', '', 'g')) NOT IN ('IN', 'SC', 'SP', 'EM', 'VC', 'GC')
 """
 
 _LABEL = """CASE {code}
@@ -121,9 +121,9 @@ _LABEL = """CASE {code}
 
 TERRITORY_CODE_AUDIT = f"""
 SELECT territory_id, country_code, {_LABEL.format(code="country_code")} AS exact_label,
-       {_LABEL.format(code="upper(trim(country_code))")} AS tidy_label,
+       {_LABEL.format(code="upper(regexp_replace(country_code, '^\\s+|\\s+$', '', 'g'))")} AS tidy_label,
        ({_LABEL.format(code="country_code")}) IS NULL
-         AND ({_LABEL.format(code="upper(trim(country_code))")}) IS NOT NULL AS needs_fix
+         AND ({_LABEL.format(code="upper(regexp_replace(country_code, '^\\s+|\\s+$', '', 'g'))")}) IS NOT NULL AS needs_fix
 FROM sales_territory
 """
 
