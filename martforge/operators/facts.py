@@ -110,6 +110,37 @@ def calendar_match(
     return in_range if match_day else in_range & is_midnight(order_date)
 
 
+def _order_attributes(orders: DataFrame, start, years: int, match_day: bool) -> DataFrame:
+    """Current orders that match the calendar, with the fact's order columns."""
+    return orders.where(calendar_match(F.col("order_date"), start, years, match_day)).select(
+        "sales_order_id",
+        date_key(F.col("order_date")).alias("date_key"),
+        "online_order_flag",
+        "customer_id",
+        F.coalesce(F.col("sales_person_id"), F.lit(UNKNOWN_SALES_PERSON_ID).cast("bigint")).alias(
+            "sales_person_id"
+        ),
+        "territory_id",
+        "ship_method_id",
+        days_between(F.col("order_date"), F.col("ship_date")).alias("days_to_ship"),
+    )
+
+
+_LINE_FIELDS = [
+    "sales_order_id", "sales_order_detail_id", "product_id", "special_offer_id",
+    "order_qty", "unit_price", "unit_price_discount", "line_total",
+]
+
+
+def _fact_columns(numbered: DataFrame, subtotal: str, money_line_total: bool) -> DataFrame:
+    if subtotal not in ("net", "uplift"):
+        raise ValueError(f"subtotal must be 'net' or 'uplift', got {subtotal!r}")
+    qty, price, disc = F.col("order_qty"), F.col("unit_price"), F.col("unit_price_discount")
+    sub_total = net_amount(qty, price, disc) if subtotal == "net" else uplift_amount(qty, price, disc)
+    line_total = to_money(F.col("line_total")) if money_line_total else F.col("line_total")
+    return numbered.select(*FACT_COLUMNS[:14], sub_total.alias("sub_total"), line_total.alias("line_total"))
+
+
 def fact_sales_from_current(
     orders: DataFrame,
     lines: DataFrame,
@@ -127,46 +158,41 @@ def fact_sales_from_current(
     orders placed at any time of day. hot lists order ids too large for one
     window partition (see hot_orders).
     """
-    if subtotal not in ("net", "uplift"):
-        raise ValueError(f"subtotal must be 'net' or 'uplift', got {subtotal!r}")
-    h = orders.where(calendar_match(F.col("order_date"), start, years, match_day)).select(
-        "sales_order_id",
-        date_key(F.col("order_date")).alias("date_key"),
-        "online_order_flag",
-        "customer_id",
-        F.coalesce(F.col("sales_person_id"), F.lit(UNKNOWN_SALES_PERSON_ID).cast("bigint")).alias(
-            "sales_person_id"
-        ),
-        "territory_id",
-        "ship_method_id",
-        days_between(F.col("order_date"), F.col("ship_date")).alias("days_to_ship"),
-    )
-    d = lines.select(
-        "sales_order_id", "sales_order_detail_id", "product_id", "special_offer_id",
-        "order_qty", "unit_price", "unit_price_discount", "line_total",
-    )
-    joined = number_order_lines(d.join(h, "sales_order_id", "inner"), hot or [])
-    qty, price, disc = F.col("order_qty"), F.col("unit_price"), F.col("unit_price_discount")
-    sub_total = net_amount(qty, price, disc) if subtotal == "net" else uplift_amount(qty, price, disc)
-    line_total = to_money(F.col("line_total")) if money_line_total else F.col("line_total")
-    return joined.select(
-        "sales_order_id",
-        "line_item",
-        "date_key",
-        "online_order_flag",
-        "customer_id",
-        "sales_person_id",
-        "territory_id",
-        "ship_method_id",
-        "product_id",
-        "special_offer_id",
-        "days_to_ship",
-        "order_qty",
-        "unit_price",
-        "unit_price_discount",
-        sub_total.alias("sub_total"),
-        line_total.alias("line_total"),
+    h = _order_attributes(orders, start, years, match_day)
+    joined = lines.select(*_LINE_FIELDS).join(h, "sales_order_id", "inner")
+    return _fact_columns(number_order_lines(joined, hot or []), subtotal, money_line_total)
+
+
+# At most this many orders touched by lines that change order are handled as a literal list.
+MAX_SPECIAL_ORDERS = 100_000
+
+
+def orders_of_moved_lines(detail: DataFrame) -> list[int] | None:
+    """Orders named by any version of a line whose versions name different orders.
+
+    One narrow aggregate (per line id, the smallest and largest order id, with a
+    partial step per task) finds such lines. Returns None when there are too
+    many to list.
+    """
+    spans = detail.groupBy("sales_order_detail_id").agg(
+        F.min("sales_order_id").alias("lo"), F.max("sales_order_id").alias("hi")
+    ).where(F.col("lo") != F.col("hi"))
+    moved = spans.select("sales_order_detail_id").limit(MAX_SPECIAL_ORDERS + 1).collect()
+    if len(moved) > MAX_SPECIAL_ORDERS:
+        return None
+    if not moved:
+        return []
+    ids = [r[0] for r in moved]
+    rows = (
+        detail.where(F.col("sales_order_detail_id").isin(ids))
+        .select("sales_order_id")
+        .distinct()
+        .limit(MAX_SPECIAL_ORDERS + 1)
+        .collect()
     )
+    if len(rows) > MAX_SPECIAL_ORDERS:
+        return None
+    return sorted(r[0] for r in rows if r[0] is not None)
 
 
 def fact_sales(
@@ -179,22 +205,50 @@ def fact_sales(
     match_day: bool = False,
     hot_order_lines: int | None = DEFAULT_HOT_ORDER_LINES,
 ) -> DataFrame:
-    """Line fact from the raw header and line feeds (current versions taken first).
-
-    hot_order_lines: orders with more raw line rows than this are numbered by
-    range slices (None skips the check).
+    """Line fact from the raw header and line feeds.
+
+    Lines normally keep one order across their versions. Those lines are joined
+    to the current orders as they come and reduced to their current version
+    after the join, inside the join's order-id partitioning: the line feed
+    crosses the network once, and the version reduction and the line numbering
+    reuse that partitioning. Orders that need more care take the general path
+    (current line versions first, keyed by line id, then the join): orders
+    touched by a line whose versions name different orders, and orders with
+    more than hot_order_lines line rows, which are also numbered by range
+    slices (None skips that check).
     """
     hot = hot_orders(detail, hot_order_lines) if hot_order_lines is not None else []
-    return fact_sales_from_current(
-        current_order_headers(header),
-        current_order_lines(detail),
-        start=start,
-        years=years,
-        subtotal=subtotal,
-        money_line_total=money_line_total,
-        match_day=match_day,
-        hot=hot,
+    moved = orders_of_moved_lines(detail)
+    h = _order_attributes(current_order_headers(header), start, years, match_day)
+    if moved is None:
+        joined = current_order_lines(detail).select(*_LINE_FIELDS).join(h, "sales_order_id")
+        return _fact_columns(number_order_lines(joined, hot), subtotal, money_line_total)
+
+    special = sorted(set(hot) | set(moved))
+    is_special = F.col("sales_order_id").isin(special) if special else F.lit(False)
+    # Hash the lines by order id explicitly, so the version reduction and the
+    # numbering reuse it whichever join Spark picks (broadcast or sort-merge).
+    regular = (
+        detail.where(~is_special)
+        .select(*_LINE_FIELDS, "modified_date")
+        .repartition("sales_order_id")
+        .join(h, "sales_order_id")
+    )
+    newest = Window.partitionBy("sales_order_id", "sales_order_detail_id").orderBy(
+        F.col("modified_date").desc_nulls_last()
+    )
+    numbering = Window.partitionBy("sales_order_id").orderBy("sales_order_detail_id")
+    current = (
+        regular.withColumn("_version_rank", F.row_number().over(newest))
+        .where(F.col("_version_rank") == 1)
+        .drop("_version_rank", "modified_date")
+        .withColumn("line_item", F.row_number().over(numbering).cast("bigint"))
     )
+    if not special:
+        return _fact_columns(current, subtotal, money_line_total)
+    careful = current_order_lines(detail.where(is_special)).select(*_LINE_FIELDS).join(h, "sales_order_id")
+    numbered = current.unionByName(number_order_lines(careful, hot))
+    return _fact_columns(numbered, subtotal, money_line_total)
 
 
 def fact_sales_uplift(header: DataFrame, detail: DataFrame) -> DataFrame:

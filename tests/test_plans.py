@@ -36,11 +36,11 @@ def test_no_python_and_no_cartesian_product(spark, sources_dir, name):
 
 def test_fact_exchanges_once_per_key(spark, sources_dir):
     plan = _plan(jobs.fact_sales(spark, sources_dir))
-    keys = re.findall(r"Exchange hashpartitioning\((\w+)#", plan)
-    # Header by order id, lines by line id, lines by order id (or a broadcast header side).
-    assert sorted(set(keys)) <= ["sales_order_detail_id", "sales_order_id"]
-    assert keys.count("sales_order_detail_id") == 1
-    assert keys.count("sales_order_id") <= 2
+    keys = re.findall(r"Exchange hashpartitioning\(([^)]*)\)", plan)
+    # The header feed and the line feed are each hashed once, by order id; the
+    # version reduction and the numbering of lines add no exchange.
+    assert len(keys) == 2, keys
+    assert all(k.startswith("sales_order_id#") and k.count("#") == 1 for k in keys), keys
 
 
 def test_summary_adds_no_exchange_over_the_fact(spark, sources_dir):
