@@ -1,11 +1,12 @@
 """Line-grain sales fact and its order-grain summary.
 
 Plan shape (per fact build): the header feed is reduced to current orders with
-one exchange on sales_order_id; the line feed is reduced to current lines with
-one exchange on sales_order_detail_id and re-keyed by sales_order_id for the
-join. The join output is hash-partitioned by sales_order_id, and both the line
-numbering window and the order summary reuse that partitioning, so they add no
-further exchange.
+one exchange on sales_order_id; the line feed is hashed once by sales_order_id
+and joined as it comes; line versions are reduced and lines numbered inside
+that partitioning, and the order summary reuses it, so neither adds an
+exchange. Orders that need more care (very large orders, and orders touched by
+a line whose versions name different orders) take a general path that reduces
+line versions by line id first.
 
 The calendar match is a range-and-midnight predicate on the order date: the
 calendar is a gap-free day spine, so an inner join with it keeps exactly the
