@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -114,8 +115,10 @@ class MartBuild:
         rules: MartRules = DEFAULT_RULES,
         skip_complete: bool = False,
         on_written: Callable[[str], None] | None = None,
+        parallelism: int = 4,
     ) -> None:
         self.spark = spark
+        self.parallelism = parallelism
         self.sources = sources
         self.target = target.rstrip("/")
         self.rules = rules
@@ -140,9 +143,19 @@ class MartBuild:
         if self.on_written is not None:
             self.on_written(name)
 
+    def _publish_many(self, specs: list[tuple]) -> None:
+        """Publish independent datasets as concurrent Spark jobs (they share the
+        cluster's task slots; small writes no longer wait on each other)."""
+        for name, layer, *_ in specs:
+            self.layers[name] = layer
+        with ThreadPoolExecutor(max_workers=self.parallelism) as pool:
+            for done in [pool.submit(self._publish, *spec) for spec in specs]:
+                done.result()
+
     def stage(self) -> None:
-        for table in SOURCE_TABLES:
-            self._publish(staged_name(table), "staging", lambda t=table: self.sources[t])
+        self._publish_many(
+            [(staged_name(t), "staging", lambda t=t: self.sources[t]) for t in SOURCE_TABLES]
+        )
 
     def calendar(self) -> None:
         r = self.rules
@@ -158,30 +171,29 @@ class MartBuild:
         def stg(table: str) -> DataFrame:
             return self.read(staged_name(table))
 
-        self._publish(
-            "dim_product",
-            "dimension",
-            lambda: dims.dim_product(stg("product"), stg("product_subcategory"), stg("product_category")),
-            check=lambda df: require_unique(df, "product_key", "dim_product"),
-        )
-        self._publish("dim_channel", "dimension", lambda: dims.dim_channel(stg("sales_order_header")))
-        self._publish(
-            "dim_sales_territory",
-            "dimension",
-            lambda: dims.dim_sales_territory(stg("sales_territory"), r.country_labels, r.unmapped_country),
-        )
-        self._publish(
-            "dim_customer",
-            "dimension",
-            lambda: dims.dim_customer(
-                stg("sales_customer"), stg("person"), stg("retail_store"), r.skip_null_names
+        self._publish_many([
+            (
+                "dim_product",
+                "dimension",
+                lambda: dims.dim_product(stg("product"), stg("product_subcategory"), stg("product_category")),
+                lambda df: require_unique(df, "product_key", "dim_product"),
             ),
-        )
-        self._publish(
-            "dim_sales_person", "dimension", lambda: dims.dim_sales_person(stg("sales_person"), stg("person"))
-        )
-        self._publish("dim_special_offer", "dimension", lambda: dims.dim_special_offer(stg("special_offer")))
-        self._publish("dim_ship_method", "dimension", lambda: dims.dim_ship_method(stg("ship_method")))
+            ("dim_channel", "dimension", lambda: dims.dim_channel(stg("sales_order_header"))),
+            (
+                "dim_sales_territory",
+                "dimension",
+                lambda: dims.dim_sales_territory(stg("sales_territory"), r.country_labels, r.unmapped_country),
+            ),
+            (
+                "dim_customer",
+                "dimension",
+                lambda: dims.dim_customer(stg("sales_customer"), stg("person"), stg("retail_store"),
+                                          r.skip_null_names),
+            ),
+            ("dim_sales_person", "dimension", lambda: dims.dim_sales_person(stg("sales_person"), stg("person"))),
+            ("dim_special_offer", "dimension", lambda: dims.dim_special_offer(stg("special_offer"))),
+            ("dim_ship_method", "dimension", lambda: dims.dim_ship_method(stg("ship_method"))),
+        ])
 
     def facts(self) -> None:
         r = self.rules
@@ -202,7 +214,10 @@ class MartBuild:
         )
 
     def row_counts(self) -> DataFrame:
-        rows = [(name, layer, count_rows(self.spark, self.path(name))) for name, layer in self.layers.items()]
+        names = list(self.layers)
+        with ThreadPoolExecutor(max_workers=self.parallelism) as pool:
+            counts = list(pool.map(lambda n: count_rows(self.spark, self.path(n)), names))
+        rows = [(n, self.layers[n], c) for n, c in zip(names, counts)]
         return self.spark.createDataFrame(rows, COUNT_SCHEMA)
 
     def run(self) -> DataFrame:
@@ -264,9 +279,11 @@ def stage_source_snapshots(spark: SparkSession, sources: Mapping[str, DataFrame]
         T.StructField("source_rows", T.LongType(), False),
         T.StructField("staged_rows", T.LongType(), False),
     ])
-    rows = [
-        (t, sources[t].count(), count_rows(spark, build.path(staged_name(t)))) for t in SOURCE_TABLES
-    ]
+    def counts(t: str) -> tuple[str, int, int]:
+        return t, sources[t].count(), count_rows(spark, build.path(staged_name(t)))
+
+    with ThreadPoolExecutor(max_workers=build.parallelism) as pool:
+        rows = list(pool.map(counts, SOURCE_TABLES))
     return spark.createDataFrame(rows, schema)
 
 
