@@ -439,3 +439,13 @@ def channel_propensity_model(spark: SparkSession, folder: str) -> DataFrame:
         _t(spark, folder, "person"),
         _t(spark, folder, "retail_store"),
     )
+
+
+# Pricing and quotas -------------------------------------------------------------
+
+def product_price_drift(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.product_price_drift(_fact(spark, folder), _t(spark, folder, "product"))
+
+
+def sales_person_quota_attainment(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.sales_person_quota_attainment(_summary(spark, folder), _t(spark, folder, "sales_person"))

@@ -566,3 +566,69 @@ def product_pair_affinity(fact: DataFrame, min_support: int = 20) -> DataFrame:
         (pair / F.col("n_b")).alias("confidence_ba"),
         (pair * F.lit(n_orders) / (F.col("n_a").cast("double") * F.col("n_b"))).alias("lift"),
     )
+
+
+# Pricing and quotas -----------------------------------------------------------
+
+def product_price_drift(fact: DataFrame, product: DataFrame) -> DataFrame:
+    """Per product and order month: how far line unit prices sit from the
+    product's list price.
+
+    Columns: product_id, year, month, line_cnt, list_price, min_unit_price,
+    max_unit_price, max_deviation (largest |unit_price - list_price| /
+    list_price, double; NULL when the list price is 0 or the product is
+    unknown). Lines are aggregated per product and month before the join with
+    the product table, which is size-checked for a broadcast.
+    """
+    monthly = fact.groupBy(
+        "product_id", _key_year(F.col("date_key")).alias("year"), _key_month(F.col("date_key")).alias("month")
+    ).agg(
+        F.count(F.lit(1)).alias("line_cnt"),
+        F.min("unit_price").alias("min_unit_price"),
+        F.max("unit_price").alias("max_unit_price"),
+    )
+    prices = broadcast_if_small(product.select(F.col("product_id").alias("p_id"), "list_price"))
+    joined = monthly.join(prices, monthly["product_id"] == prices["p_id"], "left")
+    lp = F.col("list_price")
+    spread = F.greatest(F.abs(F.col("min_unit_price") - lp), F.abs(F.col("max_unit_price") - lp))
+    return joined.select(
+        "product_id",
+        "year",
+        "month",
+        "line_cnt",
+        "list_price",
+        "min_unit_price",
+        "max_unit_price",
+        F.when(lp.isNull() | (lp == 0), F.lit(None).cast("double"))
+        .otherwise(spread.cast("double") / lp.cast("double"))
+        .alias("max_deviation"),
+    )
+
+
+def sales_person_quota_attainment(summary: DataFrame, sales_person: DataFrame) -> DataFrame:
+    """Per salesperson and order year: orders, net sales and the share of the
+    salesperson's sales quota they reach.
+
+    Columns: sales_person_id, year, order_cnt, net_sales, sales_quota,
+    attainment (net_sales / sales_quota, double; NULL without a quota or when it
+    is 0). Orders without a salesperson (the unknown member) are left out.
+    """
+    yearly = summary.where(F.col("sales_person_id") != F.lit(-99)).groupBy(
+        "sales_person_id", _key_year(F.col("date_key")).alias("year")
+    ).agg(
+        F.count(F.lit(1)).alias("order_cnt"),
+        _sum_or_zero(F.col("total_amount")).alias("net_sales"),
+    )
+    quotas = broadcast_if_small(sales_person.select(F.col("entity_id").alias("sp_id"), "sales_quota"))
+    joined = yearly.join(quotas, yearly["sales_person_id"] == quotas["sp_id"], "left")
+    quota = F.col("sales_quota")
+    return joined.select(
+        "sales_person_id",
+        "year",
+        "order_cnt",
+        "net_sales",
+        "sales_quota",
+        F.when(quota.isNull() | (quota == 0), F.lit(None).cast("double"))
+        .otherwise(F.col("net_sales").cast("double") / quota.cast("double"))
+        .alias("attainment"),
+    )

@@ -279,3 +279,24 @@ SELECT year, month, month_sales,
        CAST(sum(month_sales) OVER (ORDER BY year, month) AS DECIMAL(38,4)) AS running_sales
 FROM m
 """)
+
+PRODUCT_PRICE_DRIFT = with_mart(f"""
+, m AS (SELECT product_id, {_YEAR} AS year, {_MONTH} AS month, count(*) AS line_cnt,
+               min(unit_price) AS min_unit_price, max(unit_price) AS max_unit_price
+        FROM fact_sales GROUP BY 1, 2, 3)
+SELECT m.product_id, m.year, m.month, m.line_cnt, p.list_price, m.min_unit_price, m.max_unit_price,
+       CASE WHEN p.list_price IS NULL OR p.list_price = 0 THEN NULL
+            ELSE CAST(greatest(abs(m.min_unit_price - p.list_price), abs(m.max_unit_price - p.list_price))
+                      AS DOUBLE) / CAST(p.list_price AS DOUBLE) END AS max_deviation
+FROM m LEFT JOIN product p ON m.product_id = p.product_id
+""")
+
+SALES_PERSON_QUOTA_ATTAINMENT = with_mart(f"""
+, y AS (SELECT sales_person_id, {_YEAR} AS year, count(*) AS order_cnt,
+               CAST(coalesce(sum(total_amount), 0) AS DECIMAL(29,4)) AS net_sales
+        FROM fact_sales_summary WHERE sales_person_id <> -99 GROUP BY 1, 2)
+SELECT y.sales_person_id, y.year, y.order_cnt, y.net_sales, s.sales_quota,
+       CASE WHEN s.sales_quota IS NULL OR s.sales_quota = 0 THEN NULL
+            ELSE CAST(y.net_sales AS DOUBLE) / CAST(s.sales_quota AS DOUBLE) END AS attainment
+FROM y LEFT JOIN sales_person s ON y.sales_person_id = s.entity_id
+""")

@@ -61,6 +61,10 @@ CASES = {
     "ship_method_lead_time": (jobs.ship_method_lead_time, analytics_sql.SHIP_METHOD_LEAD_TIME),
     "monthly_channel_pivot": (jobs.monthly_channel_pivot, analytics_sql.MONTHLY_CHANNEL_PIVOT),
     "running_monthly_revenue": (jobs.running_monthly_revenue, analytics_sql.RUNNING_MONTHLY_REVENUE),
+    "product_price_drift": (jobs.product_price_drift, analytics_sql.PRODUCT_PRICE_DRIFT),
+    "sales_person_quota_attainment": (
+        jobs.sales_person_quota_attainment, analytics_sql.SALES_PERSON_QUOTA_ATTAINMENT,
+    ),
     "referential_integrity_audit": (jobs.referential_integrity_audit, quality_sql.REFERENTIAL_INTEGRITY_AUDIT),
     "duplicate_key_report": (jobs.duplicate_key_report, quality_sql.DUPLICATE_KEY_REPORT),
     "calendar_drop_audit": (jobs.calendar_drop_audit, quality_sql.CALENDAR_DROP_AUDIT),
