@@ -41,11 +41,32 @@ def sources_dir() -> str:
     return source_dir("sf0.01")
 
 
-@pytest.fixture(scope="session")
-def duck(sources_dir):
+def duck_views(folder: str):
     con = duckdb.connect()
     for name in SOURCE_TABLES:
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{table_path(sources_dir, name)}')")
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{table_path(folder, name)}')")
+    return con
+
+
+@pytest.fixture(scope="session")
+def duck(sources_dir):
+    con = duck_views(sources_dir)
+    yield con
+    con.close()
+
+
+@pytest.fixture(scope="session")
+def odd_dir() -> str:
+    """Small copies of the tables with NULLs, repeated rows and repeated keys."""
+    folder = os.path.join(data_root(), "odd")
+    if not os.path.isdir(folder):
+        pytest.skip("no odd tables next to the scale folders")
+    return folder
+
+
+@pytest.fixture(scope="session")
+def odd_duck(odd_dir):
+    con = duck_views(odd_dir)
     yield con
     con.close()
 

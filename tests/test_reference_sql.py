@@ -91,6 +91,15 @@ def test_job_matches_reference_sql(spark, duck, sources_dir, name):
     assert_same_rows(df.collect(), expected.fetchall())
 
 
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_job_matches_reference_sql_on_odd_rows(spark, odd_duck, odd_dir, name):
+    job, sql = CASES[name]
+    df = job(spark, odd_dir)
+    expected = odd_duck.execute(sql)
+    assert df.columns == [d[0] for d in expected.description]
+    assert_same_rows(df.collect(), expected.fetchall())
+
+
 def test_sales_by_order_is_sorted_and_matches(spark, duck, sources_dir):
     df = jobs.sales_by_order(spark, sources_dir)
     expected = duck.execute(reports_sql.SALES_BY_ORDER)
