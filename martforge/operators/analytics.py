@@ -535,7 +535,10 @@ def product_pair_affinity(fact: DataFrame, min_support: int = 20) -> DataFrame:
     its products do, so baskets keep only products found in at least
     min_support orders before the self-join. Baskets are distinct (order,
     product) rows, so one order yields at most one pair per two distinct
-    frequent products, however many lines it has.
+    frequent products, however many lines it has; the basket of a very large
+    order is split across tasks by adaptive execution's skew-join handling,
+    which splits both sides of a skewed self-join partition. Pair counts are
+    aggregated with a map-side partial step.
     """
     ensure_checkpoint_dir(fact.sparkSession)
     # Baskets are checkpointed once: the order count, the product counts and the
