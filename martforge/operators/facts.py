@@ -105,8 +105,9 @@ def calendar_match(
     """
     first = _as_date(start)
     last = calendar_end(first, years)
-    lo = F.lit(dt.datetime.combine(first, dt.time())).cast("timestamp_ntz")
-    hi = F.lit(dt.datetime.combine(last + dt.timedelta(days=1), dt.time())).cast("timestamp_ntz")
+    # Literals are built from text, so no time zone enters the comparison.
+    lo = F.lit(f"{first.isoformat()} 00:00:00").cast("timestamp_ntz")
+    hi = F.lit(f"{(last + dt.timedelta(days=1)).isoformat()} 00:00:00").cast("timestamp_ntz")
     in_range = (order_date >= lo) & (order_date < hi)
     return in_range if match_day else in_range & is_midnight(order_date)
 
