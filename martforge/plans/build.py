@@ -309,35 +309,43 @@ def reconcile_row_counts(
     """
     build = MartBuild(spark, sources, target, rules)
 
-    def mart(name: str) -> int:
-        return count_rows(spark, build.path(name))
-
-    checks: list[tuple[str, int, int]] = []
-    for table in SOURCE_TABLES:
-        checks.append((f"staged_{table}", sources[table].count(), mart(staged_name(table))))
-
-    orders = current_order_headers(sources["sales_order_header"]).where(
-        facts.calendar_match(F.col("order_date"), rules.start, rules.years)
-    )
-    lines = current_order_lines(sources["sales_order_detail"])
-    fact_lines = lines.join(orders.select("sales_order_id"), "sales_order_id", "left_semi").count()
-    checks.append(("fact_lines", fact_lines, mart("fact_sales")))
-    fact_orders = build.read("fact_sales").select("sales_order_id").distinct().count()
-    checks.append(("summary_orders", fact_orders, mart("fact_sales_summary")))
-    checks.append(("customers", sources["sales_customer"].count(), mart("dim_customer")))
-
-    sub = sources["product_subcategory"].join(
-        sources["product_category"].select("category_id"), "category_id", "left_semi"
-    )
-    products = sources["product"].join(sub.select("subcategory_id"), "subcategory_id", "left_semi").count()
-    checks.append(("products", products, mart("dim_product")))
-    people = (
-        sources["sales_person"]
-        .join(sources["person"].select("entity_id"), "entity_id", "left_semi")
-        .where(F.col("entity_id") != dims.UNKNOWN_SALES_PERSON_ID)
-        .count()
-    )
-    checks.append(("sales_people", people + 1, mart("dim_sales_person")))
-    checks.append(("offers", sources["special_offer"].count(), mart("dim_special_offer")))
+    def mart(name: str):
+        return lambda: count_rows(spark, build.path(name))
+
+    def source(table: str):
+        return lambda: sources[table].count()
+
+    def fact_lines() -> int:
+        orders = current_order_headers(sources["sales_order_header"]).where(
+            facts.calendar_match(F.col("order_date"), rules.start, rules.years)
+        )
+        lines = current_order_lines(sources["sales_order_detail"])
+        return lines.join(orders.select("sales_order_id"), "sales_order_id", "left_semi").count()
+
+    def fact_orders() -> int:
+        return build.read("fact_sales").select("sales_order_id").distinct().count()
+
+    def products() -> int:
+        sub = sources["product_subcategory"].join(
+            sources["product_category"].select("category_id"), "category_id", "left_semi"
+        )
+        return sources["product"].join(sub.select("subcategory_id"), "subcategory_id", "left_semi").count()
+
+    def sales_people() -> int:
+        named = sources["sales_person"].join(sources["person"].select("entity_id"), "entity_id", "left_semi")
+        return named.where(F.col("entity_id") != dims.UNKNOWN_SALES_PERSON_ID).count() + 1
+
+    # (check, expected, actual): each side is an independent count, run as concurrent jobs.
+    specs = [(f"staged_{t}", source(t), mart(staged_name(t))) for t in SOURCE_TABLES] + [
+        ("fact_lines", fact_lines, mart("fact_sales")),
+        ("summary_orders", fact_orders, mart("fact_sales_summary")),
+        ("customers", source("sales_customer"), mart("dim_customer")),
+        ("products", products, mart("dim_product")),
+        ("sales_people", sales_people, mart("dim_sales_person")),
+        ("offers", source("special_offer"), mart("dim_special_offer")),
+    ]
+    with ThreadPoolExecutor(max_workers=build.parallelism) as pool:
+        futures = [(name, pool.submit(exp), pool.submit(act)) for name, exp, act in specs]
+        checks = [(name, e.result(), a.result()) for name, e, a in futures]
     rows = [(name, expected, actual, expected == actual) for name, expected, actual in checks]
     return spark.createDataFrame(rows, RECONCILE_SCHEMA)
