@@ -125,3 +125,23 @@ def test_line_numbers_do_not_depend_on_input_partitioning(spark, sources):
     a = facts.fact_sales(header, detail)
     b = facts.fact_sales(header.repartition(5, "customer_id"), detail.repartition(13).sortWithinPartitions("line_total"))
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_column_contract_accepts_wider_types_and_flags_wrong_ones(spark, sources):
+    from martforge.sources import column_violations
+
+    changed = dict(sources)
+    header = sources["sales_order_header"]
+    changed["sales_order_header"] = header.withColumn("territory_id", F.col("territory_id").cast("bigint"))
+    detail = sources["sales_order_detail"]
+    changed["sales_order_detail"] = (
+        detail.withColumn("unit_price", F.col("unit_price").cast("decimal(28,6)"))
+        .withColumn("order_qty", F.col("order_qty").cast("string"))
+        .withColumnRenamed("line_total", "LINE_TOTAL")
+    )
+    changed["ship_method"] = sources["ship_method"].drop("ship_rate")
+    problems = {(t, c): (p, f) for t, c, p, f in column_violations(changed)}
+    assert problems == {
+        ("sales_order_detail", "order_qty"): ("type", "string"),
+        ("ship_method", "ship_rate"): ("missing", None),
+    }
