@@ -169,32 +169,50 @@ def fact_sales_from_current(
 MAX_SPECIAL_ORDERS = 100_000
 
 
-def orders_of_moved_lines(detail: DataFrame) -> list[int] | None:
-    """Orders named by any version of a line whose versions name different orders.
+def special_orders(detail: DataFrame, hot_order_lines: int | None) -> tuple[list[int], list[int] | None]:
+    """Hot orders and orders touched by moved lines, found in one pass.
 
-    One narrow aggregate (per line id, the smallest and largest order id, with a
-    partial step per task) finds such lines. Returns None when there are too
-    many to list.
+    Each line row is counted twice in a single aggregate: under its order id
+    (rows per order) and under its line id (smallest and largest order id).
+    Only keys over a threshold reach the Spark driver. Returns (hot orders,
+    orders of moved lines), the latter None when too many to list.
     """
-    spans = detail.groupBy("sales_order_detail_id").agg(
-        F.min("sales_order_id").alias("lo"), F.max("sales_order_id").alias("hi")
-    ).where(F.col("lo") != F.col("hi"))
-    moved = spans.select("sales_order_detail_id").limit(MAX_SPECIAL_ORDERS + 1).collect()
-    if len(moved) > MAX_SPECIAL_ORDERS:
-        return None
-    if not moved:
-        return []
-    ids = [r[0] for r in moved]
+    keyed = detail.select(
+        F.explode(
+            F.array(
+                F.struct(F.lit(0).alias("kind"), F.col("sales_order_id").alias("key")),
+                F.struct(F.lit(1).alias("kind"), F.col("sales_order_detail_id").alias("key")),
+            )
+        ).alias("k"),
+        "sales_order_id",
+    )
+    stats = keyed.groupBy(F.col("k.kind").alias("kind"), F.col("k.key").alias("key")).agg(
+        F.count(F.lit(1)).alias("n"), F.min("sales_order_id").alias("lo"), F.max("sales_order_id").alias("hi")
+    )
+    if hot_order_lines is None:
+        hot_cond = F.lit(False)
+    else:
+        hot_cond = (F.col("kind") == 0) & (F.col("n") > F.lit(hot_order_lines))
+    moved_cond = (F.col("kind") == 1) & (F.col("lo") != F.col("hi"))
+    flagged = stats.where(hot_cond | moved_cond).select("kind", "key").limit(2 * MAX_SPECIAL_ORDERS + 2).collect()
+    hot = sorted(r["key"] for r in flagged if r["kind"] == 0 and r["key"] is not None)
+    moved_lines = [r["key"] for r in flagged if r["kind"] == 1]
+    if len(hot) > MAX_HOT_ORDERS:
+        raise ValueError(f"more than {MAX_HOT_ORDERS} orders exceed {hot_order_lines} lines; raise hot_order_lines")
+    if len(moved_lines) > MAX_SPECIAL_ORDERS:
+        return hot, None
+    if not moved_lines:
+        return hot, []
     rows = (
-        detail.where(F.col("sales_order_detail_id").isin(ids))
+        detail.where(F.col("sales_order_detail_id").isin(moved_lines))
         .select("sales_order_id")
         .distinct()
         .limit(MAX_SPECIAL_ORDERS + 1)
         .collect()
     )
     if len(rows) > MAX_SPECIAL_ORDERS:
-        return None
-    return sorted(r[0] for r in rows if r[0] is not None)
+        return hot, None
+    return hot, sorted(r[0] for r in rows if r[0] is not None)
 
 
 def fact_sales(
@@ -219,8 +237,7 @@ def fact_sales(
     more than hot_order_lines line rows, which are also numbered by range
     slices (None skips that check).
     """
-    hot = hot_orders(detail, hot_order_lines) if hot_order_lines is not None else []
-    moved = orders_of_moved_lines(detail)
+    hot, moved = special_orders(detail, hot_order_lines)
     h = _order_attributes(current_order_headers(header), start, years, match_day)
     if moved is None:
         joined = current_order_lines(detail).select(*_LINE_FIELDS).join(h, "sales_order_id")
