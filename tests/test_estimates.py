@@ -132,3 +132,13 @@ def test_forecast_extends_an_exact_trend(spark, horizon):
     assert len(out) == horizon and (out[0]["year"], out[0]["month"]) == (2017, 1)
     for k, r in enumerate(out):
         assert math.isclose(r["forecast_sales"], 100 + 2 * (36 + k), rel_tol=1e-6)
+
+
+def test_heavy_hitters_with_one_product_on_a_third_of_the_lines(spark):
+    # Made-up lines: product 7 holds a third of them, then a long tail.
+    rows = [(7,)] * 3000 + [(1000 + i % 4000,) for i in range(6000)]
+    detail = spark.createDataFrame(rows, "product_id long").repartition(6)
+    got = {r["product_id"]: r["est_lines"] for r in approximate.approx_top_products(detail, k=200).collect()}
+    n = len(rows)
+    assert set(got) == {7}
+    assert abs(got[7] - 3000) <= n / 201
