@@ -38,3 +38,31 @@ def test_value_rank_counts_match_brute_force(spark):
     present = [v for v in values if v is not None]
     expected = {v: (present.count(v), sum(1 for x in present if x < v)) for v in set(present)}
     assert got == expected
+
+
+def test_purchase_gaps_with_one_customer_on_a_third_of_the_orders(spark):
+    from martforge.operators import analytics
+
+    # Made-up order summary: customer 1 places a third of all orders, often
+    # several on one day; the others order a few times each.
+    rows = []
+    oid = 0
+    for i in range(900):
+        oid += 1
+        rows.append((oid, 1, 20130101 + (i // 3) % 28))
+    for c in range(2, 302):
+        for j in range(6):
+            oid += 1
+            rows.append((oid, c, 20130101 + (c * 7 + j * 5) % 28))
+    summary = spark.createDataFrame(rows, "sales_order_id long, customer_id long, date_key int")
+    got = {r["customer_id"]: tuple(r)[1:] for r in analytics.repeat_purchase_gaps(summary).collect()}
+    by_customer = {}
+    for order_id, customer, key in rows:
+        by_customer.setdefault(customer, []).append((key - 20130100, order_id))
+    for customer, orders in by_customer.items():
+        days = [d for d, _ in sorted(orders)]
+        gaps = [b - a for a, b in zip(days, days[1:])]
+        expected = (len(days), len(days) - 1, sum(gaps) / len(gaps), max(gaps), min(gaps))
+        assert got[customer][:2] == expected[:2]
+        assert abs(got[customer][2] - expected[2]) < 1e-9
+        assert got[customer][3:] == expected[3:]
