@@ -56,3 +56,14 @@ def test_scans_read_only_needed_columns(spark, sources_dir):
     for schema in schemas:
         for unused in ("carrier_tracking_number", "comment", "purchase_order_number", "due_date"):
             assert unused not in schema
+
+
+def test_sample_is_filtered_before_the_shuffle(spark, sources_dir):
+    plan = _plan(jobs.sample_orders_by_territory(spark, sources_dir))
+    assert plan.index("xxhash64") > plan.index("Exchange hashpartitioning")
+
+
+def test_version_reduction_limits_groups_before_the_shuffle(spark, sources_dir):
+    plan = _plan(jobs.current_order_lines(spark, sources_dir))
+    exchange = plan.index("Exchange hashpartitioning")
+    assert "WindowGroupLimit" in plan[exchange:] and "Partial" in plan[exchange:]
