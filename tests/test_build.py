@@ -145,3 +145,11 @@ def test_column_contract_accepts_wider_types_and_flags_wrong_ones(spark, sources
         ("sales_order_detail", "order_qty"): ("type", "string"),
         ("ship_method", "ship_rate"): ("missing", None),
     }
+
+
+def test_restaging_replaces_instead_of_appending(spark, sources, tmp_path):
+    target = str(tmp_path / "stage")
+    first = sorted(tuple(r) for r in build.stage_source_snapshots(spark, sources, target).collect())
+    second = sorted(tuple(r) for r in build.stage_source_snapshots(spark, sources, target).collect())
+    assert first == second
+    assert all(src == staged for _, src, staged in second)
