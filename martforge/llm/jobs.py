@@ -14,12 +14,14 @@ from pyspark.sql import functions as F
 
 from martforge.llm import (
     byte_pairs,
+    line_duplicates,
     line_quality,
     secrets,
     shingle_groups,
     source_mix,
     token_counts,
     token_files,
+    toxicity,
     vector_duplicates,
 )
 from martforge.session import scratch_path
@@ -117,3 +119,17 @@ def linked_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def linked_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share at least 85% of their four-word shingles."""
     return shingle_groups.link_documents(read(spark, folder, "documents"), width=4, percent=85)
+
+
+def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Expected severity of toxic language in every document."""
+    documents = read(spark, folder, "documents").select("doc_id", "text")
+    scored = toxicity.score_toxicity(documents, read(spark, folder, "labels"))
+    return scored.select("doc_id", "severity", "is_toxic")
+
+
+def documents_with_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Which lines of every document repeat an earlier line of the corpus."""
+    documents = read(spark, folder, "documents").select("doc_id", "text")
+    cleaned = line_duplicates.remove_repeated_lines(documents)
+    return cleaned.select("doc_id", F.size("removed_lines").cast("long").alias("n_removed"), "removed_lines")

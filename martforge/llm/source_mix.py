@@ -129,3 +129,10 @@ def mix_sources(
     return documents.join(plan, F.col("source").eqNullSafe(F.col("of"))).select(
         key, "source", "size", "source_size", "target", (F.col("rounds") + more).cast("int").alias("copies")
     )
+
+
+def take_mixture(df: DataFrame, key: str = "doc_id", **mix: object) -> DataFrame:
+    """The rows of df as often as the mixture takes them; see mix_sources for the parameters."""
+    taken = mix_sources(df, key=key, **mix).where("copies > 0").select(F.col(key).alias("_key"), "copies").distinct()
+    joined = df.join(taken, F.col(key).eqNullSafe(F.col("_key")))
+    return joined.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(*df.columns)
