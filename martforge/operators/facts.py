@@ -1,12 +1,10 @@
 """Line-grain sales fact and its order-grain summary.
 
-Plan shape (per fact build): the header feed is reduced to current orders with
-one exchange on sales_order_id; the line feed is hashed once by sales_order_id
-and joined as it comes; line versions are reduced and lines numbered inside
-that partitioning, and the order summary reuses it, so neither adds an
-exchange. Orders that need more care (very large orders, and orders touched by
-a line whose versions name different orders) take a general path that reduces
-line versions by line id first.
+One lazy plan serves all orders: lines are reduced to their current version by
+line id, numbered within slices of their order, and joined to the current orders.
+A slice covers a fixed range of line ids, so an order of any size is numbered by
+several tasks; only orders with several slices need the row counts of the earlier
+ones. The order summary reuses the join's partitioning.
 
 The calendar match is a range-and-midnight predicate on the order date: the
 calendar is a gap-free day spine, so an inner join with it keeps exactly the
@@ -24,7 +22,6 @@ from pyspark.sql import functions as F
 from martforge.functions import date_key, days_between, is_midnight, net_amount, to_money, uplift_amount
 from martforge.operators.calendar import DEFAULT_START, DEFAULT_YEARS, _as_date, calendar_end
 from martforge.operators.dimensions import UNKNOWN_SALES_PERSON_ID
-from martforge.operators.ranking import number_within_groups
 from martforge.operators.versions import current_order_headers, current_order_lines
 
 FACT_COLUMNS = [
@@ -52,44 +49,26 @@ SUMMARY_SCHEMA = (
     "territory_id int, ship_method_id int, line_item_cnt bigint, total_amount decimal(29,4)"
 )
 
-# Orders with more line rows than this are numbered by range slices instead of
-# one window partition, so no single task has to hold one giant order.
-DEFAULT_HOT_ORDER_LINES = 1_000_000
-
-# At most this many hot order ids are handled as a literal list.
-MAX_HOT_ORDERS = 100_000
-
-
-def hot_orders(detail: DataFrame, hot_order_lines: int) -> list[int]:
-    """Ids of orders with more than hot_order_lines line rows in the raw feed.
-
-    The raw count bounds the current-line count from above (repeats and
-    revisions only add rows), so every order with too many current lines is
-    found. One column is scanned and aggregated map-side; only orders over
-    the threshold reach the Spark driver, at most rows / hot_order_lines of them.
-    """
-    counts = detail.groupBy("sales_order_id").agg(F.count(F.lit(1)).alias("n"))
-    rows = counts.where(F.col("n") > hot_order_lines).select("sales_order_id").limit(MAX_HOT_ORDERS + 1).collect()
-    if len(rows) > MAX_HOT_ORDERS:
-        raise ValueError(
-            f"more than {MAX_HOT_ORDERS} orders exceed {hot_order_lines} lines; raise hot_order_lines"
-        )
-    return sorted(r[0] for r in rows if r[0] is not None)
-
-
-def number_order_lines(joined: DataFrame, hot: list[int]) -> DataFrame:
-    """Adds line_item, 1..n within each order by ascending sales_order_detail_id.
-
-    Ordinary orders use a window over the order-id partitioning the join already
-    produced; the listed hot orders are numbered by range slices.
-    """
-    numbering = Window.partitionBy("sales_order_id").orderBy("sales_order_detail_id")
-    if not hot:
-        return joined.withColumn("line_item", F.row_number().over(numbering).cast("bigint"))
-    is_hot = F.col("sales_order_id").isin(hot)
-    ordinary = joined.where(~is_hot).withColumn("line_item", F.row_number().over(numbering).cast("bigint"))
-    big = number_within_groups(joined.where(is_hot), "sales_order_id", "sales_order_detail_id", "line_item")
-    return ordinary.unionByName(big)
+# Line ids that one slice of an order covers, and so the most lines that a task numbers at once.
+SLICE_LINE_IDS = 1_000_000
+
+
+def number_order_lines(lines: DataFrame, slice_line_ids: int = SLICE_LINE_IDS) -> DataFrame:
+    """Adds line_item, 1..n within each order by ascending sales_order_detail_id."""
+    sliced = lines.withColumn("_slice", F.floor(F.col("sales_order_detail_id") / slice_line_ids))
+    within = Window.partitionBy("sales_order_id", "_slice").orderBy("sales_order_detail_id")
+    earlier = Window.partitionBy("_order").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    before = (
+        sliced.groupBy(F.col("sales_order_id").alias("_order"), F.col("_slice").alias("_part"))
+        .agg(F.count(F.lit(1)).alias("_lines"))
+        .withColumn("_before", F.sum("_lines").over(earlier))
+        .where("_before > 0")
+        .drop("_lines")
+    )
+    same = (F.col("sales_order_id") == F.col("_order")) & (F.col("_slice") == F.col("_part"))
+    numbered = sliced.withColumn("_number", F.row_number().over(within)).join(before, same, "left")
+    line_item = (F.col("_number") + F.coalesce("_before", F.lit(0))).cast("bigint")
+    return numbered.withColumn("line_item", line_item).drop("_slice", "_number", "_order", "_part", "_before")
 
 
 def calendar_match(
@@ -151,68 +130,17 @@ def fact_sales_from_current(
     subtotal: str = "net",
     money_line_total: bool = False,
     match_day: bool = False,
-    hot: list[int] | None = None,
+    slice_line_ids: int = SLICE_LINE_IDS,
 ) -> DataFrame:
     """Line fact from current order headers and current order lines.
 
     subtotal: 'net' (qty x price x (1 - discount)) or 'uplift' (1 + discount).
     money_line_total rounds the source line total to money. match_day keeps
-    orders placed at any time of day. hot lists order ids too large for one
-    window partition (see hot_orders).
+    orders placed at any time of day.
     """
     h = _order_attributes(orders, start, years, match_day)
-    joined = lines.select(*_LINE_FIELDS).join(h, "sales_order_id", "inner")
-    return _fact_columns(number_order_lines(joined, hot or []), subtotal, money_line_total)
-
-
-# At most this many orders touched by lines that change order are handled as a literal list.
-MAX_SPECIAL_ORDERS = 100_000
-
-
-def special_orders(detail: DataFrame, hot_order_lines: int | None) -> tuple[list[int], list[int] | None]:
-    """Hot orders and orders touched by moved lines, found in one pass.
-
-    Each line row is counted twice in a single aggregate: under its order id
-    (rows per order) and under its line id (smallest and largest order id).
-    Only keys over a threshold reach the Spark driver. Returns (hot orders,
-    orders of moved lines), the latter None when too many to list.
-    """
-    keyed = detail.select(
-        F.explode(
-            F.array(
-                F.struct(F.lit(0).alias("kind"), F.col("sales_order_id").alias("key")),
-                F.struct(F.lit(1).alias("kind"), F.col("sales_order_detail_id").alias("key")),
-            )
-        ).alias("k"),
-        "sales_order_id",
-    )
-    stats = keyed.groupBy(F.col("k.kind").alias("kind"), F.col("k.key").alias("key")).agg(
-        F.count(F.lit(1)).alias("n"), F.min("sales_order_id").alias("lo"), F.max("sales_order_id").alias("hi")
-    )
-    if hot_order_lines is None:
-        hot_cond = F.lit(False)
-    else:
-        hot_cond = (F.col("kind") == 0) & (F.col("n") > F.lit(hot_order_lines))
-    moved_cond = (F.col("kind") == 1) & (F.col("lo") != F.col("hi"))
-    flagged = stats.where(hot_cond | moved_cond).select("kind", "key").limit(2 * MAX_SPECIAL_ORDERS + 2).collect()
-    hot = sorted(r["key"] for r in flagged if r["kind"] == 0 and r["key"] is not None)
-    moved_lines = [r["key"] for r in flagged if r["kind"] == 1]
-    if len(hot) > MAX_HOT_ORDERS:
-        raise ValueError(f"more than {MAX_HOT_ORDERS} orders exceed {hot_order_lines} lines; raise hot_order_lines")
-    if len(moved_lines) > MAX_SPECIAL_ORDERS:
-        return hot, None
-    if not moved_lines:
-        return hot, []
-    rows = (
-        detail.where(F.col("sales_order_detail_id").isin(moved_lines))
-        .select("sales_order_id")
-        .distinct()
-        .limit(MAX_SPECIAL_ORDERS + 1)
-        .collect()
-    )
-    if len(rows) > MAX_SPECIAL_ORDERS:
-        return hot, None
-    return hot, sorted(r[0] for r in rows if r[0] is not None)
+    numbered = number_order_lines(lines.select(*_LINE_FIELDS), slice_line_ids)
+    return _fact_columns(numbered.join(h, "sales_order_id"), subtotal, money_line_total)
 
 
 def fact_sales(
@@ -223,51 +151,19 @@ def fact_sales(
     subtotal: str = "net",
     money_line_total: bool = False,
     match_day: bool = False,
-    hot_order_lines: int | None = DEFAULT_HOT_ORDER_LINES,
+    slice_line_ids: int = SLICE_LINE_IDS,
 ) -> DataFrame:
-    """Line fact from the raw header and line feeds.
-
-    Lines normally keep one order across their versions. Those lines are joined
-    to the current orders as they come and reduced to their current version
-    after the join, inside the join's order-id partitioning: the line feed
-    crosses the network once, and the version reduction and the line numbering
-    reuse that partitioning. Orders that need more care take the general path
-    (current line versions first, keyed by line id, then the join): orders
-    touched by a line whose versions name different orders, and orders with
-    more than hot_order_lines line rows, which are also numbered by range
-    slices (None skips that check).
-    """
-    hot, moved = special_orders(detail, hot_order_lines)
-    h = _order_attributes(current_order_headers(header), start, years, match_day)
-    if moved is None:
-        joined = current_order_lines(detail).select(*_LINE_FIELDS).join(h, "sales_order_id")
-        return _fact_columns(number_order_lines(joined, hot), subtotal, money_line_total)
-
-    special = sorted(set(hot) | set(moved))
-    is_special = F.col("sales_order_id").isin(special) if special else F.lit(False)
-    # Hash the lines by order id explicitly, so the version reduction and the
-    # numbering reuse it whichever join Spark picks (broadcast or sort-merge).
-    regular = (
-        detail.where(~is_special)
-        .select(*_LINE_FIELDS, "modified_date")
-        .repartition("sales_order_id")
-        .join(h, "sales_order_id")
-    )
-    newest = Window.partitionBy("sales_order_id", "sales_order_detail_id").orderBy(
-        F.col("modified_date").desc_nulls_last()
-    )
-    numbering = Window.partitionBy("sales_order_id").orderBy("sales_order_detail_id")
-    current = (
-        regular.withColumn("_version_rank", F.row_number().over(newest))
-        .where(F.col("_version_rank") == 1)
-        .drop("_version_rank", "modified_date")
-        .withColumn("line_item", F.row_number().over(numbering).cast("bigint"))
+    """Line fact from the raw header and line feeds; see fact_sales_from_current."""
+    return fact_sales_from_current(
+        current_order_headers(header),
+        current_order_lines(detail),
+        start,
+        years,
+        subtotal,
+        money_line_total,
+        match_day,
+        slice_line_ids,
     )
-    if not special:
-        return _fact_columns(current, subtotal, money_line_total)
-    careful = current_order_lines(detail.where(is_special)).select(*_LINE_FIELDS).join(h, "sales_order_id")
-    numbered = current.unionByName(number_order_lines(careful, hot))
-    return _fact_columns(numbered, subtotal, money_line_total)
 
 
 def fact_sales_uplift(header: DataFrame, detail: DataFrame) -> DataFrame:

@@ -1,5 +1,5 @@
 """Physical plans stay JVM-side, avoid cartesian products, prune columns and
-keep the fact's exchanges to one per key."""
+declare the fact lazily."""
 
 from __future__ import annotations
 
@@ -10,6 +10,8 @@ import re
 import pytest
 
 from martforge import jobs
+from martforge.operators import facts
+from martforge.sources import read_table
 
 
 def _plan(df) -> str:
@@ -34,18 +36,26 @@ def test_no_python_and_no_cartesian_product(spark, sources_dir, name):
     assert not any(node in plan for node in CROSS_NODES), plan
 
 
-def test_fact_exchanges_once_per_key(spark, sources_dir):
-    plan = _plan(jobs.fact_sales(spark, sources_dir))
-    keys = re.findall(r"Exchange hashpartitioning\(([^)]*)\)", plan)
-    # The header feed and the line feed are each hashed once, by order id; the
-    # version reduction and the numbering of lines add no exchange.
-    assert len(keys) == 2, keys
-    assert all(k.startswith("sales_order_id#") and k.count("#") == 1 for k in keys), keys
+def test_fact_plan_starts_no_job(spark, sources_dir):
+    header = read_table(spark, sources_dir, "sales_order_header")
+    detail = read_table(spark, sources_dir, "sales_order_detail")
+    spark.sparkContext.setJobGroup("lazy-fact", "the fact is only declared")
+    try:
+        facts.fact_sales(header, detail)
+        assert not spark.sparkContext.statusTracker().getJobIdsForGroup("lazy-fact")
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
 
 
 def test_summary_adds_no_exchange_over_the_fact(spark, sources_dir):
-    fact_plan = _plan(jobs.fact_sales(spark, sources_dir))
-    summary_plan = _plan(jobs.fact_sales_summary(spark, sources_dir))
+    # Orders too large to broadcast, as in production, are hashed by order id for the join.
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        fact_plan = _plan(jobs.fact_sales(spark, sources_dir))
+        summary_plan = _plan(jobs.fact_sales_summary(spark, sources_dir))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     assert summary_plan.count("Exchange") == fact_plan.count("Exchange")
 
 

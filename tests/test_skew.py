@@ -10,15 +10,21 @@ from martforge.operators.ranking import number_within_groups, value_rank_counts
 from martforge.sources import read_table
 
 
-def test_hot_orders_are_numbered_like_the_window(spark, sources_dir):
+def test_orders_are_numbered_across_slices(spark, sources_dir):
     header = read_table(spark, sources_dir, "sales_order_header")
     detail = read_table(spark, sources_dir, "sales_order_detail")
-    hot = facts.hot_orders(detail, 4)
-    assert hot, "the threshold should make some orders hot"
-    plain = facts.fact_sales(header, detail, hot_order_lines=None)
-    split = facts.fact_sales(header, detail, hot_order_lines=4)
-    assert plain.exceptAll(split).count() == 0
-    assert split.exceptAll(plain).count() == 0
+    whole = facts.fact_sales(header, detail)
+    sliced = facts.fact_sales(header, detail, slice_line_ids=2)
+    assert whole.exceptAll(sliced).count() == 0
+    assert sliced.exceptAll(whole).count() == 0
+
+
+def test_moved_line_and_order_over_several_slices(spark):
+    # Made-up current lines: order 1 spans three slices of ten ids, order 2 lies in one.
+    ids = {1: [3, 9, 11, 12, 25], 2: [14, 13]}
+    lines = spark.createDataFrame([(o, i) for o, own in ids.items() for i in own], "sales_order_id long, sales_order_detail_id long")
+    got = {tuple(r) for r in facts.number_order_lines(lines, 10).collect()}
+    assert got == {(o, i, n) for o, own in ids.items() for n, i in enumerate(sorted(own), 1)}
 
 
 def test_number_within_groups_handles_one_giant_group(spark):
