@@ -7,6 +7,8 @@ A build is a fixed sequence of dataset writes under one target folder:
     target/dim_<name>         dimensions, computed from the staged copies
     target/fact_sales         line fact, from the staged header and line copies
     target/fact_sales_summary order summary, from the written fact
+    target/build_id           id of the latest build
+    target/written/<id>/      which datasets that build has written
 
 Every dataset is replaced as a whole (see storage), so a rerun with the same
 inputs leaves identical contents. Source columns are checked before the first
@@ -18,6 +20,7 @@ build start from whatever already committed.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
@@ -30,7 +33,7 @@ from martforge.operators import dimensions as dims
 from martforge.operators import facts
 from martforge.operators.calendar import DEFAULT_START, dim_calendar
 from martforge.operators.versions import current_order_headers, current_order_lines
-from martforge.plans.storage import count_rows, is_complete, read_dataset, write_dataset
+from martforge.plans.storage import count_rows, is_complete, read_dataset, write_dataset, write_text
 from martforge.sources import SOURCE_TABLES, require_source_columns
 
 COUNT_SCHEMA = T.StructType([
@@ -125,6 +128,19 @@ class MartBuild:
         self.skip_complete = skip_complete
         self.on_written = on_written
         self.layers: dict[str, str] = {}
+        self.build_id: str | None = None
+
+    def _begin(self) -> None:
+        """Take a new build id, or that of the interrupted build that is resumed."""
+        current = self.path("build_id")
+        if self.skip_complete and is_complete(self.spark, current):
+            self.build_id = self.spark.read.text(current).first()[0]
+            return
+        self.build_id = uuid.uuid4().hex
+        write_text(self.spark, self.build_id, current)
+
+    def _marker(self, name: str) -> str:
+        return self.path(f"written/{self.build_id}/{name}")
 
     def path(self, name: str) -> str:
         return f"{self.target}/{name}"
@@ -134,12 +150,14 @@ class MartBuild:
 
     def _publish(self, name: str, layer: str, make: Callable[[], DataFrame], check=None) -> None:
         self.layers[name] = layer
-        if self.skip_complete and is_complete(self.spark, self.path(name)):
+        if self.skip_complete and is_complete(self.spark, self._marker(name)):
             return
         df = make()
         if check is not None:
             check(df)
         write_dataset(df, self.path(name))
+        if self.build_id is not None:
+            write_text(self.spark, name, self._marker(name))
         if self.on_written is not None:
             self.on_written(name)
 
@@ -222,6 +240,7 @@ class MartBuild:
 
     def run(self) -> DataFrame:
         require_source_columns(self.sources)
+        self._begin()
         self.stage()
         self.calendar()
         self.dimensions()
@@ -265,8 +284,8 @@ def resume_mart_build(
     target: str,
     rules: MartRules = DEFAULT_RULES,
 ) -> DataFrame:
-    """Finish a build that stopped part-way: datasets whose write committed are
-    kept, every other dataset is (re)written. The result equals a clean build."""
+    """Finish a build that stopped part-way: datasets that this build has written are
+    kept, every other one is (re)written, also if an earlier build left it complete."""
     return MartBuild(spark, sources, target, rules, skip_complete=True).run()
 
 

@@ -38,6 +38,11 @@ def write_dataset(df: DataFrame, path: str, partition_by: list[str] | None = Non
     writer.parquet(path)
 
 
+def write_text(spark: SparkSession, line: str, path: str) -> None:
+    """Replace the dataset at path with one line of text."""
+    spark.createDataFrame([(line,)], "value string").coalesce(1).write.mode("overwrite").text(path)
+
+
 def read_dataset(spark: SparkSession, path: str) -> DataFrame:
     """Read a committed dataset; refuse a folder left by an interrupted write."""
     if not is_complete(spark, path):

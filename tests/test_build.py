@@ -89,6 +89,22 @@ def test_resume_after_interruption_equals_clean_build(spark, sources, tmp_path):
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
 
+def test_resume_keeps_nothing_of_an_earlier_build(spark, sources, tmp_path):
+    target = str(tmp_path / "rebuilt")
+    build.build_mart(spark, sources, target)
+    changed = {**sources, "sales_customer": sources["sales_customer"].where("customer_id % 2 = 0"),
+               "sales_order_header": sources["sales_order_header"].where("sales_order_id % 2 = 0")}
+
+    def stop(name):
+        if name == "dim_calendar":
+            raise build.BuildInterrupted(name)
+
+    with pytest.raises(build.BuildInterrupted):
+        build.build_mart(spark, changed, target, on_written=stop)
+    resumed = _counts(build.resume_mart_build(spark, changed, target))
+    assert resumed == _counts(build.build_mart(spark, changed, str(tmp_path / "clean")))
+
+
 def test_reconcile_checks_pass_on_a_correct_build(spark, sources, tmp_path):
     target = str(tmp_path / "mart")
     build.build_mart(spark, sources, target)
