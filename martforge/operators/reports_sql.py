@@ -1,25 +1,8 @@
-"""Reference SQL (DuckDB dialect) for the order report, the monthly order count
-and the product listings."""
+"""Reference SQL (DuckDB dialect) for the monthly order count and the product listings."""
 
 from __future__ import annotations
 
-from martforge.operators.dimensions_sql import DIM_CALENDAR, DIM_CHANNEL, DIM_SALES_TERRITORY
-from martforge.operators.facts_sql import CURRENT_ORDER_HEADERS, FACT_SALES
-
-SALES_BY_ORDER = f"""
-WITH f AS ({FACT_SALES}), ca AS ({DIM_CALENDAR}), ch AS ({DIM_CHANNEL}), ter AS ({DIM_SALES_TERRITORY})
-SELECT f.sales_order_id, ca.year, ca.qtr, ca.quarter, ca.date, ca.month, ca.month_name,
-       ter.sales_country, ch.channel, max(f.line_item) AS line_item_cnt,
-       CAST(sum(f.line_total) AS DECIMAL(38,6)) AS total_sales
-FROM f
-JOIN ca ON f.date_key = ca.date_key
-JOIN ch ON f.online_order_flag = ch.online_order_flag
-JOIN ter ON f.territory_id = ter.territory_id
-GROUP BY f.sales_order_id, ca.year, ca.qtr, ca.quarter, ca.date, ca.month, ca.month_name,
-         ter.sales_country, ch.channel
-ORDER BY f.sales_order_id
-"""
-
+from martforge.operators.facts_sql import CURRENT_ORDER_HEADERS
 
 def orders_per_month_sql(year: int) -> str:
     return f"""

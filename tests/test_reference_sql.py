@@ -3,9 +3,18 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from martforge import jobs
-from martforge.operators import analytics_sql, dimensions_sql, facts_sql, quality_sql, reports_sql
+from martforge.operators import (
+    analytics_sql,
+    calendar,
+    dimensions_sql,
+    facts_sql,
+    quality_sql,
+    reports,
+    reports_sql,
+)
 from tests.conftest import assert_same_rows
 
 CASES = {
@@ -100,8 +109,15 @@ def test_job_matches_reference_sql_on_odd_rows(spark, odd_duck, odd_dir, name):
     assert_same_rows(df.collect(), expected.fetchall())
 
 
-def test_sales_by_order_is_sorted_and_matches(spark, duck, sources_dir):
-    df = jobs.sales_by_order(spark, sources_dir)
-    expected = duck.execute(reports_sql.SALES_BY_ORDER)
-    assert df.columns == [d[0] for d in expected.description]
-    assert_same_rows(df.collect(), expected.fetchall(), ordered=True)
+def test_sales_by_order_on_hand_worked_rows(spark):
+    # Made-up fact rows: order 2 has two lines; order 3's territory and order 4's channel are unknown.
+    fact = spark.createDataFrame(
+        [(2, 1, 20140301, True, 7, "10.5"), (1, 1, 20131231, False, 7, "3"), (2, 2, 20140301, True, 7, "0.25"),
+         (3, 1, 20140301, True, 9, "1"), (4, 1, 20140301, None, 7, "1")],
+        "sales_order_id long, line_item long, date_key int, online_order_flag boolean, territory_id int, total string",
+    ).withColumn("line_total", F.col("total").cast("decimal(38,6)"))
+    channel = spark.createDataFrame([(True, "Online"), (False, "Reseller")], "online_order_flag boolean, channel string")
+    territory = spark.createDataFrame([(7, "Germany")], "territory_id int, sales_country string")
+    rows = reports.sales_by_order(fact, calendar.dim_calendar(spark), channel, territory).collect()
+    got = [(r.sales_order_id, r.year, r.month, r.sales_country, r.channel, r.line_item_cnt, float(r.total_sales)) for r in rows]
+    assert got == [(1, 2013, 12, "Germany", "Reseller", 1, 3.0), (2, 2014, 3, "Germany", "Online", 2, 10.75)]
