@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 from collections.abc import Iterable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 SOURCE_TABLES: tuple[str, ...] = (
@@ -29,15 +30,20 @@ SOURCE_TABLES: tuple[str, ...] = (
 
 
 def table_path(folder: str, name: str) -> str:
-    """Path of a source table in a folder: either name.parquet or a name/ directory."""
+    """Path of a source table in a local folder: either name.parquet or a name/ directory."""
     single = os.path.join(folder, f"{name}.parquet")
-    if "://" in folder or os.path.exists(single):
-        return single
-    return os.path.join(folder, name)
+    return single if os.path.exists(single) else os.path.join(folder, name)
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(folder, name))
+    """The table's name.parquet, or else its name/ directory, in any file system that Spark reads."""
+    path = f"{folder.rstrip('/')}/{name}"
+    try:
+        return spark.read.parquet(f"{path}.parquet")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.read.parquet(path)
 
 
 def read_sources(

@@ -195,3 +195,12 @@ def test_sales_person_dimension_has_one_unknown_member(spark):
                                    "entity_id bigint, person_type string, first_name string, last_name string")
     rows = {r["sales_person_id"]: tuple(r)[1:] for r in dimensions.dim_sales_person(sp, person).collect()}
     assert rows == {7: ("Al Bo", "SP"), -99: ("No SalesPerson", "NS")}
+
+
+def test_tables_load_from_a_url_in_both_layouts(spark, tmp_path):
+    from martforge.sources import read_table
+
+    for path in ("product.parquet", "person"):
+        spark.range(3).write.parquet(str(tmp_path / path))
+    folder = f"file://{tmp_path}"
+    assert read_table(spark, folder, "product").count() == read_table(spark, folder, "person").count() == 3
