@@ -150,27 +150,33 @@ def _compare(percent: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Rec
 
 
 def qualifying_groups(sets: DataFrame, percent: int) -> DataFrame:
-    """Which groups each document must be compared with: (id, group), its own one left out.
+    """Which other groups each document must be compared with: (id, group).
 
-    sets: id, n, group, rarest (its rarest shingles). Of two groups, the documents of the
-    smaller one visit the larger one.
+    sets: id, n, group, rarest (its rarest shingles). The members of a group query
+    together, so a large group of near copies meets another one once per shingle. Of two
+    groups, the members of the smaller one visit the larger one.
     """
-    rarest = sets.select("id", "n", "group", F.explode("rarest").alias("shingle"))
-    matrix = rarest.groupBy("shingle", F.col("group").alias("other")).agg(F.min("n").alias("low"), F.max("n").alias("high"))
-    met = rarest.join(matrix, "shingle").where(
-        (F.col("group") != F.col("other"))
-        & (100 * F.col("high") >= percent * F.col("n"))
-        & (100 * F.col("n") >= percent * F.col("low"))
+    sizes = sets.groupBy("group").agg(F.count(F.lit(1)).alias("size"))
+    matrix = (
+        sets.select("group", "n", F.explode("rarest").alias("shingle"))
+        .groupBy("shingle", "group")
+        .agg(F.min("n").alias("low"), F.max("n").alias("high"))
+        .join(sizes, "group")
+    )
+    others = matrix.select("shingle", *[F.col(c).alias(f"other_{c}") for c in ("group", "size", "low", "high")])
+    met = matrix.join(others, "shingle").where(
+        (F.struct("size", "group") < F.struct("other_size", "other_group"))
+        & (100 * F.col("other_high") >= percent * F.col("low"))
+        & (100 * F.col("high") >= percent * F.col("other_low"))
     )
     # A set that is alike has at least `least` elements, and so shares this many of the rarest.
-    least = F.ceil(percent * F.col("n") / 100)
+    least = F.ceil(percent * F.col("low") / 100)
     reached = (
-        met.groupBy("id", "n", "group", "other").count().where(F.col("count") >= 1 + F.floor(least / SHARED_STEP))
+        met.groupBy("group", "other_group")
+        .agg(F.count(F.lit(1)).alias("shared"), F.min("low").alias("low"))
+        .where(F.col("shared") >= 1 + F.floor(least / SHARED_STEP))
     )
-    sizes = sets.groupBy("group").agg(F.count(F.lit(1)).alias("size"))
-    others = sizes.toDF("other", "other_size")
-    smaller = F.struct("size", "group") < F.struct("other_size", "other")
-    return reached.join(sizes, "group").join(others, "other").where(smaller).select("id", F.col("other").alias("group"))
+    return sets.select("id", "group").join(reached, "group").select("id", F.col("other_group").alias("group"))
 
 
 def link_documents(
