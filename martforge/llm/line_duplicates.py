@@ -46,6 +46,16 @@ def rarity_ranks(documents: DataFrame, width: int) -> Column:
     return F.split(F.lit(",".join(map(str, ranks))), ",").cast("array<int>")
 
 
+def _fingerprint(hashes: Column) -> list[Column]:
+    return [F.xxhash64(hashes).alias("a"), F.xxhash64(F.lit(1), hashes).alias("b"), F.size(hashes).alias("n_words")]
+
+
+def line_places(documents: DataFrame) -> DataFrame:
+    """Place and 128-bit fingerprint of every line with words."""
+    every = F.transform(lines(F.col("text")), lambda line: let(_hashes(line), lambda h: F.struct(*_fingerprint(h))))
+    return documents.select("key", "row", F.posexplode(every).alias("at", "line")).select(*PLACE, "line.*").where("n_words > 0")
+
+
 def line_sets(documents: DataFrame, ranks: Column, width: int, percent: int) -> DataFrame:
     """Every line with words: its place, a 128-bit fingerprint, its number of shingles and
     its rarest ones, at least one of which a line that is alike must share."""
@@ -58,9 +68,7 @@ def line_sets(documents: DataFrame, ranks: Column, width: int, percent: int) ->
         return let(
             _shingles(hashes, width),
             lambda found: F.struct(
-                F.xxhash64(hashes).alias("a"),
-                F.xxhash64(F.lit(1), hashes).alias("b"),
-                F.size(hashes).alias("n_words"),
+                *_fingerprint(hashes),
                 F.size(found).alias("n"),
                 F.slice(
                     F.sort_array(F.transform(found, ordered)),
@@ -141,7 +149,7 @@ def remove_repeated_lines(
         "a", "b", F.struct(*PLACE).alias("first"), F.col("s_row").isNotNull().alias("similar")
     )
     removed = (
-        every.join(firsts, ["a", "b"])
+        line_places(documents).join(firsts, ["a", "b"])
         .where(F.col("similar") | (place != F.col("first")))
         .groupBy("key", "row")
         .agg(F.sort_array(F.collect_set("at")).alias("_removed"))
