@@ -11,7 +11,9 @@ from martforge.llm.toxicity import score_toxicity
 def test_boilerplate_is_removed_and_depleted_documents_go(spark):
     # Made-up site: every page has the same footer; some pages hold nothing else.
     footer = "Copyright 2020 all rights reserved by the owner of this site"
-    rows = [(i, "site", f"page {i} tells a story of its own with many new words a{i} b{i} c{i}\n{footer}") for i in range(40)]
+    # Digits do not tell lines apart, so each page has a name in letters.
+    names = [chr(97 + i % 20) + chr(97 + i // 20) for i in range(40)]
+    rows = [(i, "site", f"page {name} tells a story of its own with many new words\n{footer}") for i, name in enumerate(names)]
     rows += [(100 + i, "site", footer) for i in range(5)] + [(200, None, None), (201, "site", "")]
     got = {r.doc_id: r for r in judge_documents(spark.createDataFrame(rows, "doc_id long, source string, text string")).collect()}
     assert all(got[i].kept and footer not in got[i].clean_text for i in range(40))
