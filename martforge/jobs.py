@@ -371,26 +371,23 @@ def _monthly_order_batches(spark: SparkSession, folder: str, with_headers: bool
     return [(m, h.get(m), d.get(m)) for m in sorted(set(h) | set(d))]
 
 
+def _merged_orders(spark: SparkSession, batches, views=()) -> incremental.OrderStore:
+    store = incremental.OrderStore(spark, scratch_path(spark, "order-store"), views)
+    incremental.apply_batches(store, batches)
+    return store
+
+
 def upsert_order_headers(spark: SparkSession, folder: str) -> DataFrame:
-    store = incremental.OrderStore(spark, scratch_path(spark, "order-store"))
-    incremental.apply_batches(
-        store, _monthly_order_batches(spark, folder, with_lines=False), refresh=False, record=False
-    )
-    return store.headers.read()
+    return _merged_orders(spark, _monthly_order_batches(spark, folder, with_lines=False)).read_headers()
 
 
 def upsert_order_lines(spark: SparkSession, folder: str) -> DataFrame:
-    store = incremental.OrderStore(spark, scratch_path(spark, "order-store"))
-    incremental.apply_batches(
-        store, _monthly_order_batches(spark, folder, with_headers=False), refresh=False, record=False
-    )
-    return store.lines.read()
+    return _merged_orders(spark, _monthly_order_batches(spark, folder, with_headers=False)).read_lines()
 
 
 def incremental_fact_refresh(spark: SparkSession, folder: str) -> DataFrame:
-    store = incremental.OrderStore(spark, scratch_path(spark, "order-store"))
-    incremental.apply_batches(store, _monthly_order_batches(spark, folder))
-    return store.read_fact()
+    views = (incremental.FACT, incremental.SUMMARY)
+    return _merged_orders(spark, _monthly_order_batches(spark, folder), views).read(incremental.FACT)
 
 
 # Validation with quarantine ---------------------------------------------------------

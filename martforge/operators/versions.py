@@ -14,17 +14,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-HEADER_COLUMNS = [
-    "sales_order_id", "revision_number", "order_date", "due_date", "ship_date", "status",
-    "online_order_flag", "customer_id", "sales_person_id", "territory_id", "ship_method_id",
-    "purchase_order_number", "comment", "modified_date",
-]
-
-LINE_COLUMNS = [
-    "sales_order_id", "sales_order_detail_id", "carrier_tracking_number", "order_qty",
-    "product_id", "special_offer_id", "unit_price", "unit_price_discount", "line_total",
-    "modified_date",
-]
+HEADER_SCHEMA = (
+    "sales_order_id bigint, revision_number int, order_date timestamp_ntz, due_date timestamp_ntz, "
+    "ship_date timestamp_ntz, status int, online_order_flag boolean, customer_id bigint, sales_person_id bigint, "
+    "territory_id int, ship_method_id int, purchase_order_number string, comment string, modified_date timestamp_ntz"
+)
+
+LINE_SCHEMA = (
+    "sales_order_id bigint, sales_order_detail_id bigint, carrier_tracking_number string, order_qty int, "
+    "product_id bigint, special_offer_id int, unit_price decimal(19,4), unit_price_discount decimal(5,4), "
+    "line_total decimal(38,6), modified_date timestamp_ntz"
+)
+
+HEADER_COLUMNS = [column.split()[0] for column in HEADER_SCHEMA.split(", ")]
+LINE_COLUMNS = [column.split()[0] for column in LINE_SCHEMA.split(", ")]
 
 
 def latest_per_key(df: DataFrame, key: str, version: str) -> DataFrame:
