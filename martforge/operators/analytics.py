@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from martforge.functions import iso_week_year
-from martforge.operators.joins import broadcast_if_small
 from martforge.operators.ranking import value_rank_counts
 from martforge.session import ensure_checkpoint_dir
 
@@ -302,7 +301,7 @@ def ship_method_lead_time(fact: DataFrame, ship_method: DataFrame) -> DataFrame:
         F.min("days_to_ship").cast("int").alias("min_days"),
         F.max("days_to_ship").cast("int").alias("max_days"),
     )
-    names = broadcast_if_small(ship_method.select("ship_method_id", F.col("name").alias("ship_method")))
+    names = ship_method.select("ship_method_id", F.col("name").alias("ship_method"))
     return per_method.join(names, "ship_method_id", "left").select(
         "ship_method_id", "ship_method", "order_cnt", "shipped_cnt", "avg_days", "min_days", "max_days"
     )
@@ -379,7 +378,7 @@ def sales_by_country_channel_month(
 ) -> DataFrame:
     """Sales by year, month, country label and channel over the lines the order
     report keeps (known channel flag, known territory)."""
-    ter = broadcast_if_small(territory_dim.select("territory_id", "sales_country"))
+    ter = territory_dim.select("territory_id", "sales_country")
     ch = F.broadcast(channel_dim.select("online_order_flag", "channel"))
     joined = fact.join(ch, "online_order_flag").join(ter, "territory_id")
     return joined.groupBy(
@@ -397,7 +396,7 @@ def sales_by_country_channel_month(
 
 def sales_by_year_quarter_group(fact: DataFrame, territory: DataFrame) -> DataFrame:
     """Net sales per year, quarter and territory sales group (NULL for unknown)."""
-    ter = broadcast_if_small(territory.select(F.col("territory_id").alias("t_id"), "sales_group"))
+    ter = territory.select(F.col("territory_id").alias("t_id"), "sales_group")
     joined = fact.join(ter, fact["territory_id"] == ter["t_id"], "left")
     month = _key_month(F.col("date_key"))
     return joined.groupBy(
@@ -417,7 +416,7 @@ def sales_by_sales_person(summary: DataFrame, sales_person_dim: DataFrame) -> Da
         F.sum("total_amount").cast(AMOUNT).alias("net_sales"),
         F.count("total_amount").alias("_priced"),
     )
-    names = broadcast_if_small(sales_person_dim.select("sales_person_id", "sales_person"))
+    names = sales_person_dim.select("sales_person_id", "sales_person")
     return per_person.join(names, "sales_person_id", "left").select(
         "sales_person_id",
         "sales_person",
@@ -430,7 +429,7 @@ def sales_by_sales_person(summary: DataFrame, sales_person_dim: DataFrame) -> Da
 # Products and offers --------------------------------------------------------
 
 def _with_product(fact: DataFrame, product_dim: DataFrame, how: str) -> DataFrame:
-    prod = broadcast_if_small(
+    prod = (
         product_dim.select(
             F.col("product_id").alias("p_id"), "category_id", "category", "subcategory_id", "subcategory",
             "product_name",
@@ -516,7 +515,7 @@ def sales_by_special_offer(fact: DataFrame, offer: DataFrame) -> DataFrame:
         F.sum(F.col("order_qty").cast("decimal(10,0)") * F.col("unit_price")).cast(AMOUNT).alias("gross"),
         F.sum("sub_total").cast(AMOUNT).alias("net"),
     )
-    names = broadcast_if_small(offer.select("special_offer_id", "description"))
+    names = offer.select("special_offer_id", "description")
     return agg.join(names, "special_offer_id", "left").select(
         "special_offer_id",
         "description",
@@ -546,7 +545,7 @@ def product_pair_affinity(fact: DataFrame, min_support: int = 20) -> DataFrame:
     baskets = fact.select("sales_order_id", "product_id").distinct().checkpoint(eager=True)
     n_orders = baskets.select("sales_order_id").distinct().count()
     product_orders = baskets.groupBy("product_id").agg(F.count(F.lit(1)).alias("n_p"))
-    frequent = broadcast_if_small(product_orders.where(F.col("n_p") >= min_support))
+    frequent = product_orders.where(F.col("n_p") >= min_support)
     kept = baskets.join(frequent.select("product_id"), "product_id")
     a = kept.select("sales_order_id", F.col("product_id").alias("product_a"))
     b = kept.select("sales_order_id", F.col("product_id").alias("product_b"))
@@ -590,7 +589,7 @@ def product_price_drift(fact: DataFrame, product: DataFrame) -> DataFrame:
         F.min("unit_price").alias("min_unit_price"),
         F.max("unit_price").alias("max_unit_price"),
     )
-    prices = broadcast_if_small(product.select(F.col("product_id").alias("p_id"), "list_price"))
+    prices = product.select(F.col("product_id").alias("p_id"), "list_price")
     joined = monthly.join(prices, monthly["product_id"] == prices["p_id"], "left")
     lp = F.col("list_price")
     spread = F.greatest(F.abs(F.col("min_unit_price") - lp), F.abs(F.col("max_unit_price") - lp))
@@ -622,7 +621,7 @@ def sales_person_quota_attainment(summary: DataFrame, sales_person: DataFrame) -
         F.count(F.lit(1)).alias("order_cnt"),
         _sum_or_zero(F.col("total_amount")).alias("net_sales"),
     )
-    quotas = broadcast_if_small(sales_person.select(F.col("entity_id").alias("sp_id"), "sales_quota"))
+    quotas = sales_person.select(F.col("entity_id").alias("sp_id"), "sales_quota")
     joined = yearly.join(quotas, yearly["sales_person_id"] == quotas["sp_id"], "left")
     quota = F.col("sales_quota")
     return joined.select(

@@ -3,19 +3,16 @@ and reproducible samples.
 
 Each runs in a single pass with partial aggregation and a fixed-size state per
 task: HyperLogLog sketches for distinct counts, Greenwald-Khanna summaries for
-quantiles and Misra-Gries counters for heavy hitters.
+quantiles and frequent-items sketches for heavy hitters.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
 
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from martforge.operators.joins import broadcast_if_small
 from martforge.operators.versions import HEADER_COLUMNS, current_order_headers
 
 
@@ -49,7 +46,7 @@ def approx_order_value_quantiles(
     The rank error is at most 1/accuracy of the group's order count, and every
     returned value is one of the group's order values.
     """
-    ter = broadcast_if_small(territory.select(F.col("territory_id").alias("t_id"), "sales_group"))
+    ter = territory.select(F.col("territory_id").alias("t_id"), "sales_group")
     orders = summary.where(F.col("total_amount").isNotNull()).select("territory_id", "total_amount")
     joined = orders.join(ter, orders["territory_id"] == ter["t_id"], "left")
     q = F.percentile_approx("total_amount", [0.5, 0.9, 0.99], accuracy)
@@ -63,62 +60,20 @@ def approx_order_value_quantiles(
     )
 
 
-_MG_SCHEMA = T.StructType([
-    T.StructField("item", T.LongType(), True),
-    T.StructField("cnt", T.LongType(), False),
-])
-
-
-def _misra_gries(counters: pd.Series, k: int) -> pd.Series:
-    """Reduce a counter table to at most k entries (Misra-Gries step)."""
-    if len(counters) <= k:
-        return counters
-    cut = counters.nlargest(k + 1).iloc[-1]
-    reduced = counters - cut
-    return reduced[reduced > 0]
-
-
-def heavy_hitter_counts(df: DataFrame, column: str, k: int) -> DataFrame:
-    """Per-task Misra-Gries summaries of `column`, summed across tasks.
-
-    Returns (item, cnt) where cnt underestimates the true count by at most
-    N / (k + 1) in total, plus one row with item NULL holding N, the row count.
-    Each task keeps at most k counters.
-    """
-
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counters = pd.Series(dtype="int64")
-        rows = 0
-        for batch in batches:
-            values = batch[column].dropna()
-            rows += len(batch)
-            counts = values.astype("int64").value_counts()
-            counters = _misra_gries(counters.add(counts, fill_value=0).astype("int64"), k)
-        out = pd.DataFrame({"item": counters.index.astype("int64"), "cnt": counters.values.astype("int64")})
-        total = pd.DataFrame({"item": pd.array([None], dtype="Int64"), "cnt": [rows]})
-        yield pd.concat([out, total], ignore_index=True)
-
-    summaries = df.select(column).mapInPandas(summarise, _MG_SCHEMA)
-    return summaries.groupBy("item").agg(F.sum("cnt").cast("bigint").alias("cnt"))
-
-
-def approx_top_products(detail: DataFrame, share: float = 0.01, k: int = 2000) -> DataFrame:
+def approx_top_products(detail: DataFrame, share: float = 0.01, counters: int = 8192) -> DataFrame:
     """Products found on at least `share` of all order lines, with estimated counts.
 
-    Misra-Gries with k counters per task undercounts by at most N / (k + 1)
-    overall. Products are reported when their estimate reaches
-    (share - 1 / (k + 1)) x N: every product at or above share is reported, no
-    product below share - 1 / (k + 1) is, and each estimate is within N / (k + 1)
-    of the true count (with the defaults: 0.95% and 0.05% of N).
+    Each task keeps a frequent-items sketch of at most `counters` products, and the sketches
+    are merged. An estimate is never below the true count, and above it by at most 3.5 /
+    counters of all lines, so every product at or above the share is reported.
     """
-    counts = heavy_hitter_counts(detail, "product_id", k)
-    # The summed table has at most k rows per task, so a global window over it is bounded.
-    total = F.max(F.when(F.col("item").isNull(), F.col("cnt"))).over(Window.partitionBy())
-    with_total = counts.withColumn("_n", total)
-    slack = 1.0 / (k + 1)
-    return with_total.where(
-        F.col("item").isNotNull() & (F.col("cnt") >= F.col("_n") * F.lit(share - slack))
-    ).select(F.col("item").alias("product_id"), F.col("cnt").cast("double").alias("est_lines"))
+    # At most 1 / share products reach the share; the rest is room for NULL and for estimates above the count.
+    places = 2 * math.ceil(1 / share)
+    top = F.expr(f"approx_top_k(product_id, {places}, {counters})")
+    found = detail.agg(F.count(F.lit(1)).alias("n"), top.alias("top")).select("n", F.explode("top").alias("t"))
+    return found.where((F.col("t.count") >= share * F.col("n")) & F.col("t.item").isNotNull()).select(
+        F.col("t.item").alias("product_id"), F.col("t.count").cast("double").alias("est_lines")
+    )
 
 
 def sample_orders_by_territory(header: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from martforge.functions import concat_skip_nulls, concat_strict, decode_code
-from martforge.operators.joins import broadcast_if_small
 
 # Country labels of the default territory dimension, by exact country code.
 COUNTRY_LABELS: dict[str, str] = {
@@ -61,14 +60,14 @@ def dim_product(
     joins) and products without a subcategory id are flagged 'Y'.
     """
     how = "left" if keep_orphans else "inner"
-    sub = broadcast_if_small(
+    sub = (
         subcategory.select(
             F.col("subcategory_id").alias("sub_id"),
             F.col("category_id").alias("sub_category_id"),
             F.col("name").alias("subcategory"),
         )
     )
-    cat = broadcast_if_small(
+    cat = (
         category.select(F.col("category_id").alias("cat_id"), F.col("name").alias("category"))
     )
     p = product.select("product_id", "name", "product_number", "subcategory_id")

@@ -3,8 +3,7 @@
 Rule checks are evaluated in one pass per table: each rule is a boolean column,
 the names of the broken rules are collected into an array and exploded, so a
 table is scanned once however many rules it has. Lookups against other tables
-use left joins against distinct keys (size-checked broadcasts for the small code
-tables).
+use left joins against distinct keys.
 """
 
 from __future__ import annotations
@@ -18,7 +17,6 @@ from martforge.functions import days_between, decode_code, is_midnight, net_amou
 from martforge.operators.calendar import DEFAULT_START, DEFAULT_YEARS, _as_date, calendar_end
 from martforge.operators.dimensions import COUNTRY_LABELS
 from martforge.operators.facts import calendar_match
-from martforge.operators.joins import broadcast_if_small
 from martforge.operators.versions import current_order_headers, current_order_lines
 
 # Person type codes that the customer and salesperson dimensions recognise.
@@ -34,36 +32,31 @@ def broken_rules(df: DataFrame, rules: Sequence[tuple[str, F.Column]], keep: Seq
     return df.select(*keep, F.explode(names).alias(name))
 
 
-def _found(ids: DataFrame, id_col: str, flag: str, small: bool = False) -> DataFrame:
-    keys = ids.select(F.col(id_col).alias(f"{flag}_key")).distinct().withColumn(flag, F.lit(True))
-    return broadcast_if_small(keys) if small else keys
-
-
-def lookup_flag(df: DataFrame, column: str, ids: DataFrame, id_col: str, flag: str, small: bool = False) -> DataFrame:
+def lookup_flag(df: DataFrame, column: str, ids: DataFrame, id_col: str, flag: str) -> DataFrame:
     """Adds boolean `flag`: whether df[column] matches an id of `ids` (false when NULL)."""
-    keys = _found(ids, id_col, flag, small)
+    keys = ids.select(F.col(id_col).alias(f"{flag}_key")).distinct().withColumn(flag, F.lit(True))
     joined = df.join(keys, df[column] == keys[f"{flag}_key"], "left").drop(f"{flag}_key")
     return joined.withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
 
 
 # References -----------------------------------------------------------------
 
-# (referring table, column, referenced table, referenced id, small referenced table)
-REFERENCES: list[tuple[str, str, str, str, bool]] = [
-    ("sales_order_header", "customer_id", "sales_customer", "customer_id", False),
-    ("sales_order_header", "sales_person_id", "sales_person", "entity_id", True),
-    ("sales_order_header", "territory_id", "sales_territory", "territory_id", True),
-    ("sales_order_header", "ship_method_id", "ship_method", "ship_method_id", True),
-    ("sales_order_detail", "sales_order_id", "sales_order_header", "sales_order_id", False),
-    ("sales_order_detail", "product_id", "product", "product_id", True),
-    ("sales_order_detail", "special_offer_id", "special_offer", "special_offer_id", True),
-    ("sales_customer", "person_id", "person", "entity_id", False),
-    ("sales_customer", "store_id", "retail_store", "entity_id", False),
-    ("sales_customer", "territory_id", "sales_territory", "territory_id", True),
-    ("retail_store", "sales_person_id", "sales_person", "entity_id", True),
-    ("sales_person", "entity_id", "person", "entity_id", False),
-    ("product", "subcategory_id", "product_subcategory", "subcategory_id", True),
-    ("product_subcategory", "category_id", "product_category", "category_id", True),
+# (referring table, column, referenced table, referenced id)
+REFERENCES: list[tuple[str, str, str, str]] = [
+    ("sales_order_header", "customer_id", "sales_customer", "customer_id"),
+    ("sales_order_header", "sales_person_id", "sales_person", "entity_id"),
+    ("sales_order_header", "territory_id", "sales_territory", "territory_id"),
+    ("sales_order_header", "ship_method_id", "ship_method", "ship_method_id"),
+    ("sales_order_detail", "sales_order_id", "sales_order_header", "sales_order_id"),
+    ("sales_order_detail", "product_id", "product", "product_id"),
+    ("sales_order_detail", "special_offer_id", "special_offer", "special_offer_id"),
+    ("sales_customer", "person_id", "person", "entity_id"),
+    ("sales_customer", "store_id", "retail_store", "entity_id"),
+    ("sales_customer", "territory_id", "sales_territory", "territory_id"),
+    ("retail_store", "sales_person_id", "sales_person", "entity_id"),
+    ("sales_person", "entity_id", "person", "entity_id"),
+    ("product", "subcategory_id", "product_subcategory", "subcategory_id"),
+    ("product_subcategory", "category_id", "product_category", "category_id"),
 ]
 
 
@@ -71,13 +64,14 @@ def referential_integrity_audit(sources: Mapping[str, DataFrame]) -> DataFrame:
     """Per reference between source tables: rows with a non-NULL id and how many
     of them point to no row of the referenced table."""
     parts = []
-    for table, column, target, target_id, small in REFERENCES:
-        referring = sources[table].select(F.col(column).alias("ref"))
-        flagged = lookup_flag(referring, "ref", sources[target], target_id, "found", small)
+    for table, column, target, target_id in REFERENCES:
+        # One row per id before the lookup, so an id on many rows does not weigh on one task.
+        ids = sources[table].select(F.col(column).alias("ref")).dropna().groupBy("ref").agg(F.count(F.lit(1)).alias("n"))
+        flagged = lookup_flag(ids, "ref", sources[target], target_id, "found")
         parts.append(
             flagged.agg(
-                F.count("ref").alias("checked_rows"),
-                F.count(F.when(F.col("ref").isNotNull() & ~F.col("found"), F.lit(1))).alias("orphan_rows"),
+                F.coalesce(F.sum("n"), F.lit(0)).alias("checked_rows"),
+                F.coalesce(F.sum(F.when(~F.col("found"), F.col("n"))), F.lit(0)).alias("orphan_rows"),
             ).select(F.lit(f"{table}.{column}").alias("referring_column"), "checked_rows", "orphan_rows")
         )
     out = parts[0]
@@ -192,7 +186,7 @@ def special_offer_compliance(detail: DataFrame, header: DataFrame, offer: DataFr
     lines = current_order_lines(detail).select(
         "sales_order_id", "sales_order_detail_id", "special_offer_id", "order_qty", "unit_price_discount"
     )
-    offers = broadcast_if_small(
+    offers = (
         offer.select(
             F.col("special_offer_id").alias("o_id"), "start_date", "end_date", "min_qty", "max_qty",
             "discount_pct",
@@ -299,8 +293,8 @@ def header_rule_violations(
 ) -> DataFrame:
     """Every header row with `rules`, the array of rules it breaks (empty if clean)."""
     h = lookup_flag(header, "customer_id", customer, "customer_id", "_customer_found")
-    h = lookup_flag(h, "territory_id", territory, "territory_id", "_territory_found", small=True)
-    h = lookup_flag(h, "ship_method_id", ship_method, "ship_method_id", "_ship_found", small=True)
+    h = lookup_flag(h, "territory_id", territory, "territory_id", "_territory_found")
+    h = lookup_flag(h, "ship_method_id", ship_method, "ship_method_id", "_ship_found")
     rules = [
         ("ship_before_order", F.col("ship_date") < F.col("order_date")),
         ("unknown_customer", ~F.col("_customer_found")),
@@ -317,8 +311,8 @@ def line_rule_violations(
 ) -> DataFrame:
     """Every line row with `rules`, the array of rules it breaks (empty if clean)."""
     d = lookup_flag(detail, "sales_order_id", header, "sales_order_id", "_order_found")
-    d = lookup_flag(d, "product_id", product, "product_id", "_product_found", small=True)
-    d = lookup_flag(d, "special_offer_id", offer, "special_offer_id", "_offer_found", small=True)
+    d = lookup_flag(d, "product_id", product, "product_id", "_product_found")
+    d = lookup_flag(d, "special_offer_id", offer, "special_offer_id", "_offer_found")
     computed = net_amount(F.col("order_qty"), F.col("unit_price"), F.col("unit_price_discount"), scale=6)
     rules = [
         ("missing_discount", F.col("unit_price_discount").isNull()),

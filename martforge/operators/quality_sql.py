@@ -15,7 +15,7 @@ FROM {table} r LEFT JOIN (SELECT DISTINCT {target_id} AS k FROM {target}) t ON r
 
 
 REFERENTIAL_INTEGRITY_AUDIT = "UNION ALL".join(
-    _reference_check(table, column, target, target_id) for table, column, target, target_id, _ in REFERENCES
+    _reference_check(*reference) for reference in REFERENCES
 )
 
 

@@ -6,7 +6,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martforge.operators.joins import broadcast_if_small
 
 PRODUCT_SOURCE_COLUMNS = [
     "product_id", "name", "product_number", "color", "list_price", "subcategory_id",
@@ -40,7 +39,7 @@ def sales_by_order(
         calendar.select("date_key", "year", "qtr", "quarter", "date", "month", "month_name")
     )
     ch = F.broadcast(channel.select("online_order_flag", "channel"))
-    ter = broadcast_if_small(territory.select("territory_id", "sales_country"))
+    ter = territory.select("territory_id", "sales_country")
     joined = per_order.join(cal, "date_key").join(ch, "online_order_flag").join(ter, "territory_id")
     return joined.select(*SALES_BY_ORDER_COLUMNS).orderBy("sales_order_id")
 
@@ -70,7 +69,7 @@ def product_category_listing(product: DataFrame, category: DataFrame) -> DataFra
     and the category fields stay NULL. Use product_category_listing_by_category
     for the category reached through the subcategory.
     """
-    cat = broadcast_if_small(
+    cat = (
         category.select(F.col("category_id").alias("category_key"), F.col("name").alias("category_name"))
     )
     p = product.select(*PRODUCT_SOURCE_COLUMNS)
@@ -87,12 +86,12 @@ def product_category_listing_by_category(
     product: DataFrame, subcategory: DataFrame, category: DataFrame
 ) -> DataFrame:
     """Every product with the category reached through its subcategory."""
-    sub = broadcast_if_small(
+    sub = (
         subcategory.select(
             F.col("subcategory_id").alias("sub_id"), F.col("category_id").alias("sub_category_id")
         )
     )
-    cat = broadcast_if_small(
+    cat = (
         category.select(F.col("category_id").alias("category_key"), F.col("name").alias("category_name"))
     )
     p = product.select(*PRODUCT_SOURCE_COLUMNS)

@@ -138,7 +138,7 @@ def test_heavy_hitters_with_one_product_on_a_third_of_the_lines(spark):
     # Made-up lines: product 7 holds a third of them, then a long tail.
     rows = [(7,)] * 3000 + [(1000 + i % 4000,) for i in range(6000)]
     detail = spark.createDataFrame(rows, "product_id long").repartition(6)
-    got = {r["product_id"]: r["est_lines"] for r in approximate.approx_top_products(detail, k=200).collect()}
+    got = {r["product_id"]: r["est_lines"] for r in approximate.approx_top_products(detail, counters=1024).collect()}
     n = len(rows)
     assert set(got) == {7}
-    assert abs(got[7] - 3000) <= n / 201
+    assert abs(got[7] - 3000) <= 3.5 * n / 1024
