@@ -86,7 +86,7 @@ def _listed(spans: Column) -> Column:
 def documents_with_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Credentials in every document, as kind:start:end."""
     found = secrets.find_secrets(read(spark, folder, "documents").select("doc_id", "text"))
-    of = lambda name: F.size(F.filter("secrets", lambda s: s["kind"] == name)).cast("long").alias(f"n_{name}")
+    of = lambda name: F.size(F.filter("secrets", lambda s: s["kind"] == name)).cast("long").alias(f"n_{name}")
     strong = F.filter("secrets", lambda s: s["kind"].isin("assign", "access", "hex"))
     return found.select(
         "doc_id", of("assign"), of("access"), of("hex"),

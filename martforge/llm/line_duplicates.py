@@ -3,7 +3,10 @@
 An exact set-similarity join over the lines' five-word shingles. The shingles of a line
 are put in order of rarity; lines that are alike must share one of their first ones, so
 only those are joined. Sizes and positions rule out most other pairs before the sets
-themselves are compared.
+themselves are compared. A line goes as soon as one earlier line is like it: each is
+first compared with the earliest line of every shingle that it shares, and only lines
+that match none of those meet all others. So a large group of near copies costs about
+one comparison per line, not one per pair.
 """
 
 from __future__ import annotations
@@ -12,115 +15,129 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martforge.llm.stored import stored
-from martforge.llm.text_sql import let, lines, without_lines, words
+from martforge.llm.text_sql import let, without_lines
 
 WIDTH = 5
 PERCENT = 80
-# Ranges of the shingle hash whose frequency is counted.
+# Ranges of the word hash whose frequency is counted.
 RANGE_BITS = 16
 
 PLACE = ("key", "row", "at")
 
 
-def _hashes(line: Column) -> Column:
-    return F.transform(words(F.lower(line)), lambda word: F.xxhash64(word))
+def _even(text: Column) -> Column:
+    """The text in lower case, with one space for each run of white space within a line."""
+    return F.regexp_replace(F.lower(text), r"[\x20\x09\x0B-\x0D]{2,}|[\x09\x0B-\x0D]", " ")
 
 
-def _shingles(hashes: Column, width: int) -> Column:
-    """Distinct shingles of a line, given its words' hashes; a shorter line is one shingle."""
-    starts = F.slice(hashes, 1, F.greatest(F.size(hashes) - (width - 1), F.lit(1)))
-    following = lambda i: [F.get(hashes, i + k) for k in range(1, width)]
-    return F.array_distinct(F.transform(starts, lambda h, i: F.xxhash64(h, *following(i))))
+def _range(hashed: Column) -> Column:
+    return F.shiftrightunsigned(hashed, 64 - RANGE_BITS).cast("int")
 
 
-def rarity_ranks(documents: DataFrame, width: int) -> Column:
-    """An array with the rank of each range of the shingle hash, the rarest ones lowest."""
-    shingles = F.flatten(F.transform(lines(F.col("text")), lambda line: let(_hashes(line), lambda h: _shingles(h, width))))
-    ranges = documents.select(F.explode(shingles).alias("shingle")).groupBy(
-        F.shiftrightunsigned("shingle", 64 - RANGE_BITS).cast("int").alias("range")
-    )
+def rarity_ranks(documents: DataFrame) -> Column:
+    """An array with the rank of each range of the word hash, the rarest ones lowest."""
+    words = F.explode(F.split(F.replace(_even(F.col("text")), F.lit("\n"), F.lit(" ")), " ", -1))
+    ranges = documents.select(words.alias("word")).groupBy(_range(F.xxhash64("word")).alias("range"))
     # At most 2**RANGE_BITS rows, however large the corpus is.
     ranks = [0] * (1 << RANGE_BITS)
     for row in ranges.agg(F.least(F.floor(4 * F.log2(F.count(F.lit(1)) + 1)), F.lit(127)).alias("rank")).collect():
         ranks[row["range"]] = row["rank"]
-    return F.split(F.lit(",".join(map(str, ranks))), ",").cast("array<int>")
+    return F.split(F.lit(",".join(map(str, ranks))), ",").cast("array<long>")
 
 
-def _fingerprint(hashes: Column) -> list[Column]:
-    return [F.xxhash64(hashes).alias("a"), F.xxhash64(F.lit(1), hashes).alias("b"), F.size(hashes).alias("n_words")]
+def shingle_set(line: Column, ranks: Column, width: int) -> Column:
+    """Distinct shingles of an evened line; a line with fewer words is one shingle.
 
+    A shingle is the rank of its first word, which bounds how frequent it can be, before
+    56 bits of its hash. So the smallest numbers are the rarest shingles.
+    """
 
-def line_places(documents: DataFrame) -> DataFrame:
-    """Place and 128-bit fingerprint of every line with words."""
-    every = F.transform(lines(F.col("text")), lambda line: let(_hashes(line), lambda h: F.struct(*_fingerprint(h))))
-    return documents.select("key", "row", F.posexplode(every).alias("at", "line")).select(*PLACE, "line.*").where("n_words > 0")
-
-
-def line_sets(documents: DataFrame, ranks: Column, width: int, percent: int) -> DataFrame:
-    """Every line with words: its place, a 128-bit fingerprint, its number of shingles and
-    its rarest ones, at least one of which a line that is alike must share."""
-
-    def ordered(shingle: Column) -> Column:
-        rank = F.get(ranks, F.shiftrightunsigned(shingle, 64 - RANGE_BITS).cast("int"))
-        return F.shiftleft(rank.cast("long"), 56).bitwiseOR(F.shiftrightunsigned(shingle, 8))
-
-    def entry(hashes: Column) -> Column:
-        return let(
-            _shingles(hashes, width),
-            lambda found: F.struct(
-                *_fingerprint(hashes),
-                F.size(found).alias("n"),
-                F.slice(
-                    F.sort_array(F.transform(found, ordered)),
-                    1,
-                    F.size(found) - F.ceil(percent * F.size(found) / 100).cast("int") + 1,
-                ).alias("rarest"),
+    def shingles(hashes: Column) -> Column:
+        starts = F.slice(hashes, 1, F.greatest(F.size(hashes) - (width - 1), F.lit(1)))
+        following = lambda i: [F.get(hashes, i + k) for k in range(1, width)]
+        return F.transform(
+            starts,
+            lambda h, i: F.shiftleft(F.get(ranks, _range(h)), 56).bitwiseOR(
+                F.shiftrightunsigned(F.xxhash64(h, *following(i)), 8)
             ),
         )
 
-    every = F.transform(lines(F.col("text")), lambda line: let(_hashes(line), entry))
-    return documents.select("key", "row", F.posexplode(every).alias("at", "line")).select(*PLACE, "line.*").where("n_words > 0")
+    return F.array_distinct(let(F.transform(F.split(line, " ", -1), lambda word: F.xxhash64(word)), shingles))
+
+
+def line_places(documents: DataFrame) -> DataFrame:
+    """Every line with words: its place, its evened text and a 128-bit fingerprint of that."""
+    every = documents.select("key", "row", F.posexplode(F.split(_even(F.col("text")), "\n", -1)).alias("at", "line"))
+    trimmed = every.select(*PLACE, F.trim("line").alias("line")).where("line != ''")
+    return trimmed.select("*", F.xxhash64("line").alias("a"), F.xxhash64(F.lit(1), "line").alias("b"))
+
+
+def distinct_lines(documents: DataFrame, ranks: Column, width: int, percent: int) -> DataFrame:
+    """One row per different line: its first place, an id that ascends with the place, its
+    number of shingles and its rarest ones, one of which a line that is alike must share."""
+    rarest = lambda found: F.slice(
+        F.sort_array(found), 1, F.size(found) - F.ceil(percent * F.size(found) / 100).cast("int") + 1
+    )
+    measured = let(
+        shingle_set(F.col("line"), ranks, width), lambda s: F.struct(F.size(s).alias("n"), rarest(s).alias("rarest"))
+    )
+    firsts = (
+        line_places(documents)
+        .select("a", "b", F.struct(*PLACE).alias("place"), measured.alias("m"))
+        .groupBy("a", "b")
+        .agg(F.min("place").alias("place"), F.first("m").alias("m"))
+    )
+    ordered = firsts.select("a", "b", "place.*", "m.*").orderBy(*PLACE)
+    return stored(ordered.withColumn("id", F.monotonically_increasing_id()), "distinct-lines")
 
 
-def similar_lines(documents: DataFrame, distinct: DataFrame, width: int, percent: int) -> DataFrame:
-    """Places of the lines that are like an earlier one. distinct: one row per different line."""
-    rarest = distinct.where("n > 1").select(*PLACE, "n", F.posexplode("rarest").alias("position", "shingle"))
-    later = rarest.select("shingle", *[F.col(c).alias(f"later_{c}") for c in (*PLACE, "n", "position")])
+def _candidates(earlier: DataFrame, later: DataFrame, percent: int) -> DataFrame:
+    """Pairs (id, later_id) that share a shingle and whose sizes and positions allow a match."""
+    after = later.select("shingle", *[F.col(c).alias(f"later_{c}") for c in ("id", "n", "position")])
     needed = percent * (F.col("n") + F.col("later_n")) / (100 + percent)
     left = F.least(F.col("n") - F.col("position"), F.col("later_n") - F.col("later_position"))
-    pairs = (
-        rarest.join(later, "shingle")
-        .where(F.struct(*PLACE) < F.struct(*[f"later_{c}" for c in PLACE]))
+    return (
+        earlier.join(after, "shingle")
+        .where("id < later_id")
         .where((100 * F.least("n", "later_n") >= percent * F.greatest("n", "later_n")) & (left >= needed))
-        .select(*PLACE, *[f"later_{c}" for c in PLACE])
+        .select("id", "later_id")
         .distinct()
     )
-    pairs = stored(pairs, "line-pairs")
-    wanted = pairs.select(*PLACE).union(pairs.select(*[f"later_{c}" for c in PLACE])).distinct()
-    by_document = wanted.groupBy("key", "row").agg(F.collect_list("at").alias("places")).toDF("of_key", "of_row", "places")
-    shingles = let(lines(F.col("text")), lambda all_lines: F.transform(
-        F.col("places"),
-        lambda at: F.struct(at.alias("at"), let(_hashes(F.get(all_lines, at)), lambda h: _shingles(h, width)).alias("set")),
-    ))
+
+
+def _matched(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The later lines of the pairs whose sets are alike."""
+    both = pairs.join(sets.toDF("id", "one"), "id").join(sets.toDF("later_id", "two"), "later_id")
+    shared = F.size(F.array_intersect("one", "two"))
+    alike = 100 * shared >= percent * (F.size("one") + F.size("two") - shared)
+    return both.where(alike).select(F.col("later_id").alias("id")).distinct()
+
+
+def similar_lines(documents: DataFrame, distinct: DataFrame, ranks: Column, width: int, percent: int) -> DataFrame:
+    """Ids of the different lines that are like an earlier one."""
+    entries = distinct.where("n > 1").select("id", "n", F.posexplode("rarest").alias("position", "shingle"))
+    common = entries.groupBy("shingle").agg(F.min("id").alias("first_id"), F.max("id").alias("last_id"))
+    entries = stored(entries.join(common.where("first_id < last_id").drop("last_id"), "shingle"), "shared-shingles")
+
+    wanted = distinct.join(entries.select("id").distinct(), "id", "left_semi")
+    by_document = wanted.groupBy("key", "row").agg(F.collect_list(F.struct("id", "at")).alias("places"))
+    by_document = by_document.toDF("of_key", "of_row", "places")
     same = F.col("key").eqNullSafe(F.col("of_key")) & (F.col("row") == F.col("of_row"))
-    sets = stored(
-        documents.join(by_document, same)
-        .select("key", "row", F.explode(shingles).alias("s"))
-        .select("key", "row", "s.*")
-        .dropDuplicates(list(PLACE)),
-        "line-shingles",
+    found = let(
+        F.split(_even(F.col("text")), "\n", -1),
+        lambda lines: F.transform(
+            "places",
+            lambda p: F.struct(p["id"].alias("id"), shingle_set(F.trim(F.get(lines, p["at"])), ranks, width).alias("set")),
+        ),
     )
-    one = sets.toDF("one_key", "one_row", "one_at", "one_set")
-    two = sets.toDF("two_key", "two_row", "two_at", "two_set")
-
-    def at(prefix: str, side: str) -> Column:
-        row = (F.col(f"{prefix}row") == F.col(f"{side}_row")) & (F.col(f"{prefix}at") == F.col(f"{side}_at"))
-        return row & F.col(f"{prefix}key").eqNullSafe(F.col(f"{side}_key"))
+    # Rows with equal key and text hold the same lines, so one of them is enough.
+    texts = documents.join(by_document, same).select(F.explode(found).alias("s")).select("s.*")
+    sets = stored(texts.dropDuplicates(["id"]), "line-shingles")
 
-    both = pairs.join(one, at("", "one")).join(two, at("later_", "two"))
-    shared = F.size(F.array_intersect("one_set", "two_set"))
-    alike = 100 * shared >= percent * (F.size("one_set") + F.size("two_set") - shared)
-    return both.where(alike).select(*[F.col(f"later_{c}").alias(c) for c in PLACE]).distinct()
+    firsts, others = entries.where("id = first_id"), entries.where("id != first_id")
+    like_first = stored(_matched(_candidates(firsts, others, percent), sets, percent), "similar-lines")
+    undecided = others.join(like_first, "id", "left_anti")
+    return like_first.union(_matched(_candidates(others, undecided, percent), sets, percent))
 
 
 def remove_repeated_lines(
@@ -135,22 +152,15 @@ def remove_repeated_lines(
     existing column `removed_lines` is replaced.
     """
     documents = df.select(F.col(key).alias("key"), F.xxhash64(text).alias("row"), F.col(text).alias("text"))
-    every = line_sets(documents, rarity_ranks(documents, width), width, percent)
-    place = F.struct(*PLACE)
-    distinct = stored(
-        every.groupBy("a", "b")
-        .agg(F.min(place).alias("first"), F.first("n").alias("n"), F.first("rarest").alias("rarest"))
-        .select("a", "b", "first.*", "n", "rarest"),
-        "distinct-lines",
-    )
-    similar = similar_lines(documents, distinct, width, percent).toDF("s_key", "s_row", "s_at")
-    matched = (F.col("row") == F.col("s_row")) & (F.col("at") == F.col("s_at")) & F.col("key").eqNullSafe(F.col("s_key"))
-    firsts = distinct.join(similar, matched, "left").select(
-        "a", "b", F.struct(*PLACE).alias("first"), F.col("s_row").isNotNull().alias("similar")
-    )
+    ranks = rarity_ranks(documents)
+    distinct = distinct_lines(documents, ranks, width, percent)
+    similar = similar_lines(documents, distinct, ranks, width, percent).select("id", F.lit(True).alias("similar"))
+    firsts = distinct.join(similar, "id", "left").select("a", "b", F.struct(*PLACE).alias("first"), "similar")
     removed = (
-        line_places(documents).join(firsts, ["a", "b"])
-        .where(F.col("similar") | (place != F.col("first")))
+        line_places(documents)
+        .drop("line")
+        .join(firsts, ["a", "b"])
+        .where(F.col("similar") | (F.struct(*PLACE) != F.col("first")))
         .groupBy("key", "row")
         .agg(F.sort_array(F.collect_set("at")).alias("_removed"))
         .toDF("_key", "_row", "_removed")

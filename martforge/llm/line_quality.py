@@ -36,7 +36,7 @@ def repeated_window_words(tokens: Column, width: int = WINDOW_WORDS) -> Column:
 
     def repeated(found: Column) -> Column:
         ordered = F.sort_array(F.transform(found, lambda h, i: F.struct(h.alias("h"), i.alias("at"))))
-        same = lambda s, w, i: F.coalesce(F.get(s, i)["h"] == w["h"], F.lit(False))
+        same = lambda s, w, i: F.coalesce(F.get(s, i)["h"] == w["h"], F.lit(False))
         twice = let(ordered, lambda s: F.filter(s, lambda w, i: same(s, w, i - 1) | same(s, w, i + 1)))
         return F.sort_array(F.transform(twice, lambda w: w["at"]))
 
@@ -57,7 +57,7 @@ def shared_lines(df: DataFrame, host: str, key: str, text: str) -> DataFrame:
     One row per document key, text fingerprint and line position, with the line's
     number of words. Lines are compared without regard to case, digits and spacing.
     """
-    plain = lambda line: F.trim(
+    plain = lambda line: F.trim(
         F.regexp_replace(F.regexp_replace(F.lower(line), "[0-9]+", "0"), r"[\x20\x09-\x0D]+", " ")
     )
     own = df.select(
