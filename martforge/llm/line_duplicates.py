@@ -3,10 +3,10 @@
 An exact set-similarity join over the lines' five-word shingles. The shingles of a line
 are put in order of rarity; lines that are alike must share one of their first ones, so
 only those are joined. Sizes and positions rule out most other pairs before the sets
-themselves are compared. A line goes as soon as one earlier line is like it: each is
-first compared with the earliest line of every shingle that it shares, and only lines
-that match none of those meet all others. So a large group of near copies costs about
-one comparison per line, not one per pair.
+themselves are compared. A line goes as soon as one earlier line is like it. So the
+earliest line of every shared shingle is looked up, each line is compared with the one
+that it meets most often, and only lines that do not match it meet all others. A large
+group of near copies then costs about one comparison per line, not one per pair.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from martforge.llm.text_sql import let, without_lines
 
 WIDTH = 5
 PERCENT = 80
-# Ranges of the word hash whose frequency is counted.
+# Ranges of the shingle hash whose frequency is counted.
 RANGE_BITS = 16
 
 PLACE = ("key", "row", "at")
@@ -34,33 +34,13 @@ def _range(hashed: Column) -> Column:
     return F.shiftrightunsigned(hashed, 64 - RANGE_BITS).cast("int")
 
 
-def rarity_ranks(documents: DataFrame) -> Column:
-    """An array with the rank of each range of the word hash, the rarest ones lowest."""
-    words = F.explode(F.split(F.replace(_even(F.col("text")), F.lit("\n"), F.lit(" ")), " ", -1))
-    ranges = documents.select(words.alias("word")).groupBy(_range(F.xxhash64("word")).alias("range"))
-    # At most 2**RANGE_BITS rows, however large the corpus is.
-    ranks = [0] * (1 << RANGE_BITS)
-    for row in ranges.agg(F.least(F.floor(4 * F.log2(F.count(F.lit(1)) + 1)), F.lit(127)).alias("rank")).collect():
-        ranks[row["range"]] = row["rank"]
-    return F.split(F.lit(",".join(map(str, ranks))), ",").cast("array<long>")
-
-
-def shingle_set(line: Column, ranks: Column, width: int) -> Column:
-    """Distinct shingles of an evened line; a line with fewer words is one shingle.
-
-    A shingle is the rank of its first word, which bounds how frequent it can be, before
-    56 bits of its hash. So the smallest numbers are the rarest shingles.
-    """
+def shingle_set(line: Column, width: int) -> Column:
+    """Distinct shingles of an evened line; a line with fewer words is one shingle."""
 
     def shingles(hashes: Column) -> Column:
         starts = F.slice(hashes, 1, F.greatest(F.size(hashes) - (width - 1), F.lit(1)))
         following = lambda i: [F.get(hashes, i + k) for k in range(1, width)]
-        return F.transform(
-            starts,
-            lambda h, i: F.shiftleft(F.get(ranks, _range(h)), 56).bitwiseOR(
-                F.shiftrightunsigned(F.xxhash64(h, *following(i)), 8)
-            ),
-        )
+        return F.transform(starts, lambda h, i: F.xxhash64(h, *following(i)))
 
     return F.array_distinct(let(F.transform(F.split(line, " ", -1), lambda word: F.xxhash64(word)), shingles))
 
@@ -72,14 +52,26 @@ def line_places(documents: DataFrame) -> DataFrame:
     return trimmed.select("*", F.xxhash64("line").alias("a"), F.xxhash64(F.lit(1), "line").alias("b"))
 
 
+def rarity_ranks(documents: DataFrame, width: int) -> Column:
+    """An array with the rank of each range of the shingle hash, the rarest ones lowest."""
+    shingles = line_places(documents).select(F.explode(shingle_set(F.col("line"), width)).alias("shingle"))
+    ranges = shingles.groupBy(_range(F.col("shingle")).alias("range"))
+    # At most 2**RANGE_BITS rows, however large the corpus is.
+    ranks = [0] * (1 << RANGE_BITS)
+    for row in ranges.agg(F.least(F.floor(4 * F.log2(F.count(F.lit(1)) + 1)), F.lit(127)).alias("rank")).collect():
+        ranks[row["range"]] = row["rank"]
+    return F.split(F.lit(",".join(map(str, ranks))), ",").cast("array<long>")
+
+
 def distinct_lines(documents: DataFrame, ranks: Column, width: int, percent: int) -> DataFrame:
     """One row per different line: its first place, an id that ascends with the place, its
     number of shingles and its rarest ones, one of which a line that is alike must share."""
+    ordered = lambda s: F.shiftleft(F.get(ranks, _range(s)), 56).bitwiseOR(F.shiftrightunsigned(s, 8))
     rarest = lambda found: F.slice(
-        F.sort_array(found), 1, F.size(found) - F.ceil(percent * F.size(found) / 100).cast("int") + 1
+        F.sort_array(F.transform(found, ordered)), 1, F.size(found) - F.ceil(percent * F.size(found) / 100).cast("int") + 1
     )
     measured = let(
-        shingle_set(F.col("line"), ranks, width), lambda s: F.struct(F.size(s).alias("n"), rarest(s).alias("rarest"))
+        shingle_set(F.col("line"), width), lambda s: F.struct(F.size(s).alias("n"), rarest(s).alias("rarest"))
     )
     firsts = (
         line_places(documents)
@@ -87,12 +79,13 @@ def distinct_lines(documents: DataFrame, ranks: Column, width: int, percent: int
         .groupBy("a", "b")
         .agg(F.min("place").alias("place"), F.first("m").alias("m"))
     )
-    ordered = firsts.select("a", "b", "place.*", "m.*").orderBy(*PLACE)
-    return stored(ordered.withColumn("id", F.monotonically_increasing_id()), "distinct-lines")
+    in_order = firsts.select("a", "b", "place.*", "m.*").orderBy(*PLACE)
+    return stored(in_order.withColumn("id", F.monotonically_increasing_id()), "distinct-lines")
 
 
 def _candidates(earlier: DataFrame, later: DataFrame, percent: int) -> DataFrame:
-    """Pairs (id, later_id) that share a shingle and whose sizes and positions allow a match."""
+    """Pairs (id, later_id) whose sizes and positions allow a match, with the number of
+    rarest shingles that they share."""
     after = later.select("shingle", *[F.col(c).alias(f"later_{c}") for c in ("id", "n", "position")])
     needed = percent * (F.col("n") + F.col("later_n")) / (100 + percent)
     left = F.least(F.col("n") - F.col("position"), F.col("later_n") - F.col("later_position"))
@@ -100,20 +93,20 @@ def _candidates(earlier: DataFrame, later: DataFrame, percent: int) -> DataFrame
         earlier.join(after, "shingle")
         .where("id < later_id")
         .where((100 * F.least("n", "later_n") >= percent * F.greatest("n", "later_n")) & (left >= needed))
-        .select("id", "later_id")
-        .distinct()
+        .groupBy("id", "later_id")
+        .agg(F.count(F.lit(1)).alias("shared"))
     )
 
 
 def _matched(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The later lines of the pairs whose sets are alike."""
-    both = pairs.join(sets.toDF("id", "one"), "id").join(sets.toDF("later_id", "two"), "later_id")
+    both = pairs.select("id", "later_id").join(sets.toDF("id", "one"), "id").join(sets.toDF("later_id", "two"), "later_id")
     shared = F.size(F.array_intersect("one", "two"))
     alike = 100 * shared >= percent * (F.size("one") + F.size("two") - shared)
     return both.where(alike).select(F.col("later_id").alias("id")).distinct()
 
 
-def similar_lines(documents: DataFrame, distinct: DataFrame, ranks: Column, width: int, percent: int) -> DataFrame:
+def similar_lines(documents: DataFrame, distinct: DataFrame, width: int, percent: int) -> DataFrame:
     """Ids of the different lines that are like an earlier one."""
     entries = distinct.where("n > 1").select("id", "n", F.posexplode("rarest").alias("position", "shingle"))
     common = entries.groupBy("shingle").agg(F.min("id").alias("first_id"), F.max("id").alias("last_id"))
@@ -127,7 +120,7 @@ def similar_lines(documents: DataFrame, distinct: DataFrame, ranks: Column, widt
         F.split(_even(F.col("text")), "\n", -1),
         lambda lines: F.transform(
             "places",
-            lambda p: F.struct(p["id"].alias("id"), shingle_set(F.trim(F.get(lines, p["at"])), ranks, width).alias("set")),
+            lambda p: F.struct(p["id"].alias("id"), shingle_set(F.trim(F.get(lines, p["at"])), width).alias("set")),
         ),
     )
     # Rows with equal key and text hold the same lines, so one of them is enough.
@@ -135,9 +128,10 @@ def similar_lines(documents: DataFrame, distinct: DataFrame, ranks: Column, widt
     sets = stored(texts.dropDuplicates(["id"]), "line-shingles")
 
     firsts, others = entries.where("id = first_id"), entries.where("id != first_id")
-    like_first = stored(_matched(_candidates(firsts, others, percent), sets, percent), "similar-lines")
+    nearest = _candidates(firsts, others, percent).groupBy("later_id").agg(F.max_by("id", F.struct("shared", "id")).alias("id"))
+    like_first = stored(_matched(nearest, sets, percent), "similar-lines")
     undecided = others.join(like_first, "id", "left_anti")
-    return like_first.union(_matched(_candidates(others, undecided, percent), sets, percent))
+    return like_first.union(_matched(_candidates(entries, undecided, percent), sets, percent))
 
 
 def remove_repeated_lines(
@@ -152,9 +146,8 @@ def remove_repeated_lines(
     existing column `removed_lines` is replaced.
     """
     documents = df.select(F.col(key).alias("key"), F.xxhash64(text).alias("row"), F.col(text).alias("text"))
-    ranks = rarity_ranks(documents)
-    distinct = distinct_lines(documents, ranks, width, percent)
-    similar = similar_lines(documents, distinct, ranks, width, percent).select("id", F.lit(True).alias("similar"))
+    distinct = distinct_lines(documents, rarity_ranks(documents, width), width, percent)
+    similar = similar_lines(documents, distinct, width, percent).select("id", F.lit(True).alias("similar"))
     firsts = distinct.join(similar, "id", "left").select("a", "b", F.struct(*PLACE).alias("first"), "similar")
     removed = (
         line_places(documents)
