@@ -446,3 +446,9 @@ def product_price_drift(spark: SparkSession, folder: str) -> DataFrame:
 
 def sales_person_quota_attainment(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.sales_person_quota_attainment(_summary(spark, folder), _t(spark, folder, "sales_person"))
+
+
+def open_order_backlog(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders placed, shipped, open and overdue on every calendar day."""
+    current = versions.current_order_headers(_t(spark, folder, "sales_order_header"))
+    return reports.open_order_backlog(current, cal.date_spine(spark, cal.DEFAULT_START, cal.DEFAULT_YEARS))

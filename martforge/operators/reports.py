@@ -3,7 +3,7 @@ product listings."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -104,3 +104,45 @@ def product_category_listing_by_category(
         "category_name",
         *PRODUCT_SOURCE_COLUMNS,
     )
+
+
+def open_order_backlog(current: DataFrame, days: DataFrame) -> DataFrame:
+    """Orders placed, shipped, open and overdue on every day of `days` (column date).
+
+    current: one row per order. Rejected and cancelled orders are left out. An order is
+    open from its order date until the day before it ships, and overdue on those of these
+    days that come after its due date. Each order adds a few dated changes, which are
+    summed per day before the running totals, so the window holds one row per day.
+    """
+    orders = current.where("coalesce(status, 0) NOT IN (3, 6)").selectExpr(
+        "to_date(order_date) AS placed", "to_date(ship_date) AS shipped", "date_add(to_date(due_date), 1) AS late"
+    )
+    # greatest() skips NULLs, but an order without a due date is never overdue.
+    orders = orders.withColumn("late", F.when(F.col("placed").isNotNull() & F.col("late").isNotNull(), F.greatest("placed", "late")))
+
+    def change(date: str, column: str, amount: int) -> str:
+        amounts = [f"{amount if c == column else 0} AS {c}" for c in names]
+        return f"struct({date} AS date, {', '.join(amounts)})"
+
+    names = ["placed", "shipped", "open", "overdue"]
+    all_changes = [
+        change("placed", "placed", 1),
+        change("shipped", "shipped", 1),
+        change("if(shipped <= placed, NULL, placed)", "open", 1),
+        change("if(shipped > placed, shipped, NULL)", "open", -1),
+        change("if(shipped <= late, NULL, late)", "overdue", 1),
+        change("if(shipped > late, shipped, NULL)", "overdue", -1),
+    ]
+    changes = orders.selectExpr(f"inline(array({', '.join(all_changes)}))")
+    daily = changes.where("date IS NOT NULL").groupBy("date").agg(*[F.sum(c).alias(c) for c in names])
+    every = daily.join(days.select("date", F.lit(True).alias("wanted")), "date", "full")
+    so_far = Window.orderBy("date").rowsBetween(Window.unboundedPreceding, 0)
+    count = lambda c: F.coalesce(c, F.lit(0)).cast("long")
+    return every.select(
+        "date",
+        count(F.col("placed")).alias("placed_orders"),
+        count(F.col("shipped")).alias("shipped_orders"),
+        count(F.sum("open").over(so_far)).alias("open_orders"),
+        count(F.sum("overdue").over(so_far)).alias("overdue_orders"),
+        "wanted",
+    ).where("wanted").drop("wanted")

@@ -31,3 +31,17 @@ FROM product p
 LEFT JOIN product_subcategory s ON p.subcategory_id = s.subcategory_id
 LEFT JOIN product_category c ON s.category_id = c.category_id
 """
+
+OPEN_ORDER_BACKLOG = """
+WITH o AS (
+  SELECT order_date::DATE AS placed, ship_date::DATE AS shipped, due_date::DATE AS due
+  FROM (SELECT DISTINCT ON (sales_order_id) * FROM sales_order_header ORDER BY sales_order_id, revision_number DESC)
+  WHERE coalesce(status, 0) NOT IN (3, 6)
+), d AS (SELECT unnest(generate_series(DATE '2011-01-01', DATE '2017-12-31', INTERVAL 1 DAY))::DATE AS date)
+SELECT d.date,
+       count(*) FILTER (placed = d.date) AS placed_orders,
+       count(*) FILTER (shipped = d.date) AS shipped_orders,
+       count(*) FILTER (placed <= d.date AND (shipped IS NULL OR shipped > d.date)) AS open_orders,
+       count(*) FILTER (placed <= d.date AND (shipped IS NULL OR shipped > d.date) AND due < d.date) AS overdue_orders
+FROM d LEFT JOIN o ON true GROUP BY d.date
+"""

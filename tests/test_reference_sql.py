@@ -36,6 +36,7 @@ CASES = {
     "fact_sales_match_day": (jobs.fact_sales_match_day, facts_sql.FACT_SALES_MATCH_DAY),
     "fact_sales_summary": (jobs.fact_sales_summary, facts_sql.FACT_SALES_SUMMARY),
     "orders_per_month": (jobs.orders_per_month, reports_sql.ORDERS_PER_MONTH_2014),
+    "open_order_backlog": (jobs.open_order_backlog, reports_sql.OPEN_ORDER_BACKLOG),
     "product_category_listing": (jobs.product_category_listing, reports_sql.PRODUCT_CATEGORY_LISTING),
     "product_category_listing_by_category": (
         jobs.product_category_listing_by_category, reports_sql.PRODUCT_CATEGORY_LISTING_BY_CATEGORY,
