@@ -1,36 +1,44 @@
-"""Near-duplicate vectors, by comparing only within the cells of a spherical k-means.
+"""Near-duplicate vectors: every pair that can be alike is compared, and only once.
 
-Every vector goes to the cells of its nearest centroids. Within a cell, blocks of
-vectors are multiplied with each other, so a cell of any size is spread over tasks. Of
-the links, tasks return counts and one connecting edge per vector, never all pairs.
+A spherical k-means tells which vectors cannot be alike: each has the cell of its nearest
+centroid as its home, and a bound on the angle rules out cells that hold no partner for
+it. The other cells are visited. Cells are packed into blocks of bounded size, or split
+into several, so that a cell of any size is spread over tasks. Of the links, tasks return
+counts and one connecting edge per vector, never all pairs.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from functools import partial
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructField, StructType
 
 from martforge.llm.batches import consecutive_groups, with_text_columns
-from martforge.llm.components import connected_components, local_labels
+from martforge.llm.components import connected_components
 from martforge.llm.stored import stored
 
 LEAST_COSINE = 0.9
 # Vectors that the centroids are fitted on, chosen by hash; all vectors are then assigned.
 FIT_VECTORS = 20_000
-# Vectors for each centroid; beyond MOST_CELLS, cells grow and are split into more blocks.
+# Vectors for each centroid; beyond MOST_CELLS, cells grow.
 CELL_VECTORS = 1_000
 MOST_CELLS = 1_024
 ROUNDS = 10
-# A pair is compared if the vectors share one of their nearest cells.
-NEAREST_CELLS = 3
-BLOCK_VECTORS = 2_048
+# Vectors that are compared with as many others in one task, and their bytes at most. A
+# vector is copied once for each block that it visits, so small blocks mean many copies.
+BLOCK_VECTORS = 16_384
+BLOCK_BYTES = 1 << 26
+# Vectors that are multiplied with a block at once.
+STRIPE_VECTORS = 256
+# Far above the rounding errors of a product of unit vectors.
+MARGIN = 1e-7
 
 
 def _units(vectors: pa.Array) -> list[pa.Array]:
@@ -55,30 +63,66 @@ def fit_centroids(sample: np.ndarray, cells: int) -> np.ndarray:
     return centroids
 
 
-def _nearest_cells(centroids: np.ndarray, units: pa.Array) -> list[pa.Array]:
-    vectors = np.frombuffer(b"".join(units.to_pylist())).reshape(len(units), -1)
-    near = np.argsort(-(vectors @ centroids.T), axis=1, kind="stable")[:, :NEAREST_CELLS]
-    return [pa.array(list(near.astype(np.int32)), pa.list_(pa.int32()))]
+def pack_cells(sizes: np.ndarray, most: int) -> np.ndarray:
+    """First and last block of each cell: small cells share a block, large ones have several."""
+    blocks, block, held = [], 0, 0
+    for size in sizes:
+        if held and held + size > most:
+            block, held = block + 1, 0
+        last = block + max(math.ceil(size / most) - 1, 0)
+        blocks.append((block, last))
+        block, held = last, held + size if last == block else most
+    return np.array(blocks)
+
+
+def _visited_blocks(centroids: np.ndarray, packed: np.ndarray, least: float, units: pa.Array) -> list[pa.Array]:
+    """For each vector its own block, then the lower ones that can hold a vector like it.
+
+    A vector u at home in cell c lies on c's side of the plane between c and any other
+    centroid h. A vector v at home in h is then like u only if it is no farther from that
+    plane than the sine of the largest angle allowed: (v.h - v.c) / |h - c| <= sine.
+    """
+    values = units.to_pylist()
+    near = np.frombuffer(b"".join(values)).reshape(len(values), -1) @ centroids.T
+    home = near.argmax(axis=1)
+    apart = np.sqrt(np.maximum(2 - 2 * centroids[home] @ centroids.T, 0))
+    sine = math.sqrt(max(1 - max(least, 0) ** 2, 0))
+    cells = near.max(axis=1, keepdims=True) - near <= sine * apart + MARGIN
+    number = np.arange(packed.max() + 1)
+    within = (packed[:, :1] <= number) & (number <= packed[:, 1:])
+    blocks = cells.astype(np.float32) @ within.astype(np.float32) > 0
+    first, last = packed[home].T
+    own = first + np.array([crc32(value) for value in values]) % (last - first + 1)
+    return [pa.array([[o, *np.flatnonzero(row[:o])] for o, row in zip(own, blocks)], pa.list_(pa.int32()))]
 
 
 def _compare(least: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Compares the vectors whose turn it is with the residents of the task's block.
+
+    A resident has its turn in one task of its block and counts its own links there; a
+    visitor's links count for both sides.
+    """
     for rows in consecutive_groups(batches, "task"):
-        ids, copies, block = (rows[c].to_numpy() for c in ("id", "copies", "block"))
+        ids, copies, resident, turn = (rows[c].to_numpy() for c in ("id", "copies", "resident", "turn"))
         vectors = np.frombuffer(b"".join(rows["unit"].to_pylist())).reshape(len(ids), -1)
-        cells = pc.list_flatten(rows["cells"]).to_numpy().reshape(len(ids), -1)
-        cell, one, two = (rows[c][0].as_py() for c in ("cell", "one", "two"))
-        linked = vectors @ vectors.T >= least
-        np.fill_diagonal(linked, False)
-        if one != two:
-            linked &= block[:, None] != block[None, :]
-        labels = local_labels(linked, ids)
-        links = np.zeros(len(ids), np.int64)
-        for i in np.flatnonzero(linked.any(axis=1)):
-            others = np.flatnonzero(linked[i])
-            # A pair that meets in several cells counts in the lowest of them.
-            lower = [c for c in cells[i] if c < cell]
-            counted = ~np.isin(cells[others], lower).any(axis=1) if lower else slice(None)
-            links[i] = copies[others[counted]].sum()
+        residents, place = np.flatnonzero(resident), np.cumsum(resident) - 1
+        block = vectors[residents].T
+        links, labels = np.zeros(len(ids), np.int64), ids.copy()
+        turns = np.flatnonzero(turn)
+        for begin in range(0, len(turns), STRIPE_VECTORS):
+            stripe = turns[begin : begin + STRIPE_VECTORS]
+            linked = vectors[stripe] @ block >= least
+            own = np.flatnonzero(resident[stripe])
+            linked[own, place[stripe[own]]] = False
+            for i in np.flatnonzero(linked.any(axis=1)):
+                one, others = stripe[i], residents[linked[i]]
+                links[one] += copies[others].sum()
+                if not resident[one]:
+                    links[others] += copies[one]
+                met = np.append(labels[others], labels[one])
+                lowest = met.min()
+                for label in np.unique(met[met != lowest]):
+                    labels[labels == label] = lowest
         found = (links > 0) | (labels != ids)
         columns = [pa.array(x[found]) for x in (ids, links, labels)]
         yield pa.RecordBatch.from_arrays(columns, names=["id", "links", "label"])
@@ -116,18 +160,28 @@ def link_vectors(
     sample = usual.orderBy(F.xxhash64("id"), "id").limit(FIT_VECTORS).select("unit").collect()
     sample = np.frombuffer(b"".join(row["unit"] for row in sample)).reshape(len(sample), -1)
     n_cells = min(max(length["count"] // CELL_VECTORS, 1), MOST_CELLS, len(sample))
-    schema = StructType.fromDDL("cells array<int>")
-    placed = stored(
-        with_text_columns(usual, "unit", schema, partial(_nearest_cells, fit_centroids(sample, n_cells))), "vector-cells"
+    centroids = fit_centroids(sample, n_cells)
+    most = max(min(BLOCK_VECTORS, BLOCK_BYTES // length["n"]), 1)
+    # The sample tells how large the cells are about; that only balances the tasks.
+    sizes = np.bincount((sample @ centroids.T).argmax(axis=1), minlength=n_cells) * (length["count"] / len(sample))
+    find = partial(_visited_blocks, centroids, pack_cells(sizes, most), least_cosine)
+    placed = with_text_columns(usual.drop("vector_key"), "unit", StructType.fromDDL("blocks array<int>"), find)
+    placed = stored(placed, "vector-blocks")
+
+    visits = placed.select("id", "copies", "unit", F.get("blocks", F.lit(0)).alias("home"), F.explode("blocks").alias("block"))
+    # One row per block.
+    parts = visits.groupBy("block").agg(F.ceil(F.count(F.lit(1)) / most).cast("int").alias("parts"))
+    dealt = visits.join(F.broadcast(parts), "block").withColumn("own", F.pmod(F.xxhash64("id"), "parts").cast("int"))
+    resident = F.col("home") == F.col("block")
+    every = F.when(resident, F.sequence(F.lit(0), F.col("parts") - 1)).otherwise(F.array("own"))
+    tasks = dealt.withColumn("part", F.explode(every)).select(
+        F.xxhash64("block", "part").alias("task"),
+        "id",
+        "copies",
+        "unit",
+        resident.alias("resident"),
+        (F.col("part") == F.col("own")).alias("turn"),
     )
-
-    in_cells = placed.withColumn("cell", F.explode("cells"))
-    # One row per cell, of which there are at most MOST_CELLS.
-    sizes = in_cells.groupBy("cell").agg(F.ceil(F.count(F.lit(1)) / BLOCK_VECTORS).cast("int").alias("blocks"))
-    blocks = in_cells.join(F.broadcast(sizes), "cell").withColumn("block", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
-    paired = blocks.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    paired = paired.withColumn("one", F.least("block", "other")).withColumn("two", F.greatest("block", "other"))
-    tasks = paired.withColumn("task", F.xxhash64("cell", "one", "two")).drop("vector_key", "blocks", "other")
     compared = (
         tasks.repartition("task")
         .sortWithinPartitions("task")

@@ -7,6 +7,7 @@ import random
 import numpy as np
 import pytest
 
+from martforge.llm import vector_duplicates
 from martforge.llm.components import connected_components
 from martforge.llm.line_duplicates import remove_repeated_lines
 from martforge.llm.shingle_groups import link_documents
@@ -95,6 +96,23 @@ def test_vectors(spark):
     assert got == rows | {len(vectors) + k: (0, len(vectors) + k, True) for k in range(len(odd))}
 
 
+def test_no_link_is_lost_between_many_cells(spark, monkeypatch):
+    monkeypatch.setattr(vector_duplicates, "CELL_VECTORS", 50)
+    monkeypatch.setattr(vector_duplicates, "BLOCK_VECTORS", 120)
+    rng = np.random.default_rng(8)
+    # A group that fills many cells, some tight small groups, and unrelated vectors.
+    centres = np.repeat(rng.normal(size=(41, 16)), [600] + [10] * 40, axis=0)
+    vectors = np.concatenate([centres + rng.normal(scale=0.25, size=centres.shape), rng.normal(size=(500, 16))])
+    vectors = vectors[rng.permutation(len(vectors))]
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    linked = unit @ unit.T >= 0.9
+    np.fill_diagonal(linked, False)
+    want = components(range(len(vectors)), list(zip(*np.nonzero(linked))))
+    df = spark.createDataFrame(list(enumerate(vectors.tolist())), "vec_id long, embedding array<double>")
+    got = {r.vec_id: (r.n_links, r.component_id) for r in link_vectors(df).collect()}
+    assert got == {i: (int(linked[i].sum()), want[i]) for i in range(len(vectors))}
+
+
 def test_empty_tables(spark):
     texts = spark.createDataFrame([], "doc_id long, text string")
     assert link_documents(texts).count() == remove_repeated_lines(texts).count() == 0
