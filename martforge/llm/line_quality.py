@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 
 from martforge.llm.text_sql import WORD, let, lines, text_key, without_lines, words
 
-# A line is boilerplate if so many documents of a host have it, and such a share of them.
+# A line is boilerplate if so many different documents of a host have it.
 LEAST_DOCUMENTS = 20
+# Lines of fewer words also recur by chance, so they must be in such a share of them too.
+LONG_LINE_WORDS = 10
 HOST_SHARE = 0.02
 # A document is depleted if less than this share of its words is left.
 LEAST_LEFT = 0.3
@@ -64,19 +66,23 @@ def shared_lines(df: DataFrame, host: str, key: str, text: str) -> DataFrame:
         F.col(key).alias("key"),
         F.col(host).alias("host"),
         text_key(F.col(text)).alias("text_key"),
-        F.transform(lines(F.col(text)), lambda line: F.xxhash64(plain(line))).alias("hashes"),
-        F.transform(lines(F.col(text)), lambda line: F.regexp_count(line, F.lit(WORD))).alias("sizes"),
+        F.transform(
+            lines(F.col(text)),
+            lambda line: F.struct(F.xxhash64(plain(line)).alias("line"), F.regexp_count(line, F.lit(WORD)).alias("n")),
+        ).alias("lines"),
     )
-    counts = own.select("host", F.explode(F.array_distinct("hashes")).alias("line")).groupBy("host", "line").count()
-    hosts = df.groupBy(F.col(host).alias("of")).agg(F.count(F.lit(1)).alias("documents"))
+    # A repeated row is not another document.
+    once = own.dropDuplicates(["key", "host", "text_key"])
+    counts = once.select("host", F.inline(F.array_distinct("lines"))).groupBy("host", "line", "n").count()
+    hosts = once.groupBy(F.col("host").alias("of")).agg(F.count(F.lit(1)).alias("documents"))
     often = (
         counts.where(F.col("count") >= LEAST_DOCUMENTS)
         .join(hosts, F.col("host").eqNullSafe(F.col("of")))
-        .where(F.col("count") >= HOST_SHARE * F.col("documents"))
+        .where((F.col("n") >= LONG_LINE_WORDS) | (F.col("count") >= HOST_SHARE * F.col("documents")))
         .select(F.col("of"), F.col("line").alias("often"))
     )
-    placed = own.select("key", "host", "text_key", F.posexplode("hashes").alias("at", "line"), "sizes")
-    placed = placed.withColumn("n", F.get("sizes", F.col("at"))).where("n > 0").drop("sizes")
+    placed = own.select("key", "host", "text_key", F.posexplode("lines").alias("at", "l"))
+    placed = placed.select("key", "host", "text_key", "at", "l.*").where("n > 0")
     found = placed.join(often, (F.col("line") == F.col("often")) & F.col("host").eqNullSafe(F.col("of")), "left_semi")
     return found.select("key", "text_key", "at", "n").dropDuplicates(["key", "text_key", "at"])
 

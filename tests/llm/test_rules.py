@@ -20,6 +20,17 @@ def test_boilerplate_is_removed_and_depleted_documents_go(spark):
     assert not any(got[i].kept for i in (100, 101, 102, 103, 104, 200, 201))
 
 
+def test_long_lines_are_boilerplate_on_a_host_of_any_size(spark):
+    # Made-up host of 1,500 documents; 25 of them share a licence text, 25 a short line.
+    licence = "this text may be copied and changed by all who name its first author"
+    own = lambda i: " ".join(f"{chr(97 + i % 26)}{chr(97 + i // 26 % 26)}{chr(97 + i // 676)}{w}" for w in "abcdefghijkl")
+    rows = [(i, "host", own(i) + ("\n" + licence if i < 25 else "\nread more" if i < 50 else "")) for i in range(1500)]
+    rows += [(1500, "host", own(1500))] * 25
+    df = spark.createDataFrame(rows, "doc_id long, source string, text string")
+    got = {r.doc_id: r.boilerplate_words for r in judge_documents(df).collect()}
+    assert got == {i: 14 if i < 25 else 0 for i in range(1501)}
+
+
 def test_repeated_windows(spark):
     df = spark.createDataFrame([(1, "s", "a b c d e f x a b c d e f y")], "doc_id long, source string, text string")
     row = judge_documents(df).first()
