@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from martforge.llm.stored import stored
 from martforge.llm.text_sql import let, text_key
 
-# Code points between the starts of two parts that belong together.
+# Code points between the end of a part and the start of the next that belongs to it, at most.
 REACH = 200
 
 
@@ -95,24 +95,31 @@ def credential_parts(df: DataFrame, key: str, text: str, kinds: tuple[Kind, ...]
 def link_parts(parts: DataFrame, kinds: tuple[Kind, ...] = KINDS, reach: int = REACH) -> DataFrame:
     """The strong parts, and the weak ones with a part of another sort within reach.
 
-    An interval join on cells of `reach` code points: a cell holds few parts, since
-    those of a kind do not overlap.
+    An interval join on cells of `reach` code points. What follows a part is looked up
+    from its end by where it starts, what precedes it from its start by where it ends. A
+    cell holds few parts, since those of a kind do not overlap.
     """
     part = F.create_map(*[F.lit(x) for k in kinds for x in (k.name, k.part)])
     strong = [k.name for k in kinds if k.strong]
-    placed = parts.withColumn("part", part[F.col("kind")]).withColumn("cell", F.floor(F.col("start") / reach))
-    weak = placed.where(~F.col("kind").isin(strong)).withColumn(
-        "near", F.explode(F.array(F.col("cell") - 1, F.col("cell"), F.col("cell") + 1))
+    cell = lambda edge: F.floor(F.col(edge) / reach)
+    # The step is 1 if the other part follows, and -1 if it precedes.
+    placed = parts.withColumn("part", part[F.col("kind")]).withColumn("step", F.explode(F.array(F.lit(1), F.lit(-1))))
+    weak = (
+        placed.where(~F.col("kind").isin(strong))
+        .withColumn("edge", F.when(F.col("step") == 1, F.col("end")).otherwise(F.col("start")))
+        .withColumn("near", F.explode(F.array(cell("edge"), cell("edge") + F.col("step"))))
     )
-    other = placed.select(*[F.col(c).alias(f"other_{c}") for c in ("key", "text_key", "part", "cell", "start", "end")])
+    other = placed.withColumn("edge", F.when(F.col("step") == 1, F.col("start")).otherwise(F.col("end")))
+    other = other.withColumn("cell", cell("edge"))
+    other = other.select(*[F.col(c).alias(f"other_{c}") for c in ("key", "text_key", "part", "step", "cell", "edge")])
     linked = weak.join(
         other,
         F.col("key").eqNullSafe(F.col("other_key"))
         & (F.col("text_key") == F.col("other_text_key"))
+        & (F.col("step") == F.col("other_step"))
         & (F.col("near") == F.col("other_cell"))
         & (F.col("part") != F.col("other_part"))
-        & (F.abs(F.col("start") - F.col("other_start")) <= reach)
-        & ((F.col("end") <= F.col("other_start")) | (F.col("other_end") <= F.col("start"))),
+        & (F.col("step") * (F.col("other_edge") - F.col("edge"))).between(0, reach),
         "left_semi",
     )
     return parts.where(F.col("kind").isin(strong)).unionByName(linked.select(*parts.columns).distinct())

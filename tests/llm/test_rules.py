@@ -45,6 +45,16 @@ def test_weak_parts_need_a_partner(spark):
     assert got == {1: [], 2: ["endpoint", "word"], 3: ["assign"], 4: [], 5: []}
 
 
+def test_reach_is_measured_between_parts(spark):
+    # The key and the account are made up for the test.
+    token, account = "aB3dE6gH9jK2mN5pQ8sT1vW4" * 20, "user=somebody"
+    gaps = {1: 1, 2: 198, 3: 199}
+    rows = [(i, f"{token} {'.' * (n - 1)} {account}") for i, n in gaps.items()]
+    rows += [(10 + i, f"{account} {'.' * (n - 1)} {token}") for i, n in gaps.items()] + [(20, f"{token} {'.' * 199} {account}")]
+    got = {r.doc_id: [s.kind for s in r.secrets] for r in find_secrets(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {i: ["word", "account"] for i in gaps} | {10 + i: ["account", "word"] for i in gaps} | {20: []}
+
+
 def test_sources_come_near_their_targets(spark):
     rows = [(i, ("a", "b", None)[i % 3] if i % 2 else "a", "word " * (i % 7)) for i in range(3000)]
     df = spark.createDataFrame(rows, "doc_id long, source string, text string")
