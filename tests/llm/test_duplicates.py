@@ -7,6 +7,7 @@ import random
 import numpy as np
 import pytest
 
+from corpus_pipeline import drop_near_duplicates
 from martforge.llm import vector_duplicates
 from martforge.llm.components import connected_components
 from martforge.llm.line_duplicates import remove_repeated_lines
@@ -81,6 +82,12 @@ def test_lines(spark):
     assert {r.doc_id: r.text for r in remove_repeated_lines(df).collect()} == want | {99: None}
 
 
+def test_documents_without_id_are_kept(spark):
+    rows = [(1, "one text of a few words"), (2, "one text of a few words"), (None, "another text of a few words")]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {r.doc_id for r in drop_near_duplicates(spark, df, "").collect()} == {1, None}
+
+
 def test_vectors(spark):
     rng = np.random.default_rng(5)
     base = rng.normal(size=(12, 16))
