@@ -45,16 +45,31 @@ def shingle_set(line: Column, width: int) -> Column:
     return F.array_distinct(let(F.transform(F.split(line, " ", -1), lambda word: F.xxhash64(word)), shingles))
 
 
-def line_places(documents: DataFrame) -> DataFrame:
-    """Every line with words: its place, its evened text and a 128-bit fingerprint of that."""
+def _shortened(line: Column, width: int) -> Column:
+    """An evened line; if it is one word over and over, only its first `width` words.
+
+    Such lines have the same single shingle, however long they are.
+    """
+    word = F.concat(F.substring_index(line, " ", 1), F.lit(" "))
+    first = F.repeat(word, F.lit(width))
+    only = line.startswith(first) & (F.replace(F.concat(line, F.lit(" ")), word, F.lit("")) == "")
+    return F.when(only, F.rtrim(first)).otherwise(line)
+
+
+def line_places(documents: DataFrame, width: int) -> DataFrame:
+    """Every line with words: its place, its evened text and a 128-bit fingerprint, which
+    lines with the same single shingle share."""
     every = documents.select("key", "row", F.posexplode(F.split(_even(F.col("text")), "\n", -1)).alias("at", "line"))
     trimmed = every.select(*PLACE, F.trim("line").alias("line")).where("line != ''")
-    return trimmed.select("*", F.xxhash64("line").alias("a"), F.xxhash64(F.lit(1), "line").alias("b"))
+    prints = let(
+        _shortened(F.col("line"), width), lambda s: F.struct(F.xxhash64(s).alias("a"), F.xxhash64(F.lit(1), s).alias("b"))
+    )
+    return trimmed.select("*", prints.alias("prints")).select(*PLACE, "line", "prints.*")
 
 
 def rarity_ranks(documents: DataFrame, width: int) -> Column:
     """An array with the rank of each range of the shingle hash, the rarest ones lowest."""
-    shingles = line_places(documents).select(F.explode(shingle_set(F.col("line"), width)).alias("shingle"))
+    shingles = line_places(documents, width).select(F.explode(shingle_set(F.col("line"), width)).alias("shingle"))
     ranges = shingles.groupBy(_range(F.col("shingle")).alias("range"))
     # At most 2**RANGE_BITS rows, however large the corpus is.
     ranks = [0] * (1 << RANGE_BITS)
@@ -74,7 +89,7 @@ def distinct_lines(documents: DataFrame, ranks: Column, width: int, percent: int
         shingle_set(F.col("line"), width), lambda s: F.struct(F.size(s).alias("n"), rarest(s).alias("rarest"))
     )
     firsts = (
-        line_places(documents)
+        line_places(documents, width)
         .select("a", "b", F.struct(*PLACE).alias("place"), measured.alias("m"))
         .groupBy("a", "b")
         .agg(F.min("place").alias("place"), F.first("m").alias("m"))
@@ -150,7 +165,7 @@ def remove_repeated_lines(
     similar = similar_lines(documents, distinct, width, percent).select("id", F.lit(True).alias("similar"))
     firsts = distinct.join(similar, "id", "left").select("a", "b", F.struct(*PLACE).alias("first"), "similar")
     removed = (
-        line_places(documents)
+        line_places(documents, width)
         .drop("line")
         .join(firsts, ["a", "b"])
         .where(F.col("similar") | (F.struct(*PLACE) != F.col("first")))

@@ -82,6 +82,12 @@ def test_lines(spark):
     assert {r.doc_id: r.text for r in remove_repeated_lines(df).collect()} == want | {99: None}
 
 
+def test_dividers_of_any_length_are_alike(spark):
+    texts = ["* * * * *", "* * * * * *\n* * * *", "*  * * * * * * * *\n- - - - - -", "* * * * * x\n* * * * * **"]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.doc_id: r.removed_lines for r in remove_repeated_lines(df).collect()} == {0: [], 1: [0], 2: [0], 3: []}
+
+
 def test_documents_without_id_are_kept(spark):
     rows = [(1, "one text of a few words"), (2, "one text of a few words"), (None, "another text of a few words")]
     df = spark.createDataFrame(rows, "doc_id long, text string")
