@@ -1,4 +1,4 @@
-"""Ready-to-run jobs over a folder with the tables documents, labels and embeddings.
+"""Ready-to-run jobs over a folder with the tables documents, benchmark, labels and embeddings.
 
 Each takes (SparkSession, folder) and returns a small row per document or vector, with
 counts and digests that tell whether two runs agree.
@@ -6,6 +6,7 @@ counts and digests that tell whether two runs agree.
 
 from __future__ import annotations
 
+import hashlib
 import os
 from functools import lru_cache
 
@@ -13,7 +14,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martforge.llm import (
+    benchmark_leaks,
     byte_pairs,
+    fill_in_middle,
+    integer_clusters,
     line_duplicates,
     line_quality,
     secrets,
@@ -133,3 +137,40 @@ def documents_with_repeated_lines(spark: SparkSession, folder: str) -> DataFrame
     documents = read(spark, folder, "documents").select("doc_id", "text")
     cleaned = line_duplicates.remove_repeated_lines(documents)
     return cleaned.select("doc_id", F.size("removed_lines").cast("long").alias("n_removed"), "removed_lines")
+
+
+def leaked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document repeats passages of benchmark items, and of how many items."""
+    found = benchmark_leaks.find_leaks(read(spark, folder, "documents"), read(spark, folder, "benchmark"))
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+        F.size("near_item_ids").cast("long").alias("n_near_items"),
+    )
+
+
+def clustered_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The nearest of 16 centroids for every usable embedding, with the spread around each."""
+    found = integer_clusters.cluster_vectors(read(spark, folder, "embeddings"))
+    digests = [hashlib.sha256(",".join(map(str, c)).encode()).hexdigest() for c in found.centroids]
+    by_cluster = lambda values, kind: F.lit(values).cast(f"array<{kind}>")[F.col("cluster")]
+    return found.assigned.select(
+        F.col("id").alias("vec_id"),
+        "cluster",
+        "distance",
+        by_cluster(found.inertia, "bigint").alias("cluster_inertia"),
+        F.lit(sum(found.inertia)).cast("long").alias("inertia"),
+        by_cluster(digests, "string").alias("centroid_sha256"),
+    )
+
+
+def rearranged_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Rearranges every document to fill in its middle, rebuilds the text, and gives digests of both."""
+    rearranged = fill_in_middle.fill_in_middle(read(spark, folder, "documents"))
+    restored = fill_in_middle.restore_texts(rearranged)
+    digests = [F.sha2(name, 256).alias(f"{name}_sha256") for name in ("output", "restored")]
+    return restored.select("doc_id", F.col("n_lines").alias("n"), "form", "prefix_chars", "middle_chars", *digests)
