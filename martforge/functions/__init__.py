@@ -11,6 +11,7 @@ from martforge.functions.dates import (
     quarter_label,
     sunday_week_of_year,
 )
+from martforge.functions.fingerprint import row_fingerprint
 from martforge.functions.money import (
     discount_amount,
     gross_amount,
@@ -35,6 +36,7 @@ __all__ = [
     "month_name",
     "net_amount",
     "quarter_label",
+    "row_fingerprint",
     "sunday_week_of_year",
     "tidy_code",
     "to_money",

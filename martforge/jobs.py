@@ -13,7 +13,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from martforge.operators import calendar as cal
 from martforge.operators import dimensions as dims
-from martforge.operators import analytics, approximate, facts, models, quality, reports, versions
+from martforge.operators import (
+    analytics,
+    approximate,
+    customers,
+    facts,
+    models,
+    quality,
+    reports,
+    restatement,
+    versions,
+)
 from martforge.plans import build, incremental, quarantine
 from martforge.session import scratch_path
 from martforge.sources import contracts, read_sources, read_table
@@ -267,6 +277,24 @@ def running_monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.running_monthly_revenue(_fact(spark, folder))
 
 
+def month_close_restatement(spark: SparkSession, folder: str) -> DataFrame:
+    return restatement.month_close_restatement(
+        _t(spark, folder, "sales_order_header"), _t(spark, folder, "sales_order_detail")
+    )
+
+
+def customer_sales_concentration(spark: SparkSession, folder: str) -> DataFrame:
+    return customers.customer_sales_concentration(customer_order_history(spark, folder))
+
+
+def customer_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    return customers.customer_cohort_retention(_summary(spark, folder))
+
+
+def offer_uplift(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.offer_uplift(_fact(spark, folder), _t(spark, folder, "special_offer"))
+
+
 # Audits -----------------------------------------------------------------------
 
 def validate_source_columns(spark: SparkSession, folder: str) -> DataFrame:
@@ -438,6 +466,10 @@ def channel_propensity_model(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def customer_lifetime_value(spark: SparkSession, folder: str) -> DataFrame:
+    return models.customer_lifetime_value(_summary(spark, folder))
+
+
 # Pricing and quotas -------------------------------------------------------------
 
 def product_price_drift(spark: SparkSession, folder: str) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from martforge.functions import iso_week_year
+from martforge.operators.calendar import DEFAULT_START, DEFAULT_YEARS, calendar_end
 from martforge.operators.ranking import value_rank_counts
 from martforge.session import ensure_checkpoint_dir
 
@@ -527,6 +528,55 @@ def sales_by_special_offer(fact: DataFrame, offer: DataFrame) -> DataFrame:
     )
 
 
+def offer_uplift(
+    fact: DataFrame, offer: DataFrame, first: dt.date = DEFAULT_START, years: int = DEFAULT_YEARS
+) -> DataFrame:
+    """Per special offer: lines and net sales of its products inside and outside its date window.
+
+    An offer's products are those that some line sold under it; all their lines count. Lines
+    are reduced to daily sales per product first, so their number does not matter to the
+    joins with offers, and sales outside a window are a product's total less those inside.
+    """
+    ensure_checkpoint_dir(fact.sparkSession)
+    daily = (
+        fact.groupBy("special_offer_id", "product_id", _key_date(F.col("date_key")).alias("day"))
+        .agg(F.count(F.lit(1)).alias("lines"), F.sum("sub_total").alias("net"))
+        .checkpoint(eager=True)
+    )
+    per_day = daily.groupBy("product_id", "day").agg(F.sum("lines").alias("lines"), F.sum("net").alias("net"))
+    windows = offer.select(
+        "special_offer_id", "description", F.to_date("start_date").alias("begins"), F.to_date("end_date").alias("ends")
+    )
+    products = daily.select("special_offer_id", "product_id").distinct().join(windows, "special_offer_id")
+    inside = F.col("day").between(F.col("begins"), F.col("ends"))
+    part = lambda name, where: F.sum(F.when(where, F.col(name)))
+    sales = (
+        products.join(per_day, "product_id")
+        .groupBy("special_offer_id", "product_id")
+        .agg(*[part(n, w).alias(f"{n}_{side}") for n in ("lines", "net") for side, w in (("in", inside), ("out", ~inside))])
+        .groupBy("special_offer_id")
+        .agg(F.count(F.lit(1)).alias("products"), *[F.sum(f"{n}_{s}").alias(f"{n}_{s}") for n in ("lines", "net") for s in ("in", "out")])
+    )
+    last = calendar_end(first, years)
+    days = F.datediff(F.least("ends", F.lit(last)), F.greatest("begins", F.lit(first))) + 1
+    count = lambda name: F.coalesce(name, F.lit(0)).cast("bigint")
+    compared = windows.join(sales, "special_offer_id", "left").select(
+        "special_offer_id",
+        "description",
+        count("products").alias("product_cnt"),
+        F.greatest(days, F.lit(0)).alias("days_inside"),
+        (F.lit((last - first).days + 1) - F.greatest(days, F.lit(0))).alias("days_outside"),
+        count("lines_in").alias("lines_inside"),
+        count("lines_out").alias("lines_outside"),
+        F.coalesce("net_in", _zero()).cast(AMOUNT).alias("net_inside"),
+        F.coalesce("net_out", _zero()).cast(AMOUNT).alias("net_outside"),
+    )
+    per_day_inside = F.col("net_inside").cast("double") / F.col("days_inside")
+    per_day_outside = F.col("net_outside").cast("double") / F.col("days_outside")
+    comparable = (F.col("days_inside") > 0) & (F.col("days_outside") > 0) & (F.col("net_outside") != 0)
+    return compared.withColumn("uplift", F.when(comparable, per_day_inside / per_day_outside))
+
+
 def product_pair_affinity(fact: DataFrame, min_support: int = 20) -> DataFrame:
     """Product pairs bought in the same order, with support, confidence and lift.
 

@@ -300,3 +300,24 @@ SELECT y.sales_person_id, y.year, y.order_cnt, y.net_sales, s.sales_quota,
             ELSE CAST(y.net_sales AS DOUBLE) / CAST(s.sales_quota AS DOUBLE) END AS attainment
 FROM y LEFT JOIN sales_person s ON y.sales_person_id = s.entity_id
 """)
+
+OFFER_UPLIFT = with_mart("""
+, w AS (SELECT special_offer_id, description, CAST(start_date AS DATE) AS b, CAST(end_date AS DATE) AS e FROM special_offer),
+p AS (SELECT DISTINCT special_offer_id, product_id FROM fact_sales),
+l AS (SELECT product_id, sub_total, CAST(strptime(CAST(date_key AS VARCHAR), '%Y%m%d') AS DATE) AS day FROM fact_sales),
+d AS (SELECT special_offer_id, CAST(count(*) FILTER (day BETWEEN b AND e) AS INTEGER) AS days_inside,
+             CAST(count(*) FILTER (day NOT BETWEEN b AND e) AS INTEGER) AS days_outside
+      FROM w, (SELECT CAST(c AS DATE) AS day FROM generate_series(DATE '2011-01-01', DATE '2017-12-31', INTERVAL 1 DAY) g(c))
+      GROUP BY 1),
+s AS (SELECT special_offer_id, count(DISTINCT product_id) AS product_cnt,
+             count(*) FILTER (day BETWEEN b AND e) AS lines_inside, count(*) FILTER (day NOT BETWEEN b AND e) AS lines_outside,
+             sum(sub_total) FILTER (day BETWEEN b AND e) AS net_inside,
+             sum(sub_total) FILTER (day NOT BETWEEN b AND e) AS net_outside
+      FROM w JOIN p USING (special_offer_id) JOIN l USING (product_id) GROUP BY 1)
+SELECT special_offer_id, description, coalesce(product_cnt, 0) AS product_cnt, days_inside, days_outside,
+       coalesce(lines_inside, 0) AS lines_inside, coalesce(lines_outside, 0) AS lines_outside,
+       CAST(coalesce(net_inside, 0) AS DECIMAL(29,4)) AS net_inside, CAST(coalesce(net_outside, 0) AS DECIMAL(29,4)) AS net_outside,
+       CASE WHEN days_inside > 0 AND days_outside > 0 AND net_outside <> 0
+            THEN coalesce(net_inside, 0)::DOUBLE / days_inside / (net_outside::DOUBLE / days_outside) END AS uplift
+FROM w JOIN d USING (special_offer_id) LEFT JOIN s USING (special_offer_id)
+""")

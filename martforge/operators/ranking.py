@@ -16,41 +16,51 @@ from pyspark.sql import functions as F
 from martforge.session import ensure_checkpoint_dir
 
 
-def value_rank_counts(values: DataFrame, column: str, partitions: int | None = None) -> DataFrame:
-    """For each distinct value of `column`: how many rows hold it (`n_equal`)
-    and how many rows hold a strictly smaller value (`n_below`).
+def totals_below(
+    rows: DataFrame, column: str, measures: dict[str, str], partitions: int | None = None
+) -> DataFrame:
+    """Adds to each row the sums of `measures` over all rows with a smaller `column`.
 
-    NULL values are ignored.
+    rows: one row per value of column. measures maps each column to sum to the name of its
+    running sum. Sums keep Spark's type for sums, so those of decimals are exact.
     """
-    spark = values.sparkSession
+    spark = rows.sparkSession
     ensure_checkpoint_dir(spark)
     if partitions is None:
         partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    counts = (
-        values.where(F.col(column).isNotNull())
-        .groupBy(column)
-        .agg(F.count(F.lit(1)).alias("n_equal"))
-    )
     ranged = (
-        counts.repartitionByRange(partitions, column)
+        rows.repartitionByRange(partitions, column)
         .withColumn("_pid", F.spark_partition_id())
         .checkpoint(eager=True)
     )
-    before = Window.partitionBy("_pid").orderBy(column).rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    local = ranged.withColumn("_local_below", F.coalesce(F.sum("n_equal").over(before), F.lit(0)))
+    before = Window.partitionBy("_pid").orderBy(column).rowsBetween(Window.unboundedPreceding, -1)
+    local = ranged.select("*", *[F.sum(m).over(before).alias(f"_local_{m}") for m in measures])
     # One row per range partition: a bounded table, so a single-task window is fine.
-    totals = ranged.groupBy("_pid").agg(F.sum("n_equal").alias("_pid_rows"))
+    totals = ranged.groupBy("_pid").agg(*[F.sum(m).alias(f"_total_{m}") for m in measures])
     earlier = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(
-        "_pid", F.coalesce(F.sum("_pid_rows").over(earlier), F.lit(0)).alias("_offset")
-    )
+    offsets = totals.select("_pid", *[F.sum(f"_total_{m}").over(earlier).alias(f"_offset_{m}") for m in measures])
+    zero = F.lit(0)
     return local.join(F.broadcast(offsets), "_pid").select(
-        column,
-        F.col("n_equal").cast("bigint").alias("n_equal"),
-        (F.col("_offset") + F.col("_local_below")).cast("bigint").alias("n_below"),
+        *rows.columns,
+        *[
+            (F.coalesce(f"_offset_{m}", zero) + F.coalesce(f"_local_{m}", zero)).alias(name)
+            for m, name in measures.items()
+        ],
+    )
+
+
+def value_rank_counts(values: DataFrame, column: str, partitions: int | None = None) -> DataFrame:
+    """For each distinct value of `column`: how many rows hold it (`n_equal`)
+    and how many rows hold a strictly smaller value (`n_below`).
+
+    NULL values are ignored.
+    """
+    counts = (
+        values.where(F.col(column).isNotNull())
+        .groupBy(column)
+        .agg(F.count(F.lit(1)).alias("n_equal"))
     )
+    return totals_below(counts, column, {"n_equal": "n_below"}, partitions)
 
 
 def number_within_groups(

@@ -9,11 +9,13 @@ from martforge import jobs
 from martforge.operators import (
     analytics_sql,
     calendar,
+    customers_sql,
     dimensions_sql,
     facts_sql,
     quality_sql,
     reports,
     reports_sql,
+    restatement_sql,
 )
 from tests.conftest import assert_same_rows
 
@@ -75,6 +77,10 @@ CASES = {
     "sales_person_quota_attainment": (
         jobs.sales_person_quota_attainment, analytics_sql.SALES_PERSON_QUOTA_ATTAINMENT,
     ),
+    "month_close_restatement": (jobs.month_close_restatement, restatement_sql.MONTH_CLOSE_RESTATEMENT),
+    "customer_sales_concentration": (jobs.customer_sales_concentration, customers_sql.CUSTOMER_SALES_CONCENTRATION),
+    "customer_cohort_retention": (jobs.customer_cohort_retention, customers_sql.CUSTOMER_COHORT_RETENTION),
+    "offer_uplift": (jobs.offer_uplift, analytics_sql.OFFER_UPLIFT),
     "referential_integrity_audit": (jobs.referential_integrity_audit, quality_sql.REFERENTIAL_INTEGRITY_AUDIT),
     "duplicate_key_report": (jobs.duplicate_key_report, quality_sql.DUPLICATE_KEY_REPORT),
     "calendar_drop_audit": (jobs.calendar_drop_audit, quality_sql.CALENDAR_DROP_AUDIT),
