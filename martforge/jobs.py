@@ -24,7 +24,7 @@ from martforge.operators import (
     restatement,
     versions,
 )
-from martforge.plans import build, incremental, quarantine
+from martforge.plans import build, incremental, quarantine, serving
 from martforge.session import scratch_path
 from martforge.sources import contracts, read_sources, read_table
 
@@ -382,6 +382,14 @@ def stage_source_snapshots(spark: SparkSession, folder: str) -> DataFrame:
     return build.stage_source_snapshots(spark, read_sources(spark, folder), scratch_path(spark, "staging"))
 
 
+def stage_column_subsets(spark: SparkSession, folder: str) -> DataFrame:
+    return build.stage_column_subsets(spark, read_sources(spark, folder), scratch_path(spark, "staging"))
+
+
+def serve_mart_reports(spark: SparkSession, folder: str) -> DataFrame:
+    return serving.serve_mart(spark, read_sources(spark, folder), scratch_path(spark, "served-mart"))
+
+
 def reconcile_row_counts(spark: SparkSession, folder: str) -> DataFrame:
     sources = read_sources(spark, folder)
     target = scratch_path(spark, "mart")

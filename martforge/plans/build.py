@@ -25,7 +25,7 @@ from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -34,7 +34,7 @@ from martforge.operators import facts
 from martforge.operators.calendar import DEFAULT_START, dim_calendar
 from martforge.operators.versions import current_order_headers, current_order_lines
 from martforge.plans.storage import count_rows, is_complete, read_dataset, write_dataset, write_text
-from martforge.sources import SOURCE_TABLES, require_source_columns
+from martforge.sources import SOURCE_TABLES, STAGED_SUBSETS, require_source_columns
 
 COUNT_SCHEMA = T.StructType([
     T.StructField("dataset", T.StringType(), False),
@@ -306,6 +306,27 @@ def stage_source_snapshots(spark: SparkSession, sources: Mapping[str, DataFrame]
     return spark.createDataFrame(rows, schema)
 
 
+def stage_column_subsets(
+    spark: SparkSession,
+    sources: Mapping[str, DataFrame],
+    target: str,
+    subsets: Mapping[str, list[str]] = STAGED_SUBSETS,
+) -> DataFrame:
+    """Replace the staged copies that hold only some columns; report how well each column is filled.
+
+    The counts are taken while a copy is written, so each source is read once.
+    """
+    rows = []
+    for table, columns in subsets.items():
+        written = Observation(f"{table}-{uuid.uuid4().hex}")
+        filled = [F.count(F.col(c)).alias(f"filled_{c}") for c in columns]
+        observed = sources[table].select(*columns).observe(written, F.count(F.lit(1)).alias("staged_rows"), *filled)
+        write_dataset(observed, f"{target.rstrip('/')}/{staged_name(table)}")
+        counts = written.get
+        rows += [(table, c, counts["staged_rows"], counts[f"filled_{c}"]) for c in columns]
+    return spark.createDataFrame(rows, "table_name string, column_name string, staged_rows bigint, filled_rows bigint")
+
+
 RECONCILE_SCHEMA = T.StructType([
     T.StructField("check_name", T.StringType(), False),
     T.StructField("expected", T.LongType(), False),

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from martforge.operators import dimensions_sql as d
 from martforge.operators import facts_sql as f
-from martforge.sources import SOURCE_TABLES
+from martforge.sources import SOURCE_TABLES, STAGED_SUBSETS
 
 
 def _counts(datasets: list[tuple[str, str, str]]) -> str:
@@ -46,3 +46,13 @@ STAGE_SOURCE_SNAPSHOTS = "\nUNION ALL\n".join(
     f"SELECT '{t}' AS table_name, count(*) AS source_rows, count(*) AS staged_rows FROM {t}"
     for t in SOURCE_TABLES
 )
+
+
+def _fill_counts(table: str, columns: list[str]) -> str:
+    return "\nUNION ALL\n".join(
+        f"SELECT '{table}' AS table_name, '{c}' AS column_name, count(*) AS staged_rows, count({c}) AS filled_rows FROM {table}"
+        for c in columns
+    )
+
+
+STAGE_COLUMN_SUBSETS = "\nUNION ALL\n".join(_fill_counts(table, columns) for table, columns in STAGED_SUBSETS.items())

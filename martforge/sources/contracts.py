@@ -78,7 +78,10 @@ REQUIRED_COLUMNS: dict[str, list[tuple[str, str]]] = {
 
 # Columns that the staging layer keeps for tables staged as a column subset.
 STAGED_SUBSETS: dict[str, list[str]] = {
-    "person": ["entity_id", "person_type", "first_name", "last_name"],
+    "person": [
+        "entity_id", "person_type", "name_style", "title", "first_name", "middle_name", "last_name", "suffix",
+        "email_promotion",
+    ],
     "retail_store": ["entity_id", "name", "sales_person_id"],
     "sales_customer": ["customer_id", "person_id", "store_id", "territory_id"],
 }
