@@ -14,6 +14,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -28,6 +29,8 @@ FREQUENCY_BITS = 16
 SHARED_STEP = 20
 BLOCK_DOCUMENTS = 1_024
 MATRIX_COLUMNS = 8_192
+# Rows of the matrix that a task combines at once.
+COMBINED_ROWS = 1 << 21
 
 _FACTOR = 0x9E3779B97F4A7C15
 _BYTES = np.random.default_rng(7).integers(1, 2**63, 256, dtype=np.uint64)
@@ -149,34 +152,71 @@ def _compare(percent: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Rec
         yield pa.RecordBatch.from_arrays([pa.array(ids[moved]), pa.array(labels[moved])], names=["a", "b"])
 
 
-def qualifying_groups(sets: DataFrame, percent: int) -> DataFrame:
-    """Which other groups each document must be compared with: (id, group).
+def _combined(parts: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
+    group, shingle, n = (np.concatenate(values) for values in zip(*parts))
+    order = np.lexsort((shingle, group))
+    group, shingle, n = group[order], shingle[order], n[order]
+    fresh = np.append(True, (group[1:] != group[:-1]) | (shingle[1:] != shingle[:-1]))
+    first = np.flatnonzero(fresh)
+    columns = shingle[first], group[first], np.minimum.reduceat(n, first), np.maximum.reduceat(n, first)
+    return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["shingle", "group", "low", "high"])
+
 
-    sets: id, n, group, rarest (its rarest shingles). The members of a group query
-    together, so a large group of near copies meets another one once per shingle. Of two
-    groups, the members of the smaller one visit the larger one.
+def _token_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows of the matrix, each group's equal ones in a task combined before they are shuffled."""
+    parts, rows = [], 0
+    for batch in batches:
+        rarest = batch.column("rarest")
+        times = pc.list_value_length(rarest).to_numpy(zero_copy_only=False)
+        group, n = (np.repeat(batch.column(c).to_numpy(zero_copy_only=False), times) for c in ("group", "n"))
+        if len(group):
+            parts.append((group, rarest.flatten().to_numpy(zero_copy_only=False), n))
+            rows += len(group)
+        if rows >= COMBINED_ROWS:
+            yield _combined(parts)
+            parts, rows = [], 0
+    if parts:
+        yield _combined(parts)
+
+
+def qualifying_groups(signed: DataFrame, percent: int) -> DataFrame:
+    """Pairs of groups that may hold documents alike: (group, other_group).
+
+    signed: n, group, rarest (its rarest shingles). The members of a group query together,
+    so a large group of near copies meets another one once per shingle. The matrix moves
+    once, by shingle.
     """
-    sizes = sets.groupBy("group").agg(F.count(F.lit(1)).alias("size"))
-    matrix = (
-        sets.select("group", "n", F.explode("rarest").alias("shingle"))
-        .groupBy("shingle", "group")
-        .agg(F.min("n").alias("low"), F.max("n").alias("high"))
-        .join(sizes, "group")
-    )
-    others = matrix.select("shingle", *[F.col(c).alias(f"other_{c}") for c in ("group", "size", "low", "high")])
+    rows = signed.select("group", "n", "rarest").mapInArrow(_token_groups, "shingle long, group long, low long, high long")
+    matrix = rows.repartition("shingle").groupBy("shingle", "group").agg(F.min("low").alias("low"), F.max("high").alias("high"))
+    others = matrix.select("shingle", *[F.col(c).alias(f"other_{c}") for c in ("group", "low", "high")])
     met = matrix.join(others, "shingle").where(
-        (F.struct("size", "group") < F.struct("other_size", "other_group"))
+        (F.col("group") < F.col("other_group"))
         & (100 * F.col("other_high") >= percent * F.col("low"))
         & (100 * F.col("high") >= percent * F.col("other_low"))
     )
     # A set that is alike has at least `least` elements, and so shares this many of the rarest.
-    least = F.ceil(percent * F.col("low") / 100)
-    reached = (
+    least = F.ceil(percent * F.greatest(F.min("low"), F.min("other_low")) / 100)
+    return (
         met.groupBy("group", "other_group")
-        .agg(F.count(F.lit(1)).alias("shared"), F.min("low").alias("low"))
-        .where(F.col("shared") >= 1 + F.floor(least / SHARED_STEP))
+        .agg(F.count(F.lit(1)).alias("shared"), least.alias("least"))
+        .where(F.col("shared") >= 1 + F.floor(F.col("least") / SHARED_STEP))
+        .select("group", "other_group")
     )
-    return sets.select("id", "group").join(reached, "group").select("id", F.col("other_group").alias("group"))
+
+
+def _visits(sets: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Which other groups each document must be compared with: (id, group).
+
+    Of two groups, the members of the smaller one visit the larger one.
+    """
+    sizes = sets.groupBy("group").agg(F.count(F.lit(1)).alias("size"))
+    sized = pairs.join(sizes, "group").join(sizes.toDF("other_group", "other_size"), "other_group")
+    swap = F.struct("size", "group") > F.struct("other_size", "other_group")
+    directed = sized.select(
+        F.when(swap, F.col("other_group")).otherwise(F.col("group")).alias("group"),
+        F.when(swap, F.col("group")).otherwise(F.col("other_group")).alias("visited"),
+    )
+    return sets.select("id", "group").join(directed, "group").select("id", F.col("visited").alias("group"))
 
 
 def link_documents(
@@ -194,14 +234,11 @@ def link_documents(
     added = StructType.fromDDL("n long, set_key binary, group long, rarest array<bigint>")
     signed = with_text_columns(documents, "text", added, partial(_signatures, width, percent, classes)).drop("text")
     signed = stored(signed, "shingle-signatures")
-    first = (
-        signed.where("n > 0 AND id IS NOT NULL")
-        .groupBy("set_key")
-        .agg(F.min_by(F.struct("id", "n", "group", "rarest"), "id").alias("first"))
-    )
-    sets = stored(first.select("set_key", "first.*"), "shingle-sets")
+    usable = signed.where("n > 0 AND id IS NOT NULL")
+    sets = usable.groupBy("set_key").agg(F.min("id").alias("id"), F.first("group").alias("group"))
+    sets = stored(sets, "shingle-sets")
 
-    visits = qualifying_groups(sets, percent)
+    visits = _visits(sets, qualifying_groups(usable, percent))
     opened = stored(sets.select("id", "group").unionByName(visits), "opened-groups")
     sizes = opened.groupBy("group").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
     blocks = opened.join(sizes, "group").withColumn("blocks", F.ceil(F.col("size") / BLOCK_DOCUMENTS).cast("int"))
