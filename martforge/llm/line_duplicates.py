@@ -1,12 +1,12 @@
 """Removing lines that repeat, or nearly repeat, an earlier line of the corpus.
 
-An exact set-similarity join over the lines' five-word shingles. The shingles of a line
-are put in order of rarity; lines that are alike must share one of their first ones, so
-only those are joined. Sizes and positions rule out most other pairs before the sets
-themselves are compared. A line goes as soon as one earlier line is like it. So the
-earliest line of every shared shingle is looked up, each line is compared with the one
-that it meets most often, and only lines that do not match it meet all others. A large
-group of near copies then costs about one comparison per line, not one per pair.
+An exact set-similarity join over the lines' words. The words of a line are put in order
+of rarity; lines that are alike must share one of their rarest, so only those meet. Sizes,
+positions and a bitmap of all words rule out most pairs where they meet, and the sets of
+the rest are compared in full. A line goes as soon as one earlier line is like it. So each
+line is first compared with the earliest holders of its rarest words, and only lines that
+do not match them meet all others. A large group of near copies then costs about one
+comparison per line, not one per pair.
 """
 
 from __future__ import annotations
@@ -17,10 +17,9 @@ from pyspark.sql import functions as F
 from martforge.llm.stored import stored
 from martforge.llm.text_sql import let, without_lines
 
-WIDTH = 5
 PERCENT = 80
-# Ranges of the shingle hash whose frequency is counted.
-RANGE_BITS = 16
+# Ranges of the word hash whose frequency is counted.
+RANGE_BITS = 18
 
 PLACE = ("key", "row", "at")
 
@@ -34,43 +33,22 @@ def _range(hashed: Column) -> Column:
     return F.shiftrightunsigned(hashed, 64 - RANGE_BITS).cast("int")
 
 
-def shingle_set(line: Column, width: int) -> Column:
-    """Distinct shingles of an evened line; a line with fewer words is one shingle."""
+def word_set(line: Column) -> Column:
+    """Hashes of the distinct words of an evened line."""
+    return F.array_distinct(F.transform(F.split(line, " ", -1), lambda word: F.xxhash64(word)))
 
-    def shingles(hashes: Column) -> Column:
-        starts = F.slice(hashes, 1, F.greatest(F.size(hashes) - (width - 1), F.lit(1)))
-        following = lambda i: [F.get(hashes, i + k) for k in range(1, width)]
-        return F.transform(starts, lambda h, i: F.xxhash64(h, *following(i)))
 
-    return F.array_distinct(let(F.transform(F.split(line, " ", -1), lambda word: F.xxhash64(word)), shingles))
-
-
-def _shortened(line: Column, width: int) -> Column:
-    """An evened line; if it is one word over and over, only its first `width` words.
-
-    Such lines have the same single shingle, however long they are.
-    """
-    word = F.concat(F.substring_index(line, " ", 1), F.lit(" "))
-    first = F.repeat(word, F.lit(width))
-    only = line.startswith(first) & (F.replace(F.concat(line, F.lit(" ")), word, F.lit("")) == "")
-    return F.when(only, F.rtrim(first)).otherwise(line)
-
-
-def line_places(documents: DataFrame, width: int) -> DataFrame:
-    """Every line with words: its place, its evened text and a 128-bit fingerprint, which
-    lines with the same single shingle share."""
+def line_places(documents: DataFrame) -> DataFrame:
+    """Every line with words: its place, its evened text and a 128-bit fingerprint."""
     every = documents.select("key", "row", F.posexplode(F.split(_even(F.col("text")), "\n", -1)).alias("at", "line"))
     trimmed = every.select(*PLACE, F.trim("line").alias("line")).where("line != ''")
-    prints = let(
-        _shortened(F.col("line"), width), lambda s: F.struct(F.xxhash64(s).alias("a"), F.xxhash64(F.lit(1), s).alias("b"))
-    )
-    return trimmed.select("*", prints.alias("prints")).select(*PLACE, "line", "prints.*")
+    return trimmed.select("*", F.xxhash64("line").alias("a"), F.xxhash64(F.lit(1), "line").alias("b"))
 
 
-def rarity_ranks(documents: DataFrame, width: int) -> Column:
-    """An array with the rank of each range of the shingle hash, the rarest ones lowest."""
-    shingles = line_places(documents, width).select(F.explode(shingle_set(F.col("line"), width)).alias("shingle"))
-    ranges = shingles.groupBy(_range(F.col("shingle")).alias("range"))
+def rarity_ranks(documents: DataFrame) -> Column:
+    """An array with the rank of each range of the word hash, the rarest ones lowest."""
+    words = documents.select(F.explode(F.split(F.translate(_even(F.col("text")), "\n", " "), " ", -1)).alias("word"))
+    ranges = words.groupBy(_range(F.xxhash64("word")).alias("range"))
     # At most 2**RANGE_BITS rows, however large the corpus is.
     ranks = [0] * (1 << RANGE_BITS)
     for row in ranges.agg(F.least(F.floor(4 * F.log2(F.count(F.lit(1)) + 1)), F.lit(127)).alias("rank")).collect():
@@ -78,18 +56,25 @@ def rarity_ranks(documents: DataFrame, width: int) -> Column:
     return F.split(F.lit(",".join(map(str, ranks))), ",").cast("array<long>")
 
 
-def distinct_lines(documents: DataFrame, ranks: Column, width: int, percent: int) -> DataFrame:
+def distinct_lines(documents: DataFrame, ranks: Column, percent: int) -> DataFrame:
     """One row per different line: its first place, an id that ascends with the place, its
-    number of shingles and its rarest ones, one of which a line that is alike must share."""
+    number of words, a bitmap of them, and its rarest ones, one of which a line that is alike
+    must share.
+
+    Each word flips one bit of the bitmap. So two lines' bitmaps differ in no more bits than
+    there are words in only one of them.
+    """
     ordered = lambda s: F.shiftleft(F.get(ranks, _range(s)), 56).bitwiseOR(F.shiftrightunsigned(s, 8))
     rarest = lambda found: F.slice(
         F.sort_array(F.transform(found, ordered)), 1, F.size(found) - F.ceil(percent * F.size(found) / 100).cast("int") + 1
     )
+    flipped = lambda bits, s: bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), s.bitwiseAND(F.lit(63)).cast("int")))
+    bitmap = lambda found: F.aggregate(found, F.lit(0).cast("long"), flipped)
     measured = let(
-        shingle_set(F.col("line"), width), lambda s: F.struct(F.size(s).alias("n"), rarest(s).alias("rarest"))
+        word_set(F.col("line")), lambda s: F.struct(F.size(s).alias("n"), bitmap(s).alias("bitmap"), rarest(s).alias("rarest"))
     )
     firsts = (
-        line_places(documents, width)
+        line_places(documents)
         .select("a", "b", F.struct(*PLACE).alias("place"), measured.alias("m"))
         .groupBy("a", "b")
         .agg(F.min("place").alias("place"), F.first("m").alias("m"))
@@ -98,74 +83,78 @@ def distinct_lines(documents: DataFrame, ranks: Column, width: int, percent: int
     return stored(in_order.withColumn("id", F.monotonically_increasing_id()), "distinct-lines")
 
 
-def _candidates(earlier: DataFrame, later: DataFrame, percent: int) -> DataFrame:
-    """Pairs (id, later_id) whose sizes and positions allow a match, with the number of
-    rarest shingles that they share."""
-    after = later.select("shingle", *[F.col(c).alias(f"later_{c}") for c in ("id", "n", "position")])
-    needed = percent * (F.col("n") + F.col("later_n")) / (100 + percent)
+def _may_be_alike(percent: int) -> Column:
+    """False for pairs whose sizes, bitmaps or positions of their first shared word rule a match out."""
+    total = F.col("n") + F.col("later_n")
     left = F.least(F.col("n") - F.col("position"), F.col("later_n") - F.col("later_position"))
+    # Words that alike lines have in common, and in only one of them.
+    shared = percent * total / (100 + percent)
     return (
-        earlier.join(after, "shingle")
-        .where("id < later_id")
-        .where((100 * F.least("n", "later_n") >= percent * F.greatest("n", "later_n")) & (left >= needed))
-        .groupBy("id", "later_id")
-        .agg(F.count(F.lit(1)).alias("shared"))
+        (F.col("id") < F.col("later_id"))
+        & (100 * F.least("n", "later_n") >= percent * F.greatest("n", "later_n"))
+        & (left >= shared)
+        & (F.bit_count(F.col("bitmap").bitwiseXOR(F.col("later_bitmap"))) <= total - 2 * shared)
     )
 
 
-def _matched(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The later lines of the pairs whose sets are alike."""
-    both = pairs.select("id", "later_id").join(sets.toDF("id", "one"), "id").join(sets.toDF("later_id", "two"), "later_id")
-    shared = F.size(F.array_intersect("one", "two"))
-    alike = 100 * shared >= percent * (F.size("one") + F.size("two") - shared)
-    return both.where(alike).select(F.col("later_id").alias("id")).distinct()
+def _later(entries: DataFrame) -> DataFrame:
+    return entries.select("word", *[F.col(c).alias(f"later_{c}") for c in ("id", "n", "bitmap", "position")])
 
 
-def similar_lines(documents: DataFrame, distinct: DataFrame, width: int, percent: int) -> DataFrame:
-    """Ids of the different lines that are like an earlier one."""
-    entries = distinct.where("n > 1").select("id", "n", F.posexplode("rarest").alias("position", "shingle"))
-    common = entries.groupBy("shingle").agg(F.min("id").alias("first_id"), F.max("id").alias("last_id"))
-    entries = stored(entries.join(common.where("first_id < last_id").drop("last_id"), "shingle"), "shared-shingles")
-
-    wanted = distinct.join(entries.select("id").distinct(), "id", "left_semi")
+def _matched(pairs: DataFrame, documents: DataFrame, distinct: DataFrame, percent: int) -> DataFrame:
+    """Ids of the later lines of the pairs (id, later_id) whose word sets are alike."""
+    pairs = stored(pairs, "line-pairs")
+    ids = pairs.select("id").union(pairs.select("later_id")).distinct()
+    wanted = distinct.select("id", *PLACE).join(ids, "id", "left_semi")
     by_document = wanted.groupBy("key", "row").agg(F.collect_list(F.struct("id", "at")).alias("places"))
     by_document = by_document.toDF("of_key", "of_row", "places")
     same = F.col("key").eqNullSafe(F.col("of_key")) & (F.col("row") == F.col("of_row"))
     found = let(
         F.split(_even(F.col("text")), "\n", -1),
         lambda lines: F.transform(
-            "places",
-            lambda p: F.struct(p["id"].alias("id"), shingle_set(F.trim(F.get(lines, p["at"])), width).alias("set")),
+            "places", lambda p: F.struct(p["id"].alias("id"), word_set(F.trim(F.get(lines, p["at"]))).alias("set"))
         ),
     )
     # Rows with equal key and text hold the same lines, so one of them is enough.
     texts = documents.join(by_document, same).select(F.explode(found).alias("s")).select("s.*")
-    sets = stored(texts.dropDuplicates(["id"]), "line-shingles")
+    sets = stored(texts.dropDuplicates(["id"]), "line-words")
+    both = pairs.join(sets.toDF("id", "one"), "id").join(sets.toDF("later_id", "two"), "later_id")
+    shared = F.size(F.array_intersect("one", "two"))
+    alike = 100 * shared >= percent * (F.size("one") + F.size("two") - shared)
+    return stored(both.where(alike).select(F.col("later_id").alias("id")).distinct(), "similar-lines")
+
+
+def similar_lines(documents: DataFrame, distinct: DataFrame, percent: int) -> DataFrame:
+    """Ids of the different lines that are like an earlier one."""
+    entries = distinct.select("id", "n", "bitmap", F.posexplode("rarest").alias("position", "word"))
+    holders = entries.groupBy("word").agg(F.min(F.struct("id", "n", "bitmap", "position")).alias("first"))
+    met = _later(entries).join(holders.select("word", "first.*"), "word").where(_may_be_alike(percent))
+    nearest = met.groupBy("later_id", "id").agg(F.count(F.lit(1)).alias("shared"))
+    nearest = nearest.groupBy("later_id").agg(F.max_by("id", F.struct("shared", "id")).alias("id"))
+    like_first = _matched(nearest.select("id", "later_id"), documents, distinct, percent)
 
-    firsts, others = entries.where("id = first_id"), entries.where("id != first_id")
-    nearest = _candidates(firsts, others, percent).groupBy("later_id").agg(F.max_by("id", F.struct("shared", "id")).alias("id"))
-    like_first = stored(_matched(nearest, sets, percent), "similar-lines")
-    undecided = others.join(like_first, "id", "left_anti")
-    return like_first.union(_matched(_candidates(entries, undecided, percent), sets, percent))
+    undecided = _later(entries).join(like_first.toDF("later_id"), "later_id", "left_anti")
+    pairs = entries.join(undecided, "word").where(_may_be_alike(percent)).select("id", "later_id").distinct()
+    return like_first.union(_matched(pairs, documents, distinct, percent))
 
 
 def remove_repeated_lines(
-    df: DataFrame, key: str = "doc_id", text: str = "text", width: int = WIDTH, percent: int = PERCENT
+    df: DataFrame, key: str = "doc_id", text: str = "text", percent: int = PERCENT
 ) -> DataFrame:
     """df without the lines that repeat an earlier one, and with `removed_lines`, their places.
 
     Earlier means a smaller key, or the same document further up. Lines are alike if their
-    sets of `width`-word shingles have a Jaccard similarity of at least percent / 100;
-    case and spacing do not count. Lines without words stay, and so do NULL texts; a text
+    sets of words have a Jaccard similarity of at least percent / 100; case, spacing, order
+    and repetition do not count. Lines without words stay, and so do NULL texts; a text
     may become empty. Rows with equal key and text are treated as one and end alike. An
     existing column `removed_lines` is replaced.
     """
     documents = df.select(F.col(key).alias("key"), F.xxhash64(text).alias("row"), F.col(text).alias("text"))
-    distinct = distinct_lines(documents, rarity_ranks(documents, width), width, percent)
-    similar = similar_lines(documents, distinct, width, percent).select("id", F.lit(True).alias("similar"))
+    distinct = distinct_lines(documents, rarity_ranks(documents), percent)
+    similar = similar_lines(documents, distinct, percent).select("id", F.lit(True).alias("similar"))
     firsts = distinct.join(similar, "id", "left").select("a", "b", F.struct(*PLACE).alias("first"), "similar")
     removed = (
-        line_places(documents, width)
+        line_places(documents)
         .drop("line")
         .join(firsts, ["a", "b"])
         .where(F.col("similar") | (F.struct(*PLACE) != F.col("first")))

@@ -66,13 +66,16 @@ def test_documents(spark, width, percent):
 
 
 def test_lines(spark):
-    lines = ["", "Short line", "short  LINE", *near_copies(30, 50, 2)]
+    fifteen = [f"z{i}" for i in range(15)]
+    lines = ["", "Short line", "short  LINE", *near_copies(30, 50, 4), *near_copies(20, 8, 2)]
+    # One word of 15 differs, words are swapped or repeated, and one line shares only common words.
+    lines += [" ".join(fifteen), " ".join(["y", *fifteen[1:]]), " ".join(fifteen[::-1]), " ".join(fifteen * 2), "z1 z2 short"]
     texts = ["\n".join(lines[i : i + 3]) for i in range(0, len(lines), 3)]
     seen, want = [], {}
     for key, text in enumerate(texts):
         kept = []
         for line in text.split("\n"):
-            own = shingles(line, 5)
+            own = shingles(line, 1)
             if not own or not any(alike(own, other, 80) for other in seen):
                 kept.append(line)
             if own:
@@ -83,9 +86,9 @@ def test_lines(spark):
 
 
 def test_dividers_of_any_length_are_alike(spark):
-    texts = ["* * * * *", "* * * * * *\n* * * *", "*  * * * * * * * *\n- - - - - -", "* * * * * x\n* * * * * **"]
+    texts = ["* * * * *", "* * * * * *\n* * *", "*  * * * * * * * *\n- - - - - -", "* * * * * x\n* * * * * **"]
     df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    assert {r.doc_id: r.removed_lines for r in remove_repeated_lines(df).collect()} == {0: [], 1: [0], 2: [0], 3: []}
+    assert {r.doc_id: r.removed_lines for r in remove_repeated_lines(df).collect()} == {0: [], 1: [0, 1], 2: [0], 3: []}
 
 
 def test_documents_without_id_are_kept(spark):
