@@ -47,7 +47,7 @@ def line_places(documents: DataFrame) -> DataFrame:
 
 def rarity_ranks(documents: DataFrame) -> Column:
     """An array with the rank of each range of the word hash, the rarest ones lowest."""
-    words = documents.select(F.explode(F.split(F.translate(_even(F.col("text")), "\n", " "), " ", -1)).alias("word"))
+    words = documents.select(F.explode(F.split(F.lower("text"), r"[\x20\x09-\x0D]+", -1)).alias("word"))
     ranges = words.groupBy(_range(F.xxhash64("word")).alias("range"))
     # At most 2**RANGE_BITS rows, however large the corpus is.
     ranks = [0] * (1 << RANGE_BITS)
