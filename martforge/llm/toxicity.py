@@ -30,7 +30,7 @@ BEGINNINGS = (3, 4, 5)
 LEAST_SEVERITY = 0.5
 STEPS = 400
 SHRINKAGE = 1e-4
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 300_000
 
 LETTERS = re.compile(r"[^\W\d_]+")
 
@@ -57,15 +57,18 @@ class SeverityModel:
     def features(self, text: str | None) -> set[str]:
         """The features in a whole text that the model knows. Words are looked up once per worker."""
         words = set(LETTERS.findall((text or "").lower()))
-        if len(self.plain) > CACHED_WORDS:
+        if len(self.plain) + len(self.telling) > CACHED_WORDS:
             self.plain.clear()
-        for word in words - self.plain - self.telling.keys():
+            self.telling.clear()
+        for word in words:
+            if word in self.plain or word in self.telling:
+                continue
             known = [f for f in word_features(word) if f in self.weights]
             if known:
                 self.telling[word] = known
             else:
                 self.plain.add(word)
-        return {f for word in words & self.telling.keys() for f in self.telling[word]}
+        return {f for word in words if word in self.telling for f in self.telling[word]}
 
     def severity(self, text: str | None) -> float:
         """Expected grade, from 0 to the number of thresholds."""
