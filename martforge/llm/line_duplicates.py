@@ -127,10 +127,16 @@ def _matched(pairs: DataFrame, documents: DataFrame, distinct: DataFrame, percen
 def similar_lines(documents: DataFrame, distinct: DataFrame, percent: int) -> DataFrame:
     """Ids of the different lines that are like an earlier one."""
     entries = distinct.select("id", "n", "bitmap", F.posexplode("rarest").alias("position", "word"))
-    holders = entries.groupBy("word").agg(F.min(F.struct("id", "n", "bitmap", "position")).alias("first"))
-    met = _later(entries).join(holders.select("word", "first.*"), "word").where(_may_be_alike(percent))
-    nearest = met.groupBy("later_id", "id").agg(F.count(F.lit(1)).alias("shared"))
-    nearest = nearest.groupBy("later_id").agg(F.max_by("id", F.struct("shared", "id")).alias("id"))
+    words = distinct.select("id", (F.size("rarest") > 1).alias("several"), F.explode("rarest").alias("word"))
+    holders = words.groupBy("word").agg(F.min("id").alias("first_id"))
+    met = words.join(holders, "word").where("first_id < id")
+    shared = met.groupBy("id", "first_id").agg(F.count(F.lit(1)).alias("shared"), F.first("several").alias("several"))
+    # Lines that share only one of several rare words are seldom alike; they are left to the second search.
+    nearest = (
+        shared.where("shared > 1 OR NOT several")
+        .groupBy(F.col("id").alias("later_id"))
+        .agg(F.max_by("first_id", F.struct("shared", "first_id")).alias("id"))
+    )
     like_first = _matched(nearest.select("id", "later_id"), documents, distinct, percent)
 
     undecided = _later(entries).join(like_first.toDF("later_id"), "later_id", "left_anti")
