@@ -126,7 +126,6 @@ def _matched(pairs: DataFrame, documents: DataFrame, distinct: DataFrame, percen
 
 def similar_lines(documents: DataFrame, distinct: DataFrame, percent: int) -> DataFrame:
     """Ids of the different lines that are like an earlier one."""
-    entries = distinct.select("id", "n", "bitmap", F.posexplode("rarest").alias("position", "word"))
     words = distinct.select("id", (F.size("rarest") > 1).alias("several"), F.explode("rarest").alias("word"))
     holders = words.groupBy("word").agg(F.min("id").alias("first_id"))
     met = words.join(holders, "word").where("first_id < id")
@@ -139,9 +138,15 @@ def similar_lines(documents: DataFrame, distinct: DataFrame, percent: int) -> Da
     )
     like_first = _matched(nearest.select("id", "later_id"), documents, distinct, percent)
 
-    undecided = _later(entries).join(like_first.toDF("later_id"), "later_id", "left_anti")
-    pairs = entries.join(undecided, "word").where(_may_be_alike(percent)).select("id", "later_id").distinct()
-    return like_first.union(_matched(pairs, documents, distinct, percent))
+    # Lines are marked before their words are spread, and most words move once for both sides.
+    marked = distinct.select("id", "n", "bitmap", "rarest").join(like_first.withColumn("decided", F.lit(True)), "id", "left")
+    entries = lambda lines: lines.select("id", "n", "bitmap", F.posexplode("rarest").alias("position", "word"))
+    undecided = entries(marked.where("decided IS NULL")).repartition("word")
+    pairs = [
+        earlier.join(_later(undecided), "word").where(_may_be_alike(percent)).select("id", "later_id")
+        for earlier in (undecided, entries(marked.where("decided")))
+    ]
+    return like_first.union(_matched(pairs[0].union(pairs[1]).distinct(), documents, distinct, percent))
 
 
 def remove_repeated_lines(
