@@ -630,7 +630,7 @@ def product_price_drift(fact: DataFrame, product: DataFrame) -> DataFrame:
     max_unit_price, max_deviation (largest |unit_price - list_price| /
     list_price, double; NULL when the list price is 0 or the product is
     unknown). Lines are aggregated per product and month before the join with
-    the product table, which is size-checked for a broadcast.
+    the product table.
     """
     monthly = fact.groupBy(
         "product_id", _key_year(F.col("date_key")).alias("year"), _key_month(F.col("date_key")).alias("month")

@@ -1,9 +1,9 @@
 """Dimension tables of the sales star.
 
-Each function is a pure DataFrame transformation of staged source tables. The
-small code tables (categories, subcategories, territories, offers, ship
-methods) are joined through a size-checked broadcast; person, store and
-customer tables grow with the business and are left to Spark's join selection.
+Each function is a pure DataFrame transformation of staged source tables. Spark
+chooses the joins by the sizes that it measures: the code tables (categories,
+subcategories, territories, offers, ship methods) are small, while the person,
+store and customer tables grow with the business.
 """
 
 from __future__ import annotations
@@ -124,6 +124,19 @@ def dim_sales_territory_main(territory: DataFrame) -> DataFrame:
     return dim_sales_territory(territory, COUNTRY_LABELS_MAIN, None)
 
 
+def _look_up(rows: DataFrame, table: DataFrame, ref: str, key: str, row_id: str) -> DataFrame:
+    """Left join of rows with table on ref = key, where many rows may have no ref.
+
+    Equal join keys meet in one task, and so would all NULLs. A second key that differs
+    among rows without a ref spreads them; it is 0 on both sides wherever a match is possible.
+    """
+    spread = F.when(F.col(ref).isNull(), F.xxhash64(row_id)).otherwise(0)
+    left = rows.withColumn("_spread", spread)
+    right = table.withColumn("_matched", F.when(F.col(key).isNull(), 1).otherwise(0).cast("bigint"))
+    same = (F.col(ref) == F.col(key)) & (F.col("_spread") == F.col("_matched"))
+    return left.join(right, same, "left").drop("_spread", "_matched")
+
+
 def dim_customer(
     customer: DataFrame,
     person: DataFrame,
@@ -144,9 +157,8 @@ def dim_customer(
     )
     st = store.select(F.col("entity_id").alias("store_entity_id"), F.col("name").alias("store_name"))
     c = customer.select("customer_id", "person_id", "store_id")
-    joined = c.join(per, c["person_id"] == per["per_id"], "left").join(
-        st, c["store_id"] == st["store_entity_id"], "left"
-    )
+    joined = _look_up(c, per, "person_id", "per_id", "customer_id")
+    joined = _look_up(joined, st, "store_id", "store_entity_id", "customer_id")
     store_found = F.col("store_entity_id").isNotNull()
     person_found = F.col("per_id").isNotNull()
     if skip_null_names:

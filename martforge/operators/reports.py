@@ -29,7 +29,7 @@ def sales_by_order(
     fact is first reduced to one row per order (on its existing order-id
     partitioning) and only then joined to the three small dimensions: the
     generated calendar (bounded by its year count), the channel (at most three
-    rows) and the territory (size-checked).
+    rows) and the territory.
     """
     per_order = fact.groupBy("sales_order_id", "date_key", "online_order_flag", "territory_id").agg(
         F.max("line_item").cast("bigint").alias("line_item_cnt"),
