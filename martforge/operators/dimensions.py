@@ -132,7 +132,8 @@ def _look_up(rows: DataFrame, table: DataFrame, ref: str, key: str, row_id: str)
     """
     spread = F.when(F.col(ref).isNull(), F.xxhash64(row_id)).otherwise(0)
     left = rows.withColumn("_spread", spread)
-    right = table.withColumn("_matched", F.when(F.col(key).isNull(), 1).otherwise(0).cast("bigint"))
+    # Always 0, but not as a constant, which Spark would not deal rows out by.
+    right = table.withColumn("_matched", F.pmod(F.col(key), F.lit(1)).cast("bigint"))
     same = (F.col(ref) == F.col(key)) & (F.col("_spread") == F.col("_matched"))
     return left.join(right, same, "left").drop("_spread", "_matched")
 

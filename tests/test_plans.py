@@ -10,7 +10,7 @@ import re
 import pytest
 
 from martforge import jobs
-from martforge.operators import facts
+from martforge.operators import dimensions, facts
 from martforge.sources import read_table
 
 
@@ -77,3 +77,21 @@ def test_version_reduction_limits_groups_before_the_shuffle(spark, sources_dir):
     plan = _plan(jobs.current_order_lines(spark, sources_dir))
     exchange = plan.index("Exchange hashpartitioning")
     assert "WindowGroupLimit" in plan[exchange:] and "Partial" in plan[exchange:]
+
+
+def test_customers_without_a_store_are_spread(spark):
+    customers = spark.range(20_000).selectExpr(
+        "id AS customer_id", "IF(id % 10 = 0, id, NULL) AS person_id", "IF(id = 7, id, NULL) AS store_id"
+    )
+    people = spark.range(20_000).selectExpr("id AS entity_id", "'IN' AS person_type", "'A' AS first_name", "'B' AS last_name")
+    stores = spark.range(20_000).selectExpr("id AS entity_id", "'Shop' AS name")
+    spread = dimensions._look_up(customers, people.selectExpr("entity_id AS per_id"), "person_id", "per_id", "customer_id")
+    assert spread.where("per_id IS NOT NULL").count() == 2_000 and spread.count() == 20_000
+    rows = dimensions.dim_customer(customers, people, stores)
+    assert {r["sold_to_name"]: r["count"] for r in rows.groupBy("sold_to_name").count().collect()} == {
+        "A B": 2_000, "Shop": 1, None: 17_999,
+    }
+    joined = dimensions._look_up(
+        customers.hint("merge"), stores.selectExpr("entity_id AS shop"), "store_id", "shop", "customer_id"
+    )
+    assert re.search(r"hashpartitioning\(store_id#\w+, _spread#", _plan(joined))
