@@ -51,6 +51,16 @@ def with_text_columns(
     return df.mapInArrow(partial(_append, compute, column, names), schema)
 
 
+def joined_values(values: pa.Array, which: pa.Array, edges: np.ndarray) -> tuple[bytes | pa.Buffer, np.ndarray]:
+    """The bytes of values[which] in a row, and where the parts between `edges` begin and end there."""
+    taken = values.take(which)
+    if not len(taken):
+        return b"", np.zeros(len(edges), np.int64)
+    _, ends, data = taken.buffers()
+    ends = np.frombuffer(ends, np.int64, len(taken) + 1, 8 * taken.offset)
+    return (data or pa.py_buffer(b""))[: int(ends[-1])], ends[edges]
+
+
 def consecutive_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
     """The rows of each run of equal integers in column `key`, one run at a time."""
     held: list[pa.RecordBatch] = []

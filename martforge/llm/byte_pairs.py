@@ -11,16 +11,20 @@ from __future__ import annotations
 
 import json
 import re
+from collections.abc import Iterator
 from functools import lru_cache, partial
+from itertools import chain, islice
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
-from martforge.llm.batches import with_text_columns
+from martforge.llm.batches import joined_values, with_text_columns
+from martforge.llm.remembered import Remembered
 
 # Characters with the Unicode property White_Space.
 SPACES = r"\t-\r \x85\xa0  -     　"
@@ -30,8 +34,10 @@ RUNS = re.compile(f" ?[^{SPACES}]+|[{SPACES}]+(?![^{SPACES}])|[{SPACES}]+")
 PIECES = regex.compile(
     rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{SPACES}\p{{L}}\p{{N}}]+|[{SPACES}]+(?![^{SPACES}])|[{SPACES}]+"
 )
-# Entries that a worker remembers before it starts afresh: runs, and tested token pairs.
-CACHED_RUNS = 400_000
+# Runs, and pieces, that a worker remembers before those not met lately make room. Pieces take longer to encode.
+CACHED_RUNS = 150_000
+CACHED_PIECES = 400_000
+# Tested token pairs that it remembers before it starts afresh.
 CACHED_PAIRS = 500_000
 
 
@@ -66,7 +72,9 @@ class BytePairs:
         self.token_bytes |= {i: t.encode() for t, i in self.special.items()}
         self.special_split = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
         self.fits: dict[tuple[int, int], bool] = {}
-        self.runs: dict[str, bytes] = {}
+        self.pieces = Remembered(self._encode_pieces, CACHED_PIECES)
+        self.runs = Remembered(self._encode_runs, CACHED_RUNS)
+        self.table = pa.array(map(self.token_bytes.get, range(max(self.token_bytes) + 1)), pa.large_binary())
 
     def compatible(self, left: int, right: int) -> bool:
         """Whether the two tokens stay apart when their joined bytes are encoded.
@@ -115,20 +123,18 @@ class BytePairs:
             end -= length
         return ids[::-1]
 
-    def _encode_run(self, run: str) -> bytes:
-        ids = [i for piece in PIECES.findall(run) for i in self.encode_piece(piece.encode())]
-        return np.array(ids, np.int32).tobytes()
+    def _encode_pieces(self, pieces: list[str]) -> Iterator[bytes]:
+        return (np.array(self.encode_piece(piece.encode()), np.int32).tobytes() for piece in pieces)
 
-    def _encode_plain(self, text: str) -> bytes:
-        runs = RUNS.findall(text)
-        known = self.runs
-        if len(known) > CACHED_RUNS:
-            known.clear()
+    def _encode_runs(self, runs: list[str]) -> list[bytes]:
         if len(self.fits) > CACHED_PAIRS:
             self.fits.clear()
-        for run in set(runs).difference(known):
-            known[run] = self._encode_run(run)
-        return b"".join(map(known.__getitem__, runs))
+        split = [PIECES.findall(run) for run in runs]
+        ids = iter(self.pieces.of(list(chain.from_iterable(split))))
+        return [b"".join(islice(ids, len(own))) for own in split]
+
+    def _encode_plain(self, text: str) -> bytes:
+        return b"".join(self.runs.of(RUNS.findall(text)))
 
     def encode(self, text: str | None) -> np.ndarray:
         """Token ids of a whole text; special tokens written out in it get their own ids."""
@@ -141,8 +147,15 @@ class BytePairs:
         ]
         return np.frombuffer(b"".join(parts), np.int32)
 
-    def decode(self, ids: list[int] | None) -> str:
-        return b"".join(map(self.token_bytes.__getitem__, ids or ())).decode("utf-8", "replace")
+    def decode(self, rows: pa.Array) -> pa.Array:
+        """The texts of lists of token ids."""
+        edges = np.concatenate(([0], np.cumsum(pc.fill_null(pc.list_value_length(rows), 0).to_numpy())))
+        joined, ends = joined_values(self.table, rows.flatten(), edges)
+        found = pa.Array.from_buffers(pa.large_binary(), len(rows), [None, pa.py_buffer(ends), pa.py_buffer(joined)])
+        try:
+            return found.cast(pa.string())
+        except pa.ArrowInvalid:  # bytes that are no UTF-8
+            return pa.array([text.decode("utf-8", "replace") for text in found.to_pylist()], pa.string())
 
 
 @lru_cache(maxsize=2)
@@ -160,8 +173,7 @@ def _encode(tokenizer_json: str, texts: pa.Array) -> list[pa.Array]:
 
 
 def _decode(tokenizer_json: str, rows: pa.Array) -> list[pa.Array]:
-    words = vocabulary(tokenizer_json)
-    return [pa.array([words.decode(row) for row in rows.to_pylist()], pa.string())]
+    return [vocabulary(tokenizer_json).decode(rows)]
 
 
 def encode_texts(df: DataFrame, tokenizer_json: str, text: str = "text", ids: str = "token_ids") -> DataFrame:

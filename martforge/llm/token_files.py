@@ -82,10 +82,9 @@ def _file_rows(
     tokenizer_json: str, end_id: int, key: str, text: str, levels: pa.DataType, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     encoder, start = piece_encoder(tokenizer_json), 0
-    end = np.array([end_id], "<u4").tobytes()
     for batch in batches:
         for part in text_slices(batch, text):
-            ids = [np.frombuffer(e + end, "<u4") for e in encoder.encode_texts(part.column(text).to_pylist())]
+            ids = [np.append(i, np.uint32(end_id)) for i in encoder.encode_texts(part.column(text))]
             counts = np.array([len(i) for i in ids], np.int64)
             starts = start + np.cumsum(counts) - counts
             start += int(counts.sum())

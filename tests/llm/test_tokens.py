@@ -9,11 +9,12 @@ import pytest
 from tokenizers import Tokenizer
 
 from martforge.llm import byte_pairs, jobs, token_counts, token_files
+from martforge.llm.remembered import Remembered
 
 # Made up: nulls, empty texts, special tokens spelled out, odd white space, a very long word.
 TEXTS = [
     None, "", "Hello, it's  two\n\n lines\t!", "<|endoftext|> a<|endoftext|>b", "日本語 é ñ  　x \x1c", "ab" * 20_000,
-    "the the the", "the the the",
+    "the the the", "the the the", "word, word. word... word!?x 12,5 . ,, don't, e\u0301, a\x0bb\x0cc",
 ]
 
 
@@ -55,6 +56,21 @@ def test_single_tokens_are_found_without_decoding():
     assert [token_files.token_at(levels, i) for i in range(len(ids))] == ids.tolist()
 
 
+def test_ids_that_are_no_text_and_missing_ids(spark):
+    tokenizer = jobs.tokenizer_text(jobs.BYTE_LEVEL_TOKENIZER)
+    cut = Tokenizer.from_str(tokenizer).encode("日", add_special_tokens=False).ids[:1]
+    df = spark.createDataFrame([(1, cut), (2, None), (3, [])], "doc_id long, token_ids array<int>")
+    assert [r.decoded_text for r in sorted(byte_pairs.decode_tokens(df, tokenizer).collect())] == ["\ufffd", "", ""]
+
+
+def test_results_met_lately_are_remembered():
+    computed = []
+    known = Remembered(lambda new: [computed.append(k) or k.encode() for k in new], size=2)
+    for keys in (["a", "b", "c"], ["a", "d"], ["e", "f"], ["a", "b"]):
+        assert known.of(keys) == [k.encode() for k in keys]
+    assert sorted(computed) == ["a", "b", "b", "c", "d", "e", "f"]
+
+
 def test_empty_table(spark, texts):
     none = texts.where("doc_id < 0")
     assert byte_pairs.encode_texts(none, jobs.tokenizer_text(jobs.BYTE_LEVEL_TOKENIZER)).count() == 0
