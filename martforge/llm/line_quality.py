@@ -97,7 +97,7 @@ def judge_documents(df: DataFrame, host: str = "source", key: str = "doc_id", te
     """
     removed = shared_lines(df, host, key, text).groupBy("key", "text_key").agg(
         F.sum("n").alias("_n"), F.sort_array(F.collect_list("at")).alias("_at")
-    )
+    ).toDF("_of_key", "_of_text", "_n", "_at")
     tokens = words(F.col(text))
     n_lines = F.filter(lines(F.col(text)), lambda line: line.rlike(WORD))
     measured = (
@@ -119,9 +119,7 @@ def judge_documents(df: DataFrame, host: str = "source", key: str = "doc_id", te
         .withColumn("n_dup_lines", let(n_lines, lambda a: F.size(a) - F.size(F.array_distinct(a))).cast("long"))
         .withColumn("n_repeat_words", F.col("_words.repeated"))
     )
-    joined = measured.join(
-        removed, F.col(key).eqNullSafe(removed["key"]) & (F.col("_text_key") == removed["text_key"]), "left"
-    )
+    joined = measured.join(removed, F.col(key).eqNullSafe(F.col("_of_key")) & (F.col("_text_key") == F.col("_of_text")), "left")
     bad = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words"))
     return (
         joined.withColumn("base_failed", bad)
@@ -130,5 +128,5 @@ def judge_documents(df: DataFrame, host: str = "source", key: str = "doc_id", te
         .withColumn(
             "kept", ~F.col("base_failed") & (F.col("n_words") - F.col("boilerplate_words") >= LEAST_LEFT * F.col("n_words"))
         )
-        .drop("_text_key", "_words", "key", "text_key", "_n", "_at")
+        .drop("_text_key", "_words", "_of_key", "_of_text", "_n", "_at")
     )

@@ -138,9 +138,9 @@ def find_secrets(df: DataFrame, key: str = "doc_id", text: str = "text", kinds:
     place = F.create_map(*[F.lit(x) for i, k in enumerate(kinds) for x in (k.name, i)])
     spans = link_parts(parts, kinds).groupBy("key", "text_key").agg(
         F.sort_array(F.collect_list(F.struct("start", place[F.col("kind")].alias("place"), "end", "kind"))).alias("_spans")
-    )
+    ).toDF("_of_key", "_of_text", "_spans")
     joined = df.withColumn("_text_key", text_key(F.col(text))).join(
-        spans, F.col(key).eqNullSafe(spans["key"]) & (F.col("_text_key") == spans["text_key"]), "left"
+        spans, F.col(key).eqNullSafe(F.col("_of_key")) & (F.col("_text_key") == F.col("_of_text")), "left"
     )
     none = F.array().cast(spans.schema["_spans"].dataType)
-    return joined.withColumn("secrets", F.coalesce("_spans", none)).drop("key", "text_key", "_text_key", "_spans")
+    return joined.withColumn("secrets", F.coalesce("_spans", none)).drop("_of_key", "_of_text", "_text_key", "_spans")

@@ -8,6 +8,8 @@ target takes all that a smaller one does, and a rerun chooses the same documents
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -127,12 +129,12 @@ def mix_sources(
     )
     more = F.coalesce((_place(LEVELS - 1) < F.col("threshold")).cast("int"), F.lit(0))
     return documents.join(plan, F.col("source").eqNullSafe(F.col("of"))).select(
-        key, "source", "size", "source_size", "target", (F.col("rounds") + more).cast("int").alias("copies")
+        key, "source", "size", "source_size", "target", F.least(F.col("rounds") + more, F.lit(math.ceil(most))).cast("int").alias("copies")
     )
 
 
 def take_mixture(df: DataFrame, key: str = "doc_id", **mix: object) -> DataFrame:
     """The rows of df as often as the mixture takes them; see mix_sources for the parameters."""
-    taken = mix_sources(df, key=key, **mix).where("copies > 0").select(F.col(key).alias("_key"), "copies").distinct()
+    taken = mix_sources(df, key=key, **mix).where("copies > 0").select(F.col(key).alias("_key"), F.col("copies").alias("_copies")).distinct()
     joined = df.join(taken, F.col(key).eqNullSafe(F.col("_key")))
-    return joined.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(*df.columns)
+    return joined.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(*df.columns)

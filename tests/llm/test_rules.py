@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 from martforge.llm.line_quality import judge_documents
 from martforge.llm.secrets import find_secrets
-from martforge.llm.source_mix import mix_sources
+from martforge.llm.source_mix import mix_sources, take_mixture
 from martforge.llm.toxicity import score_toxicity
 
 
@@ -73,3 +75,13 @@ def test_toxicity_on_held_out_documents(spark):
     scored = score_toxicity(df.drop("toxic"), df.where("doc_id < 100").select("doc_id", "toxic")).collect()
     assert {r.doc_id for r in scored if r.is_toxic} == {i for i, _, toxic in rows if toxic}
     assert not score_toxicity(df.drop("toxic"), df.limit(0).select("doc_id", "toxic")).where("is_toxic").count()
+
+
+def test_columns_with_the_names_of_inner_ones_are_kept(spark):
+    rows = [(i, "s", f"password = made-up-{i:04}\nsome words", "k", "t", 7) for i in range(4)] + [(9, "s", None, None, None, None)]
+    df = spark.createDataFrame(rows, "doc_id long, source string, text string, key string, text_key string, copies int")
+    want = [(r[0], *r[3:]) for r in rows]
+    for found in (judge_documents(df), find_secrets(df)):
+        assert sorted(map(tuple, found.select("doc_id", "key", "text_key", "copies").collect())) == want
+    taken = take_mixture(df, least=1.0).select("doc_id", "key", "text_key", "copies").collect()
+    assert set(map(tuple, taken)) == set(want) and max(Counter(r.doc_id for r in taken).values()) <= 2
