@@ -9,6 +9,8 @@ martforge.session.shared_dir).
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from martforge.operators import calendar as cal
@@ -16,10 +18,13 @@ from martforge.operators import dimensions as dims
 from martforge.operators import (
     analytics,
     approximate,
+    change_log,
     customers,
     facts,
     models,
+    order_documents as documents,
     quality,
+    recommendations,
     reports,
     restatement,
     versions,
@@ -34,6 +39,9 @@ ORDERS_PER_MONTH_YEAR = 2014
 # Orders a product pair must share to be reported by the affinity report.
 PAIR_MIN_SUPPORT = 20
 
+# Products must still be sold on this day to be recommended.
+RECOMMENDED_ON = dt.date(2018, 1, 1)
+
 
 def _t(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return read_table(spark, folder, name)
@@ -295,6 +303,25 @@ def offer_uplift(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.offer_uplift(_fact(spark, folder), _t(spark, folder, "special_offer"))
 
 
+def recommend_products(spark: SparkSession, folder: str) -> DataFrame:
+    return recommendations.recommend_products(_fact(spark, folder), _t(spark, folder, "product"), RECOMMENDED_ON)
+
+
+def order_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every order as one JSON document, written and read back."""
+    made = documents.order_documents(
+        _fact(spark, folder),
+        current_order_headers(spark, folder),
+        dim_product_with_orphans(spark, folder),
+        dim_customer(spark, folder),
+        dim_sales_person(spark, folder),
+        dim_sales_territory(spark, folder),
+        dim_special_offer(spark, folder),
+        dim_ship_method(spark, folder),
+    )
+    return documents.write_documents(made, scratch_path(spark, "order-documents"))
+
+
 # Audits -----------------------------------------------------------------------
 
 def validate_source_columns(spark: SparkSession, folder: str) -> DataFrame:
@@ -350,6 +377,10 @@ def late_arrival_profile(spark: SparkSession, folder: str) -> DataFrame:
     return quality.late_arrival_profile(_t(spark, folder, "sales_order_header"))
 
 
+def order_change_log(spark: SparkSession, folder: str) -> DataFrame:
+    return change_log.order_change_log(_t(spark, folder, "sales_order_header"), _t(spark, folder, "sales_order_detail"))
+
+
 # Estimators -------------------------------------------------------------------
 
 def approx_distinct_customers_by_month(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,6 +9,7 @@ A build is a fixed sequence of dataset writes under one target folder:
     target/fact_sales_summary order summary, from the written fact
     target/build_id           id of the latest build
     target/written/<id>/      which datasets that build has written
+    target/erased_people      people whose personal data no build may store (see erasure)
 
 Every dataset is replaced as a whole (see storage), so a rerun with the same
 inputs leaves identical contents. Source columns are checked before the first
@@ -32,7 +33,9 @@ from pyspark.sql import types as T
 from martforge.operators import dimensions as dims
 from martforge.operators import facts
 from martforge.operators.calendar import DEFAULT_START, dim_calendar
+from martforge.operators.redaction import erased_row_counts
 from martforge.operators.versions import current_order_headers, current_order_lines
+from martforge.plans.erasure import erased_people, permitted_sources, request_erasure
 from martforge.plans.storage import count_rows, is_complete, read_dataset, write_dataset, write_text
 from martforge.sources import SOURCE_TABLES, STAGED_SUBSETS, require_source_columns
 
@@ -171,9 +174,8 @@ class MartBuild:
                 done.result()
 
     def stage(self) -> None:
-        self._publish_many(
-            [(staged_name(t), "staging", lambda t=t: self.sources[t]) for t in SOURCE_TABLES]
-        )
+        sources = permitted_sources(self.spark, self.sources, self.target)
+        self._publish_many([(staged_name(t), "staging", lambda t=t: sources[t]) for t in SOURCE_TABLES])
 
     def calendar(self) -> None:
         r = self.rules
@@ -278,6 +280,20 @@ def build_mart_main_variant(
     return MartBuild(spark, sources, target, MAIN_RULES).run()
 
 
+def erase_people(spark: SparkSession, sources: Mapping[str, DataFrame], target: str, people: DataFrame) -> DataFrame:
+    """Erase the people with these person_id values from the mart at target; one row per dataset.
+
+    Their ids are stored first. The build that follows replaces every file of the mart, older
+    ones included, and it and all later builds leave out their names and the comments on their
+    orders. erased_rows counts the rows that lack a value because of the list; a rerun gives the
+    same counts.
+    """
+    request_erasure(people, target)
+    counts = build_mart(spark, sources, target).select("dataset", "row_count")
+    erased = erased_row_counts(sources, erased_people(spark, target))
+    return counts.join(erased, "dataset", "left").withColumn("erased_rows", F.coalesce("erased_rows", F.lit(0)))
+
+
 def resume_mart_build(
     spark: SparkSession,
     sources: Mapping[str, DataFrame],
@@ -317,6 +333,7 @@ def stage_column_subsets(
     The counts are taken while a copy is written, so each source is read once.
     """
     rows = []
+    sources = permitted_sources(spark, sources, target)
     for table, columns in subsets.items():
         written = Observation(f"{table}-{uuid.uuid4().hex}")
         filled = [F.count(F.col(c)).alias(f"filled_{c}") for c in columns]

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from martforge.operators import analytics, reports
 from martforge.plans import build
+from martforge.plans.erasure import permitted_sources
 from martforge.plans.storage import read_dataset, write_dataset, write_text
 
 View = Callable[[str], DataFrame]
@@ -85,9 +86,13 @@ def write_reports(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def serve_mart(spark: SparkSession, sources: Mapping[str, DataFrame], root: str) -> DataFrame:
-    """Build the mart, switch the views to it and renew the standing reports (see write_reports)."""
+    """Build the mart, switch the views to it and renew the standing reports (see write_reports).
+
+    People on the root's erasure list are left out of the new build; folders of earlier builds
+    keep what they hold until they are deleted.
+    """
     root = root.rstrip("/")
     folder = f"{root}/builds/{uuid.uuid4().hex}"
-    build.build_mart(spark, sources, folder)
+    build.build_mart(spark, permitted_sources(spark, sources, root), folder)
     write_text(spark, folder, f"{root}/current")
     return write_reports(spark, publish_build(spark, root))

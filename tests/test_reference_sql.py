@@ -9,10 +9,13 @@ from martforge import jobs
 from martforge.operators import (
     analytics_sql,
     calendar,
+    change_log_sql,
     customers_sql,
     dimensions_sql,
     facts_sql,
+    order_documents_sql,
     quality_sql,
+    recommendations_sql,
     reports,
     reports_sql,
     restatement_sql,
@@ -80,6 +83,12 @@ CASES = {
     "month_close_restatement": (jobs.month_close_restatement, restatement_sql.MONTH_CLOSE_RESTATEMENT),
     "customer_sales_concentration": (jobs.customer_sales_concentration, customers_sql.CUSTOMER_SALES_CONCENTRATION),
     "customer_cohort_retention": (jobs.customer_cohort_retention, customers_sql.CUSTOMER_COHORT_RETENTION),
+    "order_change_log": (jobs.order_change_log, change_log_sql.ORDER_CHANGE_LOG),
+    "order_documents": (
+        lambda spark, folder: jobs.order_documents(spark, folder).selectExpr("* EXCEPT (lines)", "inline(lines)"),
+        order_documents_sql.ORDER_DOCUMENT_LINES,
+    ),
+    "recommend_products": (jobs.recommend_products, recommendations_sql.RECOMMEND_PRODUCTS_2018),
     "offer_uplift": (jobs.offer_uplift, analytics_sql.OFFER_UPLIFT),
     "referential_integrity_audit": (jobs.referential_integrity_audit, quality_sql.REFERENTIAL_INTEGRITY_AUDIT),
     "duplicate_key_report": (jobs.duplicate_key_report, quality_sql.DUPLICATE_KEY_REPORT),
