@@ -107,7 +107,8 @@ def _matched(pairs: DataFrame, documents: DataFrame, distinct: DataFrame, percen
     ids = pairs.select("id").union(pairs.select("later_id")).distinct()
     wanted = distinct.select("id", *PLACE).join(ids, "id", "left_semi")
     by_document = wanted.groupBy("key", "row").agg(F.collect_list(F.struct("id", "at")).alias("places"))
-    by_document = by_document.toDF("of_key", "of_row", "places")
+    # Often small enough to go to the texts, once Spark knows its size; else the texts are shuffled.
+    by_document = stored(by_document.toDF("of_key", "of_row", "places"), "line-holders")
     same = F.col("key").eqNullSafe(F.col("of_key")) & (F.col("row") == F.col("of_row"))
     found = let(
         F.split(_even(F.col("text")), "\n", -1),
@@ -173,6 +174,7 @@ def remove_repeated_lines(
         .agg(F.sort_array(F.collect_set("at")).alias("_removed"))
         .toDF("_key", "_row", "_removed")
     )
+    removed = stored(removed, "removed-lines")
     joined = df.join(removed, F.col(key).eqNullSafe(F.col("_key")) & (F.xxhash64(text) == F.col("_row")), "left")
     gone = F.coalesce("_removed", F.array().cast("array<int>"))
     return (
