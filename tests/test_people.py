@@ -107,3 +107,14 @@ def test_changes_are_listed_by_field(spark):
         (1, 4, "comment", t(2013, 4, 1), "a ", None),
         (1, 4, "order_date", t(2013, 4, 1), "2013-01-05 00:00:00.000000", "2013-01-05 01:02:03.000040"),
     ]
+
+
+def test_recommendations_do_not_depend_on_how_they_are_dealt(spark, monkeypatch):
+    rows = [(c, 10 + (c * c + i * (c % 3 + 1)) % 9) for c in range(20) for i in range(3)]
+    fact = spark.createDataFrame(rows, "customer_id long, product_id long")
+    product = spark.createDataFrame([(p, None) for p in range(10, 20)], "product_id long, sell_end_date timestamp_ntz")
+    recommended = lambda: sorted(map(tuple, recommendations.recommend_products(fact, product, dt.date(2018, 1, 1), 3).collect()))
+    together = recommended()
+    for name, size in {"GROUP_PURCHASES": 10, "BLOCK_CANDIDATES": 2, "SCORED_CUSTOMERS": 1}.items():
+        monkeypatch.setattr(recommendations, name, size)
+    assert len(together) > 20 and recommended() == together
