@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import os
 import random
+import time
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -12,6 +15,7 @@ from martforge.llm import vector_duplicates
 from martforge.llm.components import connected_components
 from martforge.llm.line_duplicates import remove_repeated_lines
 from martforge.llm.shingle_groups import link_documents
+from martforge.llm.stored import stored
 from martforge.llm.vector_duplicates import link_vectors
 
 
@@ -133,3 +137,17 @@ def test_empty_tables(spark):
     texts = spark.createDataFrame([], "doc_id long, text string")
     assert link_documents(texts).count() == remove_repeated_lines(texts).count() == 0
     assert link_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
+
+
+def test_stored_steps_leave_no_shuffle_files(spark):
+    folder = Path(spark.conf.get("spark.local.dir", os.environ.get("SPARK_LOCAL_DIRS", "/tmp")))
+    shuffled = lambda: set(folder.glob("blockmgr-*/*/shuffle_*.data"))
+    before = shuffled()
+    assert stored(spark.range(10_000).repartition(3, "id"), "numbers").count() == 10_000
+    # Spark deletes them in the background; those of the count itself may stay.
+    rows = lambda: [file for file in shuffled() - before if file.exists() and file.stat().st_size > 2000]
+    for _ in range(50):
+        if not rows():
+            break
+        time.sleep(0.2)
+    assert rows() == []
