@@ -13,7 +13,7 @@ import pytest
 from corpus_pipeline import drop_near_duplicates
 from martforge.llm import vector_duplicates
 from martforge.llm.components import connected_components
-from martforge.llm.line_duplicates import remove_repeated_lines
+from martforge.llm.line_duplicates import lines_at, remove_repeated_lines
 from martforge.llm.shingle_groups import link_documents
 from martforge.llm.stored import stored
 from martforge.llm.vector_duplicates import link_vectors
@@ -151,3 +151,11 @@ def test_stored_steps_leave_no_shuffle_files(spark):
             break
         time.sleep(0.2)
     assert rows() == []
+
+
+def test_lines_are_looked_up_by_place(spark):
+    documents = spark.createDataFrame(
+        [(None, 1, "a\nb\nc"), (7, 2, "d\n\ne"), (7, 2, "d\n\ne"), (8, 3, None)], "key long, row long, text string"
+    )
+    wanted = spark.createDataFrame([(0, None, 1, 2), (1, 7, 2, 0), (2, 7, 2, 9)], "id long, key long, row long, at int")
+    assert sorted(map(tuple, lines_at(documents, wanted).collect())) == [(0, "c"), (1, "d")]
