@@ -142,3 +142,27 @@ def test_heavy_hitters_with_one_product_on_a_third_of_the_lines(spark):
     n = len(rows)
     assert set(got) == {7}
     assert abs(got[7] - 3000) <= 3.5 * n / 1024
+
+
+def _counted(spark, df):
+    """df through a step that counts the rows it computes, and the count."""
+    computed = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            computed.add(batch.num_rows)
+            yield batch
+
+    return df.mapInArrow(count, df.schema), computed
+
+
+def test_ship_delay_features_are_computed_once(spark):
+    # Made-up orders.
+    orders = spark.range(200).selectExpr(
+        "id sales_order_id", "int(20130101 + 100 * (id % 12)) date_key", "id % 2 = 0 online_order_flag", "int(id % 3) territory_id",
+        "int(id % 4) ship_method_id", "id % 5 + 1 line_item_cnt", "cast(id AS decimal(29,4)) total_amount",
+    )
+    summary, computed = _counted(spark, orders)
+    fact = spark.range(200).selectExpr("id sales_order_id", "int(id % 7) days_to_ship")
+    assert models.ship_delay_model(summary, fact).count() > 0
+    assert computed.value == 200
