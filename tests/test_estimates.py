@@ -166,3 +166,12 @@ def test_ship_delay_features_are_computed_once(spark):
     fact = spark.range(200).selectExpr("id sales_order_id", "int(id % 7) days_to_ship")
     assert models.ship_delay_model(summary, fact).count() > 0
     assert computed.value == 200
+
+
+def test_customer_history_is_computed_once(spark):
+    # Made-up customers.
+    history, computed = _counted(spark, spark.range(100).selectExpr(
+        "id customer_id", "int(20170101 + id % 28) last_order_key", "id % 9 + 1 order_cnt", "cast(id * id AS decimal(29,4)) net_spend"
+    ))
+    assert models.customer_segments_kmeans(history, max_iter=5).count() == 100
+    assert computed.value == 100
