@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 
 from corpus_pipeline import drop_near_duplicates
-from martforge.llm import vector_duplicates
+from martforge.llm import line_duplicates, vector_duplicates
 from martforge.llm.components import connected_components
 from martforge.llm.line_duplicates import lines_at, remove_repeated_lines
 from martforge.llm.shingle_groups import link_documents
@@ -159,3 +159,17 @@ def test_lines_are_looked_up_by_place(spark):
     )
     wanted = spark.createDataFrame([(0, None, 1, 2), (1, 7, 2, 0), (2, 7, 2, 9)], "id long, key long, row long, at int")
     assert sorted(map(tuple, lines_at(documents, wanted).collect())) == [(0, "c"), (1, "d")]
+
+
+def test_unrelated_long_lines_are_not_compared_in_full(spark, monkeypatch):
+    """Made-up lines of 50 to 300 words; all hold the same rare words, but few are alike."""
+    compared = []
+    matched = line_duplicates._matched
+    monkeypatch.setattr(line_duplicates, "_matched", lambda pairs, *rest: compared.append(pairs.count()) or matched(pairs, *rest))
+    rng = random.Random(4)
+    texts = [" ".join(["rare", *(f"w{rng.randrange(3000)}" for _ in range(n))]) for n in range(50, 300, 5)]
+    texts += [f"{text} more words" for text in texts[::5]]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    removed = {r.doc_id for r in remove_repeated_lines(df).where("size(removed_lines) > 0").collect()}
+    assert removed == set(range(50, 60))
+    assert sum(compared) < 40
