@@ -32,3 +32,12 @@ def test_current_lines_with_and_without_older_versions(spark):
     current = current_order_lines(spark.createDataFrame(rows, "id long, v int").selectExpr(*columns))
     assert sorted((r.sales_order_detail_id, r.order_qty) for r in current.collect()) == [(1, 2), (2, 1), (3, 1)]
     assert "_marks" in _plan(current)
+
+
+def test_change_log_looks_at_repeated_keys_only(spark):
+    feed = spark.createDataFrame([(1, 1, "a"), (1, 2, "b"), (2, 1, "a")], "k long, v int, name string").selectExpr(
+        "*", "make_timestamp_ntz(2015, 1, v, 0, 0, 0) AS modified_date"
+    )
+    log = version_changes(feed, "thing", "k", "v", ["k", "v", "name"])
+    assert [(r.entity_id, r.version, r.old_value, r.new_value) for r in log.collect()] == [(1, 2, "a", "b")]
+    assert "_marks" in _plan(log)
