@@ -41,3 +41,10 @@ def test_change_log_looks_at_repeated_keys_only(spark):
     log = version_changes(feed, "thing", "k", "v", ["k", "v", "name"])
     assert [(r.entity_id, r.version, r.old_value, r.new_value) for r in log.collect()] == [(1, 2, "a", "b")]
     assert "_marks" in _plan(log)
+
+
+def test_numbered_lines_get_the_columns_of_their_order(spark):
+    lines = spark.createDataFrame([(1, 3), (1, 14), (1, 12), (2, 5), (None, 6)], "sales_order_id long, sales_order_detail_id long")
+    orders = spark.createDataFrame([(1, "x"), (3, "y")], "sales_order_id long, note string")
+    got = facts.number_order_lines(lines, 10, orders).select("sales_order_id", "sales_order_detail_id", "line_item", "note")
+    assert sorted(map(tuple, got.collect())) == [(1, 3, 1, "x"), (1, 12, 2, "x"), (1, 14, 3, "x")]
