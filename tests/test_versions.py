@@ -48,3 +48,9 @@ def test_numbered_lines_get_the_columns_of_their_order(spark):
     orders = spark.createDataFrame([(1, "x"), (3, "y")], "sales_order_id long, note string")
     got = facts.number_order_lines(lines, 10, orders).select("sales_order_id", "sales_order_detail_id", "line_item", "note")
     assert sorted(map(tuple, got.collect())) == [(1, 3, 1, "x"), (1, 12, 2, "x"), (1, 14, 3, "x")]
+
+
+def test_documents_are_stored_compressed(spark, tmp_path):
+    documents = spark.createDataFrame([(1, "Retail")], "sales_order_id long, channel string")
+    assert [(r.sales_order_id, r.channel) for r in write_documents(documents, str(tmp_path / "docs")).collect()] == [(1, "Retail")]
+    assert list(Path(tmp_path / "docs").glob("part-*.json.gz"))
