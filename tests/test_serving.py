@@ -12,6 +12,14 @@ from martforge.sources import STAGED_SUBSETS, read_sources
 from tests.conftest import assert_same_rows
 
 
+def test_only_orders_that_differ_are_compared_by_line(spark):
+    before = spark.createDataFrame([(1, 1, "a"), (1, 2, "b"), (2, 1, "a"), (None, 1, "a"), (3, 1, "a")], "o int, n int, v string")
+    after = spark.createDataFrame([(1, 2, "b"), (1, 1, "a"), (2, 1, "b"), (None, 1, None), (4, 1, "a")], "o int, n int, v string")
+    assert {r.o for r in changes._differing(before, after, "o").collect()} == {2, None, 3, 4}
+    found = {r.o: r.change for r in changes.changed_keys(before, after, ("o", "n")).collect()}
+    assert found == {2: "changed", None: "changed", 3: "removed", 4: "added"}
+
+
 def test_changed_keys(spark):
     schema = "k string, n int, a string, b string"
     before = spark.createDataFrame([(None, 1, "x", None), ("a", 1, "x", None), ("b", 1, "x", "y"), ("c", None, "x ", "")], schema)
