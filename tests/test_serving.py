@@ -7,11 +7,20 @@ from pyspark.sql import functions as F
 
 from martforge import jobs
 from martforge.plans import build, build_sql, changes, serving
-from martforge.plans.storage import read_dataset
+from martforge.plans.storage import read_dataset, write_dataset
 from martforge.sources import STAGED_SUBSETS, read_sources
 from tests.conftest import assert_same_rows
 
 
+def test_stored_tables_are_well_compressed(spark, tmp_path):
+    rows = spark.range(50_000).selectExpr("id", "sha2(cast(id % 20000 AS string), 256) AS text").coalesce(1)
+    rows.write.parquet(str(tmp_path / "default"))
+    write_dataset(rows, str(tmp_path / "stored"))
+    default, stored = (sum(f.stat().st_size for f in (tmp_path / n).glob("*.parquet")) for n in ("default", "stored"))
+    assert stored < 0.8 * default
+    assert read_dataset(spark, str(tmp_path / "stored")).exceptAll(rows).count() == 0
+
+
 def test_only_orders_that_differ_are_compared_by_line(spark):
     before = spark.createDataFrame([(1, 1, "a"), (1, 2, "b"), (2, 1, "a"), (None, 1, "a"), (3, 1, "a")], "o int, n int, v string")
     after = spark.createDataFrame([(1, 2, "b"), (1, 1, "a"), (2, 1, "b"), (None, 1, None), (4, 1, "a")], "o int, n int, v string")
