@@ -7,7 +7,7 @@ from pathlib import Path
 from martforge.operators import facts
 from martforge.operators.change_log import version_changes
 from martforge.operators.order_documents import write_documents
-from martforge.operators.versions import LINE_SCHEMA, current_order_lines, with_repeats
+from martforge.operators.versions import LINE_SCHEMA, current_order_lines, with_mark, with_repeats
 
 
 def _plan(df) -> str:
@@ -21,6 +21,14 @@ def test_only_repeated_keys_are_marked(spark):
     assert with_repeats(df, "k").count() == 5005
 
 
+def test_rows_are_marked_by_a_set_of_keys_without_a_shuffle(spark):
+    rows = spark.range(1000).repartition(3).localCheckpoint()
+    marked = with_mark(rows, "id", spark.range(0, 1000, 10).withColumnRenamed("id", "key"), "_found")
+    assert {r.id for r in marked.where("_found").collect()} >= set(range(0, 1000, 10))
+    assert marked.count() == 1000 and marked.where("_found").count() < 110
+    assert marked.rdd.getNumPartitions() == 3
+
+
 def test_current_lines_with_and_without_older_versions(spark):
     # Made-up lines: 1 has two versions and a copy, 2 and 3 have one.
     rows = [(1, 1), (1, 2), (1, 2), (2, 1), (3, 1)]
